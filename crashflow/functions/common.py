@@ -62,7 +62,8 @@ def build_number(build="build") -> Column:
 
 def build_day(build="build") -> Column:
     """The yyyyMMdd date at the start of a build id, NULL if invalid."""
-    return F.try_to_date(F.substring(col_(build), 1, 8), "yyyyMMdd")
+    head = F.substring(col_(build), 1, 8)
+    return F.when(head.rlike("^[0-9]{8}$"), F.try_to_date(head, "yyyyMMdd"))
 
 
 def build_id_day(build_id="build_id") -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashflow.functions.common import (
     broadcast_small,
+    build_day,
     build_id_day,
     build_number,
     channel_of,
@@ -123,7 +124,7 @@ def visible_reports(reports: DataFrame, versions: DataFrame) -> DataFrame:
         & (r._day >= pv.build_date)
         & (r._day <= pv.sunset_date),
     )
-    bday = F.try_to_date(F.substring("build", 1, 8), "yyyyMMdd")
+    bday = build_day("build")
     pre_ok = ~F.col("version_string").endswith("pre") | (
         (bday == F.col("_day")) | (bday == F.date_sub(F.col("_day"), 1))
     )

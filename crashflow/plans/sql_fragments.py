@@ -43,7 +43,7 @@ visible AS (
     ON lower(pv.product_name) = lower(r.product) AND lower(pv.version_string) = lower(r.version)
   WHERE CAST(r.date_processed AS DATE) BETWEEN pv.build_date AND pv.sunset_date
     AND (pv.version_string NOT LIKE '%pre'
-         OR try_strptime(substr(r.build, 1, 8), '%Y%m%d')::DATE
+         OR CASE WHEN regexp_full_match(substr(r.build, 1, 8), '[0-9]{8}') THEN try_strptime(substr(r.build, 1, 8), '%Y%m%d')::DATE END
             IN (CAST(r.date_processed AS DATE), CAST(r.date_processed AS DATE) - 1))
 )"""
 
