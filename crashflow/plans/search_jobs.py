@@ -124,7 +124,7 @@ def build_frequency_job(spark: SparkSession, data_dir: str, signature: str = HOT
 
 BUILD_FREQUENCY_SQL = f"""
 WITH r AS (
-  SELECT CASE WHEN regexp_full_match(substr(build, 1, 8), '[0-9]{8}') THEN try_strptime(substr(build, 1, 8), '%Y%m%d')::DATE END AS build_day, coalesce(signature = '{HOT_SIGNATURE}', false) AS hit,
+  SELECT CASE WHEN regexp_full_match(substr(build, 1, 8), '[0-9]{{8}}') THEN try_strptime(substr(build, 1, 8), '%Y%m%d')::DATE END AS build_day, coalesce(signature = '{HOT_SIGNATURE}', false) AS hit,
          CASE WHEN os_name LIKE 'Windows%' THEN 'win' WHEN os_name LIKE 'Mac%' THEN 'mac' WHEN os_name LIKE 'Linux%' THEN 'lin' END AS os
   FROM crash_reports
   WHERE product = 'Nimbus' AND date_processed >= TIMESTAMP '2026-03-01' AND date_processed < TIMESTAMP '2026-03-29'

@@ -47,3 +47,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder name under the shared checkpoint folder for one job's output."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
