@@ -64,29 +64,30 @@ def feature_counts(archive: DataFrame) -> DataFrame:
     d = processed_docs(archive).withColumn("_mods", module_lines())
     sig = F.when(F.col("signature").isNull() | (F.col("signature") == ""), F.lit(NO_SIGNATURE)).otherwise(F.col("signature"))
     windows = F.col("os_name") == "Windows NT"
+    def item(kind, name, version) -> Column:
+        return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("name"), name, F.lit("item_version"), version)
+
+    none = F.lit(None).cast("string")
     items = F.array_distinct(
         F.concat(
-            F.array(F.struct(F.lit("total").alias("kind"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("item_version"))),
-            F.array(F.struct(F.lit("cpu").alias("kind"), F.regexp_extract(F.col("cpu_info"), r"^(.*?)(?: \| |$)", 1).alias("name"),
-                             F.lit(None).cast("string").alias("item_version"))),
+            F.array(item("total", none, none)),
+            F.array(item("cpu", F.regexp_extract(F.col("cpu_info"), r"^(.*?)(?: \| |$)", 1), none)),
             F.transform(
                 F.filter(F.col("_mods"), lambda f: F.size(f) >= 2),
-                lambda f: F.struct(F.lit("module").alias("kind"), F.nullif(F.get(f, 1), F.lit("")).alias("name"),
-                                   module_version(f, F.col("os_name"), windows).alias("item_version")),
+                lambda f: item("module", F.nullif(F.get(f, 1), F.lit("")), module_version(f, F.col("os_name"), windows)),
             ),
             F.transform(
                 F.coalesce(F.col("addons"), F.array().cast("array<array<string>>")),
-                lambda a: F.struct(F.lit("addon").alias("kind"), F.get(a, 0).alias("name"), F.get(a, 1).alias("item_version")),
+                lambda a: item("addon", F.get(a, 0), F.get(a, 1)),
             ),
         )
     )
-    exploded = d.select("day", "product", "version", "os_name", sig.alias("sig"), F.inline(items))
+    # Each item is counted under its signature and under NULL (all signatures) in one aggregate.
+    sigs = F.array(sig, F.lit(None).cast("string"))
+    per_sig = d.select("day", "product", "version", "os_name", F.explode(sigs).alias("sig"), items.alias("_items"))
+    exploded = per_sig.select("day", "product", "version", "os_name", "sig", F.inline("_items"))
     keys = ["day", "product", "version", "os_name", "sig", "kind", "name", "item_version"]
-    g = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("crashes"))
-    all_sigs = exploded.groupBy(*[k for k in keys if k != "sig"]).agg(F.count(F.lit(1)).alias("crashes")).withColumn(
-        "sig", F.lit(None).cast("string")
-    )
-    return g.unionByName(all_sigs.select(*keys, "crashes"))
+    return exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("crashes"))
 
 
 def _exact_gap_ok(sig_count, key_crashes, os_count, os_crashes, min_diff_percent: int) -> Column:

@@ -78,21 +78,14 @@ def windowed_signature_counts(reports: DataFrame, versions: DataFrame, size: str
 
 def windowed_counts(visible: DataFrame, size: str = "12 minutes", time_col: str = "date_processed") -> DataFrame:
     """The aggregation of `windowed_signature_counts` over reports that already carry a version id."""
-    return (
-        visible.groupBy(
-            F.window(time_col, size).end.alias("window_end"),
-            "signature",
-            "product_version_id",
-            "os_name",
-            "os_version",
-        )
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.coalesce(F.sum("uptime"), F.lit(0)).cast("bigint").alias("uptime_sum"),
-            count_if(F.col("hangid").isNotNull()).alias("hang_count"),
-            count_if(F.col("process_type") == "plugin").alias("plugin_count"),
-        )
+    keys = ["signature", "product_version_id", "os_name", "os_version"]
+    g = visible.groupBy(F.window(time_col, size).alias("_w"), *keys).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.coalesce(F.sum("uptime"), F.lit(0)).cast("bigint").alias("uptime_sum"),
+        count_if(F.col("hangid").isNotNull()).alias("hang_count"),
+        count_if(F.col("process_type") == "plugin").alias("plugin_count"),
     )
+    return g.select(F.col("_w.end").alias("window_end"), *keys, "count", "uptime_sum", "hang_count", "plugin_count")
 
 
 def daily_url_counts(reports: DataFrame, versions: DataFrame, max_urls: int = 500, min_hits: int = 1) -> DataFrame:
@@ -446,3 +439,29 @@ def campaign_stats(reports: DataFrame, start: str, end: str) -> DataFrame:
         .agg(F.count_distinct("_e").cast("bigint").alias("addresses"))
         .filter(F.col("addresses") > 0)
     )
+
+
+def rolling_throughput(jobs: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per worker and whole minute M: jobs finished in `[M - minutes, M)` and their mean duration,
+    with the mean and population deviation of finished jobs over the workers of M; `slow` flags
+    workers below mean minus one deviation.
+
+    Each finished job is counted in exactly `minutes` windows, so the fan-out
+    is fixed; the per-minute statistics are a window over the workers of
+    one minute.
+    """
+    j = jobs.filter(F.col("owner").isNotNull() & F.col("started").isNotNull() & F.col("completed").isNotNull())
+    dur = F.unix_micros(F.col("completed").cast("timestamp")) / 1e6 - F.unix_micros(F.col("started").cast("timestamp")) / 1e6
+    base = F.date_trunc("minute", F.col("completed").cast("timestamp"))
+    ends = F.transform(F.sequence(F.lit(1), F.lit(minutes)), lambda k: base + F.make_dt_interval(F.lit(0), F.lit(0), k))
+    per = j.select("owner", dur.alias("_d"), F.explode(ends).alias("window_end")).groupBy("window_end", "owner").agg(
+        F.count(F.lit(1)).alias("completed"), F.avg("_d").alias("mean_duration_s")
+    )
+    w = Window.partitionBy("window_end")
+    out = per.withColumn("mean_completed", F.avg("completed").over(w)).withColumn(
+        "std_completed", F.stddev_pop("completed").over(w)
+    )
+    return out.select(
+        F.col("window_end").cast("timestamp_ntz").alias("window_end"), "owner", "completed", "mean_duration_s",
+        "mean_completed", "std_completed", (F.col("completed") < F.col("mean_completed") - F.col("std_completed")).alias("slow"),
+    )
