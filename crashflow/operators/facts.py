@@ -465,3 +465,34 @@ def rolling_throughput(jobs: DataFrame, minutes: int = 5) -> DataFrame:
         F.col("window_end").cast("timestamp_ntz").alias("window_end"), "owner", "completed", "mean_duration_s",
         "mean_completed", "std_completed", (F.col("completed") < F.col("mean_completed") - F.col("std_completed")).alias("slow"),
     )
+
+
+COUNTER_GRAINS = ("minute", "hour", "day", "month", "year")
+
+
+def submission_counters(decided: DataFrame) -> DataFrame:
+    """Submission counts at minute, hour, day, month and year grain.
+
+    `decided` is the output of `throttle_submissions` (with its `meta`
+    map).  Rows are counted once at minute grain; coarser grains are sums of
+    the minute counts, so only the small minute table is re-aggregated.
+    """
+    meta = F.col("meta")
+    pt = F.try_element_at(meta, F.lit("ProcessType"))
+    minute = decided.groupBy(F.date_trunc("minute", F.col("submitted")).alias("period")).agg(
+        F.count(F.lit(1)).alias("submissions"),
+        count_if(F.col("decision") == "ACCEPT").alias("accepted"),
+        count_if(F.col("decision") == "DEFER").alias("deferred"),
+        count_if(F.col("decision") == "DISCARD").alias("discarded"),
+        count_if(F.try_element_at(meta, F.lit("HangID")).isNotNull()).alias("hang_pairs"),
+        count_if(pt == "plugin").alias("plugin"),
+        count_if(pt == "content").alias("content"),
+    )
+    measures = ["submissions", "accepted", "deferred", "discarded", "hang_pairs", "plugin", "content"]
+    grains = minute.select(
+        F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "period").alias("p")) for g in COUNTER_GRAINS])).alias("_g"),
+        *measures,
+    )
+    return grains.groupBy(F.col("_g.grain").alias("grain"), F.col("_g.p").cast("timestamp_ntz").alias("period")).agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in measures]
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashflow.operators import dimensions as dim
 from crashflow.operators import facts
+from crashflow.operators import processing as proc
 from crashflow.plans.sql_fragments import (
     DAILY_SIGNATURE_COUNTS_CTE,
+    version_key_sql,
     OS_SHORT_SQL,
     RESOLVED_REPORTS_SQL,
     VISIBLE_REPORTS_SQL,
@@ -343,3 +345,73 @@ WHERE date_processed >= TIMESTAMP '{PERIOD_START}' AND date_processed < TIMESTAM
   AND signature IS NOT NULL AND signature <> ''
 GROUP BY 1, 2 HAVING addresses > 0
 """
+
+
+def submission_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.submission_counters(proc.throttle_submissions(Tables(spark, data_dir).raw_crashes))
+
+
+# Throttle decision of each raw submission under the default sampling rules.
+THROTTLE_DECISIONS_CTE = f"""
+m AS (
+  SELECT uuid, submitted, meta_json,
+         json_valid(meta_json) AND json_type(meta_json) = 'OBJECT' AS ok,
+         CAST(('0x' || substr(md5(uuid), 1, 8)) AS BIGINT) % 100 AS draw
+  FROM raw_crashes
+),
+v AS (
+  SELECT *, CASE WHEN ok THEN meta_json->>'Comments' END AS comments, CASE WHEN ok THEN meta_json->>'ReleaseChannel' END AS channel,
+         CASE WHEN ok THEN meta_json->>'ProductName' END AS product, CASE WHEN ok THEN meta_json->>'Version' END AS version
+  FROM m
+),
+p AS (
+  SELECT *, CASE WHEN comments IS NOT NULL AND comments <> '' THEN 100
+                 WHEN channel IN ('nightly', 'aurora', 'beta') THEN 100
+                 WHEN product = 'Nimbus' THEN 10
+                 WHEN regexp_matches(version, '\\..*?[a-zA-Z]+') THEN 100
+                 WHEN regexp_matches(product, '^[EKH]') THEN 100
+                 ELSE 0 END AS percent
+  FROM v
+),
+decided AS (
+  SELECT uuid, submitted, meta_json, ok,
+         CASE WHEN NOT ok THEN 'DEFER'
+              WHEN draw < percent THEN 'ACCEPT'
+              WHEN product = 'Nimbus' AND coalesce({version_key_sql('version')} < {version_key_sql("'6.0'")}, false) THEN 'DEFER'
+              ELSE 'DISCARD' END AS decision
+  FROM p
+)"""
+
+THROTTLE_SUBMISSIONS_SQL = f"""
+WITH {THROTTLE_DECISIONS_CTE.strip()}
+SELECT uuid, submitted, decision FROM decided
+"""
+
+SUBMISSION_COUNTERS_SQL = f"""
+WITH {THROTTLE_DECISIONS_CTE.strip()},
+g AS (SELECT unnest(['minute', 'hour', 'day', 'month', 'year']) AS grain)
+SELECT grain, date_trunc(grain, submitted) AS period, CAST(count(*) AS BIGINT) AS submissions,
+       CAST(count(*) FILTER (WHERE decision = 'ACCEPT') AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE decision = 'DEFER') AS BIGINT) AS deferred,
+       CAST(count(*) FILTER (WHERE decision = 'DISCARD') AS BIGINT) AS discarded,
+       CAST(count(*) FILTER (WHERE ok AND meta_json->>'HangID' IS NOT NULL) AS BIGINT) AS hang_pairs,
+       CAST(count(*) FILTER (WHERE ok AND meta_json->>'ProcessType' = 'plugin') AS BIGINT) AS plugin,
+       CAST(count(*) FILTER (WHERE ok AND meta_json->>'ProcessType' = 'content') AS BIGINT) AS content
+FROM decided, g GROUP BY 1, 2
+"""
+
+
+def _signature_rollups_sql() -> str:
+    return f"""
+WITH r AS (SELECT * FROM crash_reports WHERE signature IS NOT NULL AND signature <> ''),
+v AS (SELECT DISTINCT signature, product, version FROM r),
+vl AS (SELECT signature, product, list(version ORDER BY {version_key_sql('version')}, version) AS versions FROM v GROUP BY 1, 2),
+fr AS (SELECT signature, product, min(date_processed) AS first_report FROM r GROUP BY 1, 2),
+b AS (SELECT signature, list_sort(list(DISTINCT bug_id)) AS bug_ids FROM bug_links GROUP BY 1)
+SELECT vl.signature, vl.product, CAST(len(vl.versions) AS INTEGER) AS version_count, vl.versions, fr.first_report,
+       CAST(coalesce(len(b.bug_ids), 0) AS INTEGER) AS bug_count, coalesce(b.bug_ids, []) AS bug_ids
+FROM vl JOIN fr USING (signature, product) LEFT JOIN b USING (signature)
+"""
+
+
+SIGNATURE_ROLLUPS_SQL = _signature_rollups_sql()

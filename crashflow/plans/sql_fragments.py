@@ -64,3 +64,24 @@ tcbs AS (
   FROM resolved
   GROUP BY ALL
 )"""
+
+
+_PART = "^([0-9]*)([^0-9]*)([0-9]*)(.*)$"
+
+
+def version_key_sql(version: str) -> str:
+    """The dotted-version sort key as a DuckDB list of structs: four parts of (number, text, number, text),
+    missing text sorting after any text."""
+    parts = []
+    for i in range(1, 5):
+        p = f"coalesce(string_split(coalesce({version}, ''), '.')[{i}], '0')"
+        fields = []
+        for k, kind in ((1, "n"), (2, "t"), (3, "n"), (4, "t")):
+            g = f"regexp_extract({p}, '{_PART}', {k})"
+            if kind == "n":
+                fields.append(f"coalesce(TRY_CAST(nullif({g}, '') AS DECIMAL(38,0)), 0)")
+            else:
+                fields.append(f"CASE WHEN {g} = '' THEN 1 ELSE 0 END")
+                fields.append(g)
+        parts.append("row(" + ", ".join(fields) + ")")
+    return "[" + ", ".join(parts) + "]"

@@ -20,3 +20,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_dimension_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+def test_rank_versions_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.rank_versions_job(spark, sf_dir), duck, j.RANK_VERSIONS_SQL)
+
+
+def test_featured_versions_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.featured_versions_job(spark, sf_dir), duck, j.FEATURED_VERSIONS_SQL)

@@ -26,3 +26,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_fact_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+def test_throttle_matches_sql(spark, sf_dir, duck):
+    from crashflow.plans import processing_jobs
+
+    assert_matches_sql(processing_jobs.throttle_submissions_job(spark, sf_dir), duck, j.THROTTLE_SUBMISSIONS_SQL)
+
+
+def test_submission_counters_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.submission_counters_job(spark, sf_dir), duck, j.SUBMISSION_COUNTERS_SQL)
+
+
+def test_signature_rollups_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.signature_rollups_job(spark, sf_dir), duck, j.SIGNATURE_ROLLUPS_SQL)
