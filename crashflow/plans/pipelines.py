@@ -91,8 +91,9 @@ def refresh_facts(spark: SparkSession, t: Tables, out_dir: str, first_day: str,
     """Recomputes the daily signature, crash and user facts for `[first_day, last_day]`, optionally one product.
 
     Facts of other days are left alone (only those day partitions are
-    overwritten); with a product given, the other products' rows of those
-    days are carried over from the stored tables, so a rerun is idempotent.
+    overwritten); with a product given, the fact tables must already exist
+    under `out_dir` and the other products' rows of those days are carried
+    over from them, so a rerun is idempotent.
     Returns the row count per fact table and day.
     """
     import datetime as _dt
@@ -116,14 +117,12 @@ def refresh_facts(spark: SparkSession, t: Tables, out_dir: str, first_day: str,
     for name, df in new.items():
         path = f"{out_dir}/{name}"
         if product is not None:
-            try:
-                stored = spark.read.parquet(path).filter((F.col("day") >= F.lit(first_day).cast("date")) & (F.col("day") < end))
-                others = stored.join(ids, "product_version_id", "left_anti")
-                stage = scratch_path(spark, f"{name}-carry")
-                others.write.mode("overwrite").parquet(stage)
-                df = df.unionByName(spark.read.parquet(stage).select(*df.columns))
-            except Exception:
-                pass
+            # The other products' rows of the refreshed days are carried over from the stored table.
+            stored = spark.read.parquet(path).filter((F.col("day") >= F.lit(first_day).cast("date")) & (F.col("day") < end))
+            others = stored.join(ids, "product_version_id", "left_anti")
+            stage = scratch_path(spark, f"{name}-carry")
+            others.write.mode("overwrite").parquet(stage)
+            df = df.unionByName(spark.read.parquet(stage).select(*df.columns))
         sinks.write_partitioned(df, path, "day")
         counts.append(spark.read.parquet(path).groupBy("day").count().withColumn("fact", F.lit(name)))
     out = counts[0]
