@@ -47,7 +47,9 @@ def module_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _DOCS_SQL = """
 docs AS (
   SELECT uuid, processed_json AS j, raw_dump_size, j->>'product' AS product, j->>'version' AS version,
-         j->>'os_name' AS os_name, CAST(CAST(j->>'date_processed' AS TIMESTAMP) AS DATE) AS day,
+         j->>'os_name' AS os_name, CAST(TRY_CAST(j->>'date_processed' AS TIMESTAMP) AS DATE) AS day,
+         j->>'signature' AS signature, j->>'reason' AS reason, j->>'cpu_info' AS cpu_info,
+         CAST(j->'addons' AS VARCHAR[][]) AS addons,
          string_split(coalesce(j->>'dump', ''), chr(10)) AS lines
   FROM processed_crashes WHERE json_valid(processed_json) AND json_type(processed_json) = 'OBJECT'
 ),
@@ -211,3 +213,131 @@ SELECT CAST(threads AS INTEGER) AS threads, CAST(count(*) AS BIGINT) AS crashes,
        avg(kib) AS mean_kib
 FROM t GROUP BY 1
 """
+
+
+# Documents with their signature key (signature plus reason, or `(no signature)`).
+_KEYED_SQL = f"""
+{_DOCS_SQL.strip()},
+kd AS (
+  SELECT *, CASE WHEN signature IS NULL OR signature = '' THEN '(no signature)'
+                 ELSE signature || '|' || coalesce(reason, '') END AS key
+  FROM hdr
+),
+mline AS (SELECT uuid, os_name, key, string_split(x, '|') AS f FROM (SELECT uuid, os_name, key, unnest(header) AS x FROM kd)
+          WHERE starts_with(x, 'Module|')),
+keytot AS (SELECT os_name, key, count(*) AS key_crashes FROM kd GROUP BY 1, 2),
+ostot AS (SELECT os_name, count(*) AS os_crashes FROM kd GROUP BY 1)"""
+
+
+def _item_correlation_sql(items_cte: str, item: str) -> str:
+    return f"""
+WITH {_KEYED_SQL.strip()},
+items AS ({items_cte}),
+sig AS (SELECT os_name, key, {item}, count(DISTINCT uuid) AS sig_count FROM items GROUP BY 1, 2, 3),
+osi AS (SELECT os_name, {item}, count(DISTINCT uuid) AS os_count FROM items GROUP BY 1, 2)
+SELECT s.os_name, s.key, s.{item}, CAST(s.sig_count AS BIGINT) AS sig_count, s.sig_count / k.key_crashes AS sig_share,
+       o.os_count / t.os_crashes AS os_share
+FROM sig s JOIN keytot k USING (os_name, key) JOIN osi o USING (os_name, {item}) JOIN ostot t USING (os_name)
+WHERE k.key_crashes >= 10
+  AND (s.sig_count * t.os_crashes - o.os_count * k.key_crashes) * 100 >= 5 * k.key_crashes * t.os_crashes
+"""
+
+
+MODULE_CORRELATION_SQL = _item_correlation_sql(
+    "SELECT DISTINCT uuid, os_name, key, f[2] AS module FROM mline WHERE len(f) >= 2 AND f[2] <> ''", "module"
+)
+
+ADDON_CORRELATION_SQL = _item_correlation_sql(
+    "SELECT DISTINCT uuid, os_name, key, a[1] AS addon_id FROM (SELECT uuid, os_name, key, unnest(addons) AS a FROM kd) "
+    "WHERE a[1] IS NOT NULL",
+    "addon_id",
+).replace("SELECT s.os_name, s.key, s.addon_id,", "SELECT s.os_name, s.key, s.addon_id, s.addon_id AS label,")
+
+CORE_COUNT_CORRELATION_SQL = f"""
+WITH {_KEYED_SQL.strip()},
+c AS (
+  SELECT os_name, key,
+         CASE WHEN regexp_extract(regexp_extract(cpu_info, '^(.*?)(?: \\| |$)', 1), '^(.*?family \\d+)', 1) <> ''
+              THEN regexp_extract(regexp_extract(cpu_info, '^(.*?)(?: \\| |$)', 1), '^(.*?family \\d+)', 1)
+              ELSE regexp_extract(cpu_info, '^(.*?)(?: \\| |$)', 1) END AS family,
+         TRY_CAST(nullif(regexp_extract(cpu_info, ' \\| (\\d+)', 1), '') AS INTEGER) AS cores
+  FROM kd
+),
+per AS (SELECT os_name, key, family, cores, count(*) AS n FROM c GROUP BY ALL),
+osi AS (SELECT os_name, family, cores, sum(n) AS os_count FROM per GROUP BY ALL),
+big AS (SELECT * FROM keytot WHERE key_crashes >= 10)
+SELECT b.os_name, b.key, o.family, o.cores, CAST(coalesce(p.n, 0) AS BIGINT) AS sig_count,
+       coalesce(p.n, 0) / b.key_crashes AS sig_share, o.os_count / t.os_crashes AS os_share
+FROM big b JOIN osi o USING (os_name) JOIN ostot t USING (os_name)
+LEFT JOIN per p ON p.os_name = b.os_name AND p.key = b.key AND p.family IS NOT DISTINCT FROM o.family
+                AND p.cores IS NOT DISTINCT FROM o.cores
+"""
+
+VERSION_CORRELATION_SQL = f"""
+WITH hits AS ({MODULE_CORRELATION_SQL.strip()}),
+{_KEYED_SQL.strip()},
+mv AS (SELECT DISTINCT uuid, os_name, key, f[2] AS module,
+              CASE WHEN os_name = 'Windows NT' THEN nullif(f[3], '') ELSE nullif(f[5], '') END AS module_version
+       FROM mline WHERE len(f) >= 2 AND f[2] <> ''),
+sv AS (SELECT os_name, key, module, module_version, count(*) AS sig_count FROM mv GROUP BY ALL),
+ov AS (SELECT os_name, module, module_version, count(*) AS os_count FROM mv GROUP BY ALL)
+SELECT h.os_name, h.key, h.module, ov.module_version, CAST(coalesce(sv.sig_count, 0) AS BIGINT) AS sig_count,
+       coalesce(sv.sig_count, 0) / k.key_crashes AS sig_share, ov.os_count / t.os_crashes AS os_share
+FROM hits h JOIN ov USING (os_name, module) JOIN keytot k USING (os_name, key) JOIN ostot t USING (os_name)
+LEFT JOIN sv ON sv.os_name = h.os_name AND sv.key = h.key AND sv.module = h.module
+             AND sv.module_version IS NOT DISTINCT FROM ov.module_version
+"""
+
+FEATURE_COUNTS_SQL = f"""
+WITH {_DOCS_SQL.strip()},
+d AS (SELECT *, CASE WHEN signature IS NULL OR signature = '' THEN '(no signature)' ELSE signature END AS sig FROM hdr),
+items AS (
+  SELECT DISTINCT * FROM (
+    SELECT uuid, day, product, version, os_name, sig, 'total' AS kind, NULL AS name, NULL AS item_version FROM d
+    UNION ALL
+    SELECT uuid, day, product, version, os_name, sig, 'cpu', regexp_extract(cpu_info, '^(.*?)(?: \\| |$)', 1), NULL FROM d
+    UNION ALL
+    SELECT uuid, day, product, version, os_name, sig, 'module', nullif(f[2], ''),
+           CASE WHEN os_name = 'Windows NT' THEN nullif(f[3], '') ELSE nullif(f[5], '') END
+    FROM (SELECT *, string_split(x, '|') AS f FROM (SELECT *, unnest(header) AS x FROM d) WHERE starts_with(x, 'Module|'))
+    UNION ALL
+    SELECT uuid, day, product, version, os_name, sig, 'addon', a[1], a[2] FROM (SELECT *, unnest(addons) AS a FROM d)
+  )
+)
+SELECT day, product, version, os_name, sig, kind, name, item_version, CAST(count(*) AS BIGINT) AS crashes FROM items GROUP BY ALL
+UNION ALL
+SELECT day, product, version, os_name, NULL, kind, name, item_version, CAST(count(*) AS BIGINT) FROM items
+GROUP BY day, product, version, os_name, kind, name, item_version
+"""
+
+# Lower-cased features of each readable document, one per occurrence.
+_FEATURES_SQL = f"""
+{_DOCS_SQL.strip()},
+feat AS (
+  SELECT uuid, lower(coalesce(a[1], '') || chr(2) || coalesce(a[2], '')) AS feature FROM (SELECT uuid, unnest(addons) AS a FROM hdr)
+  UNION ALL
+  SELECT uuid, lower(coalesce(f[2], '') || ' with ' || coalesce(f[4], '') || ' cores')
+  FROM (SELECT uuid, string_split(x, '|') AS f FROM (SELECT uuid, unnest(header) AS x FROM hdr)) WHERE f[1] = 'CPU'
+  UNION ALL
+  SELECT uuid, lower(coalesce(f[2], '') || chr(2) || coalesce(CASE WHEN starts_with(lower(os_name), 'win') THEN f[3] ELSE f[5] END, ''))
+  FROM (SELECT uuid, os_name, string_split(x, '|') AS f FROM (SELECT uuid, os_name, unnest(header) AS x FROM hdr)) WHERE f[1] = 'Module'
+),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(feature AS BLOB)) AS INTEGER) AS idx, feature,
+         CAST(count(*) AS BIGINT) AS occurrences
+  FROM feat GROUP BY feature
+)"""
+
+FEATURE_INDEX_SQL = f"""
+WITH {_FEATURES_SQL.strip()}
+SELECT idx, feature, occurrences FROM vocab
+"""
+
+FEATURE_MATRIX_SQL = f"""
+WITH {_FEATURES_SQL.strip()},
+m AS (SELECT f.uuid, list_sort(list(v.idx)) AS features FROM feat f JOIN vocab v USING (feature) GROUP BY f.uuid)
+SELECT h.uuid, CASE WHEN h.signature IS NULL OR trim(regexp_replace(h.signature, '\\s', ' ', 'g')) = '' THEN 'NO_SIGNATURE'
+                    ELSE h.signature END AS label,
+       coalesce(m.features, []) AS features
+FROM hdr h LEFT JOIN m USING (uuid)
+"""

@@ -19,3 +19,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_correlation_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+MORE = [
+    (j.module_correlation_job, j.MODULE_CORRELATION_SQL),
+    (j.addon_correlation_job, j.ADDON_CORRELATION_SQL),
+    (j.core_count_correlation_job, j.CORE_COUNT_CORRELATION_SQL),
+    (j.version_correlation_job, j.VERSION_CORRELATION_SQL),
+    (j.feature_counts_job, j.FEATURE_COUNTS_SQL),
+    (j.feature_index_job, j.FEATURE_INDEX_SQL),
+    (j.feature_matrix_job, j.FEATURE_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_archive_analytics_match_sql(spark, sf_dir, duck, job, sql):
+    assert_matches_sql(job(spark, sf_dir), duck, sql)
