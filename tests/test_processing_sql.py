@@ -17,3 +17,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_processing_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+MORE = [
+    (j.parse_dump_headers_job, j.PARSE_DUMP_HEADERS_SQL),
+    (j.explode_modules_job, j.EXPLODE_MODULES_SQL),
+    (j.explode_frames_job, j.EXPLODE_FRAMES_SQL),
+    (j.truncate_stacks_job, j.TRUNCATE_STACKS_SQL),
+    (j.flash_versions_job, j.FLASH_VERSIONS_SQL),
+    (j.frame_signatures_job, j.FRAME_SIGNATURES_SQL),
+    (j.explode_addons_job, j.EXPLODE_ADDONS_SQL),
+    (j.os_dimension_job, j.OS_DIMENSION_SQL),
+    (j.normalize_reports_job, j.NORMALIZE_REPORTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_stack_and_annotation_parsing_match_sql(spark, sf_dir, duck, job, sql):
+    assert_matches_sql(job(spark, sf_dir), duck, sql)
