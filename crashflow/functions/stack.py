@@ -19,18 +19,29 @@ FRAME_TYPE = (
 
 
 def parse_meta(meta_json) -> Column:
-    """JSON annotations to `map<string,string>`: strings as they are, numbers and nested values as JSON text.
+    """JSON annotations to `map<string,string>`: strings as they are, numbers as their JSON text,
+    nested values as JSON text.  Unparsable or non-object text gives NULL.
 
-    Unparsable or non-object text gives NULL.  Values go through Spark's
-    variant type, so numbers keep their exact decimal form.
+    Values go through Spark's variant type; a number's text is taken from the
+    document itself, so `1774598940.00` stays `1774598940.00`.
     """
-    m = F.from_json(col_(meta_json), "map<string,variant>")
-    return F.transform_values(
-        m,
-        lambda k, v: F.when(F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(v) == "STRING", v.cast("string"))
-        .otherwise(F.to_json(v)),
-    )
+    text = col_(meta_json)
+    m = F.from_json(text, "map<string,variant>")
+
+    def number_text(k: Column) -> Column:
+        pattern = F.concat(F.lit('"\\Q'), k, F.lit('\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+        return F.get(F.regexp_extract_all(text, pattern, F.lit(1)), 0)
+
+    def value(k: Column, v: Column) -> Column:
+        js = F.to_json(v)
+        return (
+            F.when(F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+            .when(js.rlike("^-?[0-9]"), F.coalesce(F.nullif(number_text(k), F.lit("")), js))
+            .otherwise(js)
+        )
+
+    return F.transform_values(m, value)
 
 
 def meta_value(meta, key: str) -> Column:

@@ -278,3 +278,23 @@ WITH g AS (SELECT product, version, CAST(count(*) AS BIGINT) AS reports FROM cra
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY product ORDER BY reports DESC, version) AS INTEGER) AS rank FROM g)
 SELECT * FROM r WHERE rank <= 3
 """
+
+
+def _top_changers_sql() -> str:
+    from crashflow.plans.sql_fragments import version_key_sql
+
+    featured = f"""(SELECT product_version_id FROM (
+        SELECT *, bool_or(featured_version) OVER (PARTITION BY product_name) AS has,
+               row_number() OVER (PARTITION BY product_name, build_type ORDER BY {version_key_sql('version_string')} DESC) AS rk
+        FROM product_versions WHERE build_date <= DATE '2026-03-28' AND DATE '2026-03-28' <= sunset_date)
+      WHERE product_name = 'Nimbus' AND ((has AND featured_version) OR (NOT has AND rk = 1)))"""
+    return f"""
+WITH {_trends_sql(featured, 50).strip()},
+s AS (SELECT signature, CAST(sum(change) AS INTEGER) AS change FROM trends WHERE trend IN ('up', 'down') GROUP BY 1 HAVING sum(change) <> 0),
+d AS (SELECT CASE WHEN change > 0 THEN 'up' ELSE 'down' END AS direction, signature, change FROM s),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY direction ORDER BY abs(change) DESC, signature) AS rk FROM d)
+SELECT direction, signature, change FROM ranked WHERE rk <= 15
+"""
+
+
+TOP_CHANGERS_SQL = _top_changers_sql()

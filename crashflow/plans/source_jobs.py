@@ -164,3 +164,37 @@ SELECT r.id, r.date_processed FROM crash_reports r
 LEFT JOIN product_versions pv ON lower(pv.product_name) = lower(r.product) AND lower(pv.version_string) = lower(r.version)
 WHERE CAST(r.date_processed AS DATE) >= least(DATE '2026-05-01', coalesce(pv.sunset_date, DATE '2026-05-01')) - 56
 """
+
+
+# Bracketed signatures of a bug-feed field: the text after the last `[@` before each `]`, trimmed, distinct, sorted.
+def bracketed_signatures_sql(field: str) -> str:
+    return (
+        f"list_sort(list_distinct(list_filter(list_transform("
+        f"regexp_extract_all(coalesce({field}, ''), '\\[@([^\\]]*)\\]', 1), "
+        f"lambda x: regexp_replace(regexp_replace(x, '(?s)^.*\\[@', ''), '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')))"
+    )
+
+
+READ_BUG_FEED_SQL = f"""
+SELECT bug_id, bug_status, resolution, short_desc, {bracketed_signatures_sql('cf_crash_signature')} AS signatures FROM bug_feed
+"""
+
+READ_RAW_CRASHES_SQL = """
+WITH r AS (
+  SELECT uuid, submitted, meta_json, octet_length(dump) AS dump_bytes, stackwalk,
+         json_valid(meta_json) AND json_type(meta_json) = 'OBJECT' AS ok
+  FROM raw_crashes WHERE submitted >= TIMESTAMP '2026-03-27' AND submitted < TIMESTAMP '2026-03-30'
+)
+SELECT uuid, submitted,
+       CASE WHEN ok THEN map_from_entries(list_transform(json_keys(meta_json), lambda k: {
+         'k': k,
+         'v': CASE json_type(meta_json, '$."' || k || '"') WHEN 'VARCHAR' THEN meta_json->>('$."' || k || '"')
+                                                         WHEN 'NULL' THEN NULL
+                                                         WHEN 'OBJECT' THEN CAST(json_extract(meta_json, '$."' || k || '"') AS VARCHAR)
+                                                         WHEN 'ARRAY' THEN CAST(json_extract(meta_json, '$."' || k || '"') AS VARCHAR)
+                                                         WHEN 'BOOLEAN' THEN CAST(json_extract(meta_json, '$."' || k || '"') AS VARCHAR)
+                                                         ELSE regexp_extract(meta_json, '"' || regexp_escape(k) || '"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) END}))
+       END AS meta,
+       CAST(dump_bytes AS BIGINT) AS dump_bytes, stackwalk, NOT ok AS bad
+FROM r
+"""

@@ -28,3 +28,7 @@ def test_rank_versions_match_sql(spark, sf_dir, duck):
 
 def test_featured_versions_match_sql(spark, sf_dir, duck):
     assert_matches_sql(j.featured_versions_job(spark, sf_dir), duck, j.FEATURED_VERSIONS_SQL)
+
+
+def test_sync_bugs_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.sync_bugs_job(spark, sf_dir), duck, j.SYNC_BUGS_SQL)

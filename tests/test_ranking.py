@@ -22,3 +22,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_ranking_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+def test_top_changers_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.top_changers_job(spark, sf_dir), duck, j.TOP_CHANGERS_SQL)

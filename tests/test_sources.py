@@ -18,3 +18,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_source_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+def test_read_bug_feed_matches_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.read_bug_feed_job(spark, sf_dir), duck, j.READ_BUG_FEED_SQL)
+
+
+def test_read_raw_crashes_matches_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.read_raw_crashes_job(spark, sf_dir), duck, j.READ_RAW_CRASHES_SQL)
