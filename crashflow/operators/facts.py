@@ -364,17 +364,28 @@ FIRST_SEEN_LEVELS = {
 
 
 def signature_first_seen(reports: DataFrame) -> DataFrame:
-    """Earliest report time, lowest numeric build and count per signature at four levels, in one grouping-sets pass."""
+    """Earliest report time, lowest numeric build and count per signature at four levels.
+
+    Reports are first reduced to one row per (signature, product, version,
+    OS, build); the four levels are then one grouping-sets pass over that
+    much smaller table, so the report rows are shuffled once, not four times.
+    """
     cols = ["signature", "product", "version", "os_name", "build"]
-    r = reports.filter(F.col("signature").isNotNull() & (F.col("signature") != "")).select(
-        *cols, "date_processed", build_number("build").alias("_b")
+    finest = (
+        reports.filter(F.col("signature").isNotNull() & (F.col("signature") != ""))
+        .groupBy(*cols)
+        .agg(
+            F.min("date_processed").alias("_first"),
+            F.min(build_number("build")).alias("_build"),
+            F.count(F.lit(1)).alias("_n"),
+        )
     )
     sets = [[F.col(c) for c in v] for v in FIRST_SEEN_LEVELS.values()]
-    g = r.groupingSets(sets, *[F.col(c) for c in cols]).agg(
+    g = finest.groupingSets(sets, *[F.col(c) for c in cols]).agg(
         F.grouping_id().alias("_gid"),
-        F.min("date_processed").alias("first_report"),
-        F.min("_b").alias("first_build"),
-        F.count(F.lit(1)).alias("reports"),
+        F.min("_first").alias("first_report"),
+        F.min("_build").alias("first_build"),
+        F.sum("_n").cast("bigint").alias("reports"),
     )
     gid_to_level = {}
     for name, level_cols in FIRST_SEEN_LEVELS.items():

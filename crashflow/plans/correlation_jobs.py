@@ -122,22 +122,26 @@ def submission_stats(raw: DataFrame, reports: DataFrame) -> DataFrame:
         F.to_date("submitted").alias("day"),
         F.try_element_at("meta", F.lit("ProductName")).alias("product"),
         F.try_element_at("meta", F.lit("Version")).alias("version"),
-        (F.try_element_at("meta", F.lit("ProcessType")) == "plugin").alias("_plugin"),
+        F.coalesce(F.try_element_at("meta", F.lit("ProcessType")) == "plugin", F.lit(False)).alias("_plugin"),
         F.try_element_at("meta", F.lit("HangID")).isNotNull().alias("_hang"),
     )
     done = reports.select("uuid").distinct().withColumn("_done", F.lit(True))
-    r = r.join(done, "uuid", "left")
-    g = r.groupingSets([["day", "product", "version"], ["day", "product"]], "day", "product", "version").agg(
-        F.grouping_id().alias("_gid"),
-        F.count_distinct("uuid").cast("bigint").alias("submitted"),
-        F.count_distinct(F.when(F.col("_done"), F.col("uuid"))).cast("bigint").alias("processed"),
-        F.count_distinct(F.when(F.col("_plugin"), F.col("uuid"))).cast("bigint").alias("plugin"),
-        F.count_distinct(F.when(F.col("_hang"), F.col("uuid"))).cast("bigint").alias("hang"),
-    )
-    return g.select(
-        "day", "product", F.when(F.col("_gid") == 1, F.lit("ALL")).otherwise(F.col("version")).alias("version"),
-        "submitted", "processed", "plugin", "hang",
-    )
+    r = r.join(done, "uuid", "left").withColumn("_done", F.coalesce("_done", F.lit(False)))
+    # Distinct submissions are counted in two steps (one row per submission and group, then sums),
+    # which avoids distinct aggregates over the raw rows.
+    flags = [F.max(F.col(c).cast("int")).alias(c) for c in ("_done", "_plugin", "_hang")]
+
+    def totals(per: DataFrame, version: F.Column) -> DataFrame:
+        return per.groupBy("day", "product", version.alias("version")).agg(
+            F.count(F.lit(1)).alias("submitted"),
+            F.sum("_done").cast("bigint").alias("processed"),
+            F.sum("_plugin").cast("bigint").alias("plugin"),
+            F.sum("_hang").cast("bigint").alias("hang"),
+        )
+
+    by_version = totals(r.groupBy("day", "product", "version", "uuid").agg(*flags), F.col("version"))
+    by_product = totals(r.groupBy("day", "product", "uuid").agg(*flags), F.lit("ALL"))
+    return by_version.unionByName(by_product)
 
 
 SUBMISSION_STATS_SQL = """

@@ -193,7 +193,7 @@ SELECT uuid, submitted,
                                                          WHEN 'OBJECT' THEN CAST(json_extract(meta_json, '$."' || k || '"') AS VARCHAR)
                                                          WHEN 'ARRAY' THEN CAST(json_extract(meta_json, '$."' || k || '"') AS VARCHAR)
                                                          WHEN 'BOOLEAN' THEN CAST(json_extract(meta_json, '$."' || k || '"') AS VARCHAR)
-                                                         ELSE regexp_extract(meta_json, '"' || regexp_escape(k) || '"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) END}))
+                                                         ELSE regexp_extract(meta_json, '"' || regexp_escape(k) || '"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1) END}))
        END AS meta,
        CAST(dump_bytes AS BIGINT) AS dump_bytes, stackwalk, NOT ok AS bad
 FROM r
