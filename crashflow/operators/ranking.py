@@ -28,7 +28,6 @@ def top_crashers(tcbs: DataFrame, version_ids: DataFrame, crash_type: str, start
     )
     if crash_type.lower() != "all":
         f = f.filter(F.lower("process_type") == crash_type.lower())
-    total = f.agg(F.sum("report_count")).scalar()
     g = f.groupBy("signature").agg(
         F.sum("report_count").cast("bigint").alias("count"),
         F.sum("win_count").cast("bigint").alias("win_count"),
@@ -37,12 +36,15 @@ def top_crashers(tcbs: DataFrame, version_ids: DataFrame, crash_type: str, start
         F.sum("hang_count").cast("bigint").alias("hang_count"),
         F.sum(F.when(F.lower("process_type") == "plugin", F.col("report_count")).otherwise(0)).cast("bigint").alias("plugin_count"),
     )
-    top = g.orderBy(F.col("count").desc(), "signature").limit(n)
+    # The total is a window over the per-signature counts (one row per signature), so the
+    # fact is computed once; the limit is a take-ordered over those rows.
+    with_total = g.withColumn("_total", F.sum("count").over(Window.partitionBy()))
+    top = with_total.orderBy(F.col("count").desc(), "signature").limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(F.col("count").desc(), "signature")).cast("int").alias("rank"),
         "signature",
         "count",
-        (F.col("count") / total).alias("share"),
+        (F.col("count") / F.col("_total")).alias("share"),
         "win_count",
         "mac_count",
         "lin_count",
@@ -61,28 +63,36 @@ def trend_label(change) -> F.Column:
     )
 
 
-def top_crasher_trends(tcbs: DataFrame, end: str, duration_days: int = 7, n: int = 50) -> DataFrame:
+def top_crasher_trends(tcbs: DataFrame, end: str, duration_days: int = 7, n: int = 50,
+                       extra_counts: tuple[str, ...] = ()) -> DataFrame:
     """Rank trends per version: the current top `n` against the previous, disjoint period.
 
     Per `product_version_id`, the current period is the `duration_days` days
     ending at the latest `report_date` on or before `end`; the previous one is
     the same length just before it.  Ranks are 0-based; `change` is previous
     minus current rank; `trend` is new, static (|change| < 5), up or down.
+    `extra_counts` are further fact columns summed over the current period.
+
+    The latest day is a window maximum per version over the fact rows, so
+    the fact is computed once; ranking uses a per-partition group limit.
     """
     f = tcbs.filter(F.col("report_date") <= F.lit(end).cast("date"))
-    last = f.groupBy("product_version_id").agg(F.max("report_date").alias("_last"))
     d = duration_days
-    dated = f.join(F.broadcast(last), "product_version_id").withColumn(
+    dated = f.withColumn("_last", F.max("report_date").over(Window.partitionBy("product_version_id"))).withColumn(
         "_period",
         F.when(F.col("report_date") > F.date_sub("_last", d), F.lit(0)).when(
             F.col("report_date") > F.date_sub("_last", 2 * d), F.lit(1)
         ),
     ).filter(F.col("_period").isNotNull())
-    g = dated.groupBy("product_version_id", "_period", "signature").agg(F.sum("report_count").cast("bigint").alias("count"))
-    totals = g.groupBy("product_version_id", "_period").agg(F.sum("count").alias("_total"))
-    w = Window.partitionBy("product_version_id", "_period").orderBy(F.col("count").desc(), "signature")
+    g = dated.groupBy("product_version_id", "_period", "signature").agg(
+        F.sum("report_count").cast("bigint").alias("count"),
+        *[F.sum(c).cast("bigint").alias(c) for c in extra_counts],
+    )
+    by_period = Window.partitionBy("product_version_id", "_period")
+    w = by_period.orderBy(F.col("count").desc(), "signature")
+    g = g.withColumn("_total", F.sum("count").over(by_period))
     ranked = g.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).filter(F.col("rank") < n)
-    cur = ranked.filter(F.col("_period") == 0).join(totals.filter(F.col("_period") == 0), ["product_version_id", "_period"])
+    cur = ranked.filter(F.col("_period") == 0)
     prev = ranked.filter(F.col("_period") == 1).select(
         "product_version_id", "signature", F.col("rank").alias("previous_rank")
     )
@@ -96,6 +106,7 @@ def top_crasher_trends(tcbs: DataFrame, end: str, duration_days: int = 7, n: int
         "previous_rank",
         (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"),
         trend_label(F.col("previous_rank") - F.col("rank")).alias("trend"),
+        *extra_counts,
     )
 
 
@@ -143,8 +154,8 @@ def signature_history(tcbs: DataFrame, version_ids: DataFrame, signature: str, s
         & (F.col("report_date") < F.lit(end).cast("date"))
     )
     daily = f.groupBy("report_date").agg(F.sum("report_count").cast("bigint").alias("count"))
-    total = f.agg(F.sum("report_count")).scalar()
-    return daily.select("report_date", "count", (F.col("count") / total).alias("share"))
+    # One row per day: the period total is a window over those few rows.
+    return daily.select("report_date", "count", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"))
 
 
 def signature_share_history(windowed: DataFrame, signature: str, end: str, duration_days: int = 14, step_days: int = 1) -> DataFrame:

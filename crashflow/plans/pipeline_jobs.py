@@ -61,12 +61,7 @@ def export_top_crashers_job(spark: SparkSession, data_dir: str, product: str = "
     tcbs = facts.daily_signature_counts(t.crash_reports, t.product_versions, t.release_builds)
     ids = version_ids(t.product_versions, product, version)
     f = tcbs.join(ids, "product_version_id", "left_semi")
-    end = "2026-03-31"
-    trend = ranking.top_crasher_trends(f, end, 7, 100)
-    last = f.filter(F.col("report_date") <= F.lit(end).cast("date")).agg(F.max("report_date")).scalar()
-    current = f.filter((F.col("report_date") <= last) & (F.col("report_date") > F.date_sub(last, 7)))
-    os_counts = current.groupBy("signature").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("win_count", "mac_count", "lin_count")])
-    trend = trend.join(os_counts, "signature", "left")
+    trend = ranking.top_crasher_trends(f, "2026-03-31", 7, 100, extra_counts=("win_count", "mac_count", "lin_count"))
     return pl.export_top_crashers(trend, pl.signature_versions(t.crash_reports, product), scratch_path(spark, "top-crashers-csv"))
 
 

@@ -221,13 +221,14 @@ def weekly_top_crashers(reports: DataFrame, product: str, version: str, start: s
     from pyspark.sql import Window
 
     w = Window.partitionBy("_period").orderBy(F.col("count").desc(), "signature")
+    # Period totals are a window over the per-signature counts, so the reports are read once.
+    g = g.withColumn("_total", F.sum("count").over(Window.partitionBy("_period")))
     ranked = g.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).filter(F.col("rank") < n)
-    total = r.filter(F.col("_period") == 0).agg(F.count(F.lit(1))).scalar()
     cur = ranked.filter(F.col("_period") == 0)
     prev = ranked.filter(F.col("_period") == 1).select("signature", F.col("rank").alias("previous_rank"))
     change = F.col("previous_rank") - F.col("rank")
     return cur.join(prev, "signature", "left").select(
-        "rank", "signature", "count", (F.col("count") / total).alias("share"), "previous_rank",
+        "rank", "signature", "count", (F.col("count") / F.col("_total")).alias("share"), "previous_rank",
         change.cast("int").alias("change"), ranking.trend_label(change).alias("trend"), "win_count", "mac_count", "lin_count",
     )
 
