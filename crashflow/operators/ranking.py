@@ -200,18 +200,29 @@ def _epoch(c) -> F.Column:
 def duplicate_links(reports: DataFrame, size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
     """Per sliding window: (uuid, duplicate_of, window_start) for every duplicate found inside it.
 
-    The leader of a key group is first by (client_crash_date, uuid); a
-    follower is a duplicate when its uptime and install age moved with the
-    crash time to within 60 s (or are unknown), or its uptime is under 60 s.
-    A leader with followers is recorded as its own duplicate.
+    The leader of a key group is first by (client_crash_date, uuid), missing
+    crash times last; a follower is a duplicate when its uptime and install
+    age moved with the crash time to within 60 s (or are unknown), or its
+    uptime is under 60 s.  A leader with followers is recorded as its own
+    duplicate.
+
+    Leaders come from a grouped `min` (combined map-side), joined back to the
+    rows on the window and the null-safe key, so a very large key group is
+    never sorted in one task; adaptive execution splits a skewed join side.
     """
     r = reports.select(
         *DUPLICATE_KEY, "uuid", "client_crash_date", "uptime", "install_age",
         F.window("date_processed", size, slide).start.alias("window_start"),
     )
-    w = Window.partitionBy("window_start", *DUPLICATE_KEY).orderBy(F.col("client_crash_date").asc_nulls_last(), "uuid")
-    lead = F.first(F.struct("uuid", "client_crash_date", "uptime", "install_age")).over(w)
-    r = r.withColumn("_lead", lead)
+    order = F.struct(F.col("client_crash_date").isNull().alias("n"), F.col("client_crash_date").alias("t"), F.col("uuid").alias("u"))
+    leaders = r.groupBy("window_start", *DUPLICATE_KEY).agg(
+        F.min_by(F.struct("uuid", "client_crash_date", "uptime", "install_age"), order).alias("_lead")
+    )
+    lk = leaders.select(*[F.col(c).alias(f"_k_{c}") for c in ["window_start", *DUPLICATE_KEY]], "_lead")
+    cond = F.col("window_start") == F.col("_k_window_start")
+    for c in DUPLICATE_KEY:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    r = r.join(lk, cond).drop(*[f"_k_{c}" for c in ["window_start", *DUPLICATE_KEY]])
     crash_gap = _epoch("client_crash_date") - F.unix_micros(F.col("_lead.client_crash_date").cast("timestamp")) / 1_000_000
 
     def fuzzy(x: str) -> F.Column:
@@ -222,8 +233,8 @@ def duplicate_links(reports: DataFrame, size: str = "1 hour", slide: str = "30 m
 
     dup = (F.col("uuid") != F.col("_lead.uuid")) & (fuzzy("uptime") | F.coalesce(F.col("uptime") < 60, F.lit(False))) & fuzzy("install_age")
     followers = r.filter(dup).select("uuid", F.col("_lead.uuid").alias("duplicate_of"), "window_start")
-    leaders = followers.select(F.col("duplicate_of").alias("uuid"), "duplicate_of", "window_start").distinct()
-    return followers.unionByName(leaders)
+    leaders_out = followers.select(F.col("duplicate_of").alias("uuid"), "duplicate_of", "window_start").distinct()
+    return followers.unionByName(leaders_out)
 
 
 def find_duplicates(reports: DataFrame, size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
