@@ -422,3 +422,18 @@ def sync_bugs(feed: DataFrame, known: DataFrame, links: DataFrame, reports: Data
     bugs = feed_known.unionByName(feed_new).unionByName(untouched)
     final_links = all_links.join(bugs.select("bug_id"), "bug_id", "left_semi")
     return bugs, final_links
+
+
+def campaign_messages(audience: DataFrame, contacts: DataFrame, campaign_id: str, template: str) -> DataFrame:
+    """Per audience row: the contact's subscription token (a new one, derived from the address and
+    campaign, for an address never mailed) and the message with `{email}`, `{uuid}` and `{token}` filled in."""
+    known = contacts.select(F.lower(F.trim("email")).alias("email"), "subscribe_token").groupBy("email").agg(
+        F.min("subscribe_token").alias("subscribe_token")
+    )
+    a = audience.join(known, "email", "left")
+    token = F.coalesce("subscribe_token", F.substring(F.sha2(F.concat_ws("|", F.col("email"), F.lit(campaign_id)), 256), 1, 32))
+    a = a.withColumn("token", token).withColumn("new_contact", F.col("subscribe_token").isNull())
+    msg = F.lit(template)
+    for key in ("email", "uuid", "token"):
+        msg = F.replace(msg, F.lit("{" + key + "}"), F.coalesce(F.col(key).cast("string"), F.lit("")))
+    return a.withColumn("message", msg).drop("subscribe_token")

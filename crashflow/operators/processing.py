@@ -308,15 +308,28 @@ def explode_modules(crashes: DataFrame) -> DataFrame:
                     "debug_file", "debug_id", "base_address", "end_address")
 
 
-def explode_frames(crashes: DataFrame) -> DataFrame:
-    """One row per frame line of every thread, with the function cut before `(` and a source link."""
+def explode_frames(crashes: DataFrame, link_templates: dict[str, str] | None = None) -> DataFrame:
+    """One row per frame line of every thread, with the function cut before `(` and a source link.
+
+    Sources read `vcs:root:file:revision`.  `hg` sources link to their
+    annotate page; `link_templates` maps other version-control names to a
+    template with `{root}`, `{file}`, `{revision}` and `{line}`.
+    """
     s = crashes.select("uuid", "submitted", F.inline(frame_structs("stackwalk")))
     short = F.regexp_extract("function", r"^([^(]*)", 1)
+    link = hg_source_link("source", "line_text")
+    pattern = r"^([a-z]+):([^:]+):(.+):([^:]+)$"
+    for vcs, template in (link_templates or {}).items():
+        filled = F.lit(template)
+        for key, group in (("root", 2), ("file", 3), ("revision", 4)):
+            filled = F.replace(filled, F.lit("{" + key + "}"), F.regexp_extract("source", pattern, group))
+        filled = F.replace(filled, F.lit("{line}"), F.coalesce(F.col("line_text"), F.lit("")))
+        link = F.when(F.regexp_extract("source", pattern, 1) == vcs, filled).otherwise(link)
     return s.select(
         "uuid", "submitted", "thread", "frame", "module", "function",
         empty_to_null(short).alias("short_function"),
         "source", "line", "offset",
-        hg_source_link("source", "line_text").alias("source_link"),
+        link.alias("source_link"),
     )
 
 
@@ -388,8 +401,20 @@ def flash_version_of(headers: Column) -> Column:
     return F.coalesce(F.get(F.filter(versions, lambda v: v.isNotNull()), 0), F.lit("[blank]"))
 
 
-def flash_versions(crashes: DataFrame) -> DataFrame:
-    return crashes.select("uuid", "submitted", flash_version_of(header_fields("stackwalk")).alias("flash_version"))
+def flash_versions(crashes: DataFrame, debug_ids: DataFrame | None = None) -> DataFrame:
+    """Flash player version per crash; with a (debug_id, version) table, a Flash module without a
+    stated version is looked up by its debug id before giving up."""
+    out = crashes.select("uuid", "submitted", header_fields("stackwalk").alias("_h"))
+    if debug_ids is None:
+        return out.select("uuid", "submitted", flash_version_of(F.col("_h")).alias("flash_version"))
+    mods = F.filter(F.col("_h"), lambda f: (F.get(f, 0) == "Module") & (F.size(f) >= 5)
+                    & (F.get(f, 1).isin(*FLASH_FILES) | F.get(f, 1).startswith(FLASH_PREFIX)))
+    out = out.withColumn("_dbg", F.get(F.transform(mods, lambda f: F.get(f, 4)), 0))
+    lookup = F.broadcast(debug_ids.select(F.col("debug_id").alias("_dbg"), F.col("version").alias("_v")))
+    found = flash_version_of(F.col("_h"))
+    return out.join(lookup, "_dbg", "left").select(
+        "uuid", "submitted", F.when((found == "[blank]") & F.col("_v").isNotNull(), F.col("_v")).otherwise(found).alias("flash_version")
+    )
 
 
 def url_dimension(reports: DataFrame) -> DataFrame:

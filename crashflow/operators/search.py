@@ -90,12 +90,32 @@ def tokens(text) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[^a-z0-9]+", -1), lambda t: t != "")
 
 
-def search_text(reports: DataFrame, terms: list[str], fields=("signature", "reason"), offset: int = 0, limit: int = 100) -> DataFrame:
-    """Reports where a token of any field equals a term, newest first, one page."""
-    wanted = F.array(*[F.lit(t.lower()) for t in terms])
+def wildcard_regex(phrase: str) -> str:
+    """A `*`/`?` wildcard phrase as an anchored, case-insensitive Java regex; other characters are literal."""
+    import re
+
+    parts = []
+    for ch in phrase:
+        parts.append(".*" if ch == "*" else "." if ch == "?" else re.escape(ch))
+    return "(?is)^" + "".join(parts) + "$"
+
+
+def search_text(reports: DataFrame, terms: list[str], fields=("signature", "reason"), offset: int = 0, limit: int = 100,
+                mode: str = "term") -> DataFrame:
+    """Reports matching the terms, newest first, one page.
+
+    `mode="term"`: a lower-cased token of any field equals a term.
+    `mode="phrase"`: any field matches one of the wildcard phrases (`*`, `?`).
+    """
     hit = F.lit(False)
-    for f in fields:
-        hit = hit | F.exists(tokens(f), lambda t: F.array_contains(wanted, t))
+    if mode == "phrase":
+        for t in terms:
+            for f in fields:
+                hit = hit | F.coalesce(F.col(f).rlike(wildcard_regex(t)), F.lit(False))
+    else:
+        wanted = F.array(*[F.lit(t.lower()) for t in terms])
+        for f in fields:
+            hit = hit | F.exists(tokens(f), lambda t: F.array_contains(wanted, t))
     return (
         reports.filter(hit)
         .select("id", "date_processed", "signature")

@@ -135,3 +135,35 @@ def test_duplicate_rule_edges(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     got = {r.uuid: r.duplicate_of for r in find_duplicates(df).collect()}
     assert got == {"a": "a", "b": "a", "d": "a", "e": "a"}
+
+
+def test_wildcard_phrase_search(spark):
+    from crashflow.operators.search import search_text
+
+    rows = [(1, dt.datetime(2026, 3, 1), "js::GC::Mark(int)", "SIGSEGV"), (2, dt.datetime(2026, 3, 2), "dom::Lock()", "x"),
+            (3, dt.datetime(2026, 3, 3), "a%b_c", "y")]
+    df = spark.createDataFrame(rows, "id long, date_processed timestamp_ntz, signature string, reason string")
+    assert [r.id for r in search_text(df, ["js::*Mark*"], mode="phrase").collect()] == [1]
+    assert [r.id for r in search_text(df, ["a%b?c"], mode="phrase").collect()] == [3]
+    assert [r.id for r in search_text(df, ["lock"]).collect()] == [2]
+
+
+def test_campaign_messages(spark):
+    # Made-up addresses and tokens for the test.
+    audience = spark.createDataFrame([("a@x.org", "u1"), ("b@x.org", "u2")], "email string, uuid string")
+    contacts = spark.createDataFrame([("A@x.org", "tok-a")], "email string, subscribe_token string")
+    got = {r.email: r for r in dim.campaign_messages(audience, contacts, "c1", "Hi {email}, crash {uuid} ({token})").collect()}
+    assert got["a@x.org"].token == "tok-a" and not got["a@x.org"].new_contact
+    assert got["b@x.org"].new_contact and len(got["b@x.org"].token) == 32
+    assert got["b@x.org"].message == f"Hi b@x.org, crash u2 ({got['b@x.org'].token})"
+
+
+def test_flash_version_lookup_and_links(spark):
+    # A made-up stack text: one Flash module without a version, one frame with a git source.
+    stack = "Module|NPSWF32.dll||NPSWF32.pdb|ABC|0x1|0x2|0\n\n0|0|m|f()|git:repo:src/a.c:abc123|7|0x1\n"
+    df = spark.createDataFrame([("u", dt.datetime(2026, 3, 1), stack)], "uuid string, submitted timestamp_ntz, stackwalk string")
+    ids = spark.createDataFrame([("ABC", "11.2")], "debug_id string, version string")
+    assert proc.flash_versions(df, ids).first().flash_version == "11.2"
+    assert proc.flash_versions(df).first().flash_version == "[blank]"
+    link = proc.explode_frames(df, {"git": "https://{root}/blob/{revision}/{file}#L{line}"}).first().source_link
+    assert link == "https://repo/blob/abc123/src/a.c#L7"
