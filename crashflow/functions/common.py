@@ -109,3 +109,17 @@ def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
 def md5_bucket(*parts) -> Column:
     """The first 8 hex digits of md5 over the concatenated parts, as an unsigned integer."""
     return F.conv(F.substring(F.md5(F.concat(*[col_(p).cast("string") for p in parts])), 1, 8), 16, 10).cast("bigint")
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialises `df` once in the session's checkpoint folder and returns a DataFrame reading it.
+
+    Used where one intermediate feeds several branches of a plan: each
+    branch reads the written copy instead of recomputing (and rescanning)
+    the input.  The copy lives in the shared checkpoint folder, so it
+    survives the loss of an executor.
+    """
+    from crashflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

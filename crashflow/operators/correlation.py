@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashflow.functions.common import reuse
 from crashflow.functions.stack import frame_structs, header_fields
 from crashflow.sources.processed import processed_docs
 
@@ -104,6 +105,15 @@ def _item_correlation(items: DataFrame, item_col: str, min_crashes: int, min_dif
     per crash, and one row per crash with item NULL carrying the totals.
     """
     per = items.groupBy("os_name", "key", item_col).agg(F.count(F.lit(1)).alias("sig_count"))
+    return _correlation_from_counts(reuse(per), item_col, min_crashes, min_diff_percent)
+
+
+def _correlation_from_counts(per: DataFrame, item_col: str, min_crashes: int, min_diff_percent: int) -> DataFrame:
+    """The share test over counts per (os_name, key, item); item NULL rows hold the key totals.
+
+    Key totals, OS baselines and OS totals are re-aggregations of these
+    counts, so the crash rows are aggregated once.
+    """
     key_totals = per.filter(F.col(item_col).isNull()).select("os_name", "key", F.col("sig_count").alias("key_crashes"))
     os_items = per.groupBy("os_name", item_col).agg(F.sum("sig_count").alias("os_count"))
     os_totals = os_items.filter(F.col(item_col).isNull()).select("os_name", F.col("os_count").alias("os_crashes"))
@@ -165,7 +175,7 @@ def core_count_correlation(archive: DataFrame, min_crashes: int = 10) -> DataFra
     which is bounded by hardware variety, not by crash volume.
     """
     d = docs_with_key(archive).select("os_name", "key", cpu_family().alias("family"), cpu_cores().alias("cores"))
-    per = d.groupBy("os_name", "key", "family", "cores").agg(F.count(F.lit(1)).alias("n"))
+    per = reuse(d.groupBy("os_name", "key", "family", "cores").agg(F.count(F.lit(1)).alias("n")))
     key_totals = per.groupBy("os_name", "key").agg(F.sum("n").alias("key_crashes")).filter(F.col("key_crashes") >= min_crashes)
     os_items = per.groupBy("os_name", "family", "cores").agg(F.sum("n").alias("os_count"))
     os_totals = os_items.groupBy("os_name").agg(F.sum("os_count").alias("os_crashes"))
@@ -184,24 +194,45 @@ def core_count_correlation(archive: DataFrame, min_crashes: int = 10) -> DataFra
 
 
 def version_correlation(archive: DataFrame, min_crashes: int = 10, min_diff_percent: int = 5) -> DataFrame:
-    """For each over-represented module, both shares of every version of it seen on that OS."""
+    """For each over-represented module, both shares of every version of it seen on that OS.
+
+    One pass counts, per crash, its total, each distinct module and each
+    distinct (module, version); the module test and the version shares are
+    both derived from those counts.
+    """
     d = docs_with_key(archive)
     windows = F.col("os_name") == "Windows NT"
-    mv = F.transform(
-        F.filter(F.col("_mods"), lambda f: (F.size(f) >= 2) & (F.get(f, 1) != "")),
-        lambda f: F.struct(F.get(f, 1).alias("module"), module_version(f, F.col("os_name"), windows).alias("module_version")),
+    mods = F.filter(F.col("_mods"), lambda f: (F.size(f) >= 2) & (F.get(f, 1) != ""))
+
+    def item(kind: str, module, version) -> Column:
+        return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("module"), module, F.lit("module_version"), version)
+
+    none = F.lit(None).cast("string")
+    items = F.concat(
+        F.array(item("total", none, none)),
+        F.array_distinct(F.transform(mods, lambda f: item("module", F.get(f, 1), none))),
+        F.array_distinct(F.transform(mods, lambda f: item("version", F.get(f, 1), module_version(f, F.col("os_name"), windows)))),
+    )
+    per = reuse(
+        d.select("os_name", "key", F.explode(items).alias("i")).select("os_name", "key", "i.*")
+        .groupBy("os_name", "key", "kind", "module", "module_version").agg(F.count(F.lit(1)).alias("sig_count"))
     )
-    per_crash = d.select("os_name", "key", F.explode(F.array_distinct(mv)).alias("mv")).select("os_name", "key", "mv.*")
-    hits = _item_correlation(_per_crash_items(d, module_items(d), "module"), "module", min_crashes, min_diff_percent).select(
+    module_counts = per.filter(F.col("kind") != "version").select("os_name", "key", "module", "sig_count")
+    hits = _correlation_from_counts(module_counts, "module", min_crashes, min_diff_percent).select(
         "os_name", "key", "module", "key_crashes", "os_crashes"
     )
-    sig_v = per_crash.groupBy("os_name", "key", "module", "module_version").agg(F.count(F.lit(1)).alias("sig_count"))
-    os_v = per_crash.groupBy("os_name", "module", "module_version").agg(F.count(F.lit(1)).alias("os_count"))
+    sig_v = per.filter(F.col("kind") == "version").select("os_name", "key", "module", "module_version", "sig_count")
+    os_v = sig_v.groupBy("os_name", "module", "module_version").agg(F.sum("sig_count").alias("os_count"))
     grid = hits.join(os_v, ["os_name", "module"])
-    return grid.join(sig_v, ["os_name", "key", "module", "module_version"], "left").select(
+    sv = sig_v.select(*[F.col(c).alias(f"_s_{c}") for c in sig_v.columns])
+    cond = (
+        (F.col("os_name") == F.col("_s_os_name")) & (F.col("key") == F.col("_s_key")) & (F.col("module") == F.col("_s_module"))
+        & F.col("module_version").eqNullSafe(F.col("_s_module_version"))
+    )
+    return grid.join(sv, cond, "left").select(
         "os_name", "key", "module", "module_version",
-        F.coalesce("sig_count", F.lit(0)).cast("bigint").alias("sig_count"),
-        (F.coalesce("sig_count", F.lit(0)) / F.col("key_crashes")).alias("sig_share"),
+        F.coalesce("_s_sig_count", F.lit(0)).cast("bigint").alias("sig_count"),
+        (F.coalesce("_s_sig_count", F.lit(0)) / F.col("key_crashes")).alias("sig_share"),
         (F.col("os_count") / F.col("os_crashes")).alias("os_share"),
     )
 
@@ -321,14 +352,22 @@ def feature_matrix(features: DataFrame, index: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sizes
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
+                    group_aggs: dict | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position p*(n-1) of the sorted values.
 
     A window sort per group (which spills to disk) replaces an in-memory map
     of all values, and only the few rows at the needed positions are kept.
+    `group_aggs` (name -> aggregate column) are evaluated over the same
+    window partition, so counts and sums come from the same single pass.
     """
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = df.select(*keys, value, (F.row_number().over(w) - 1).alias("_rn"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"))
+    part = Window.partitionBy(*keys)
+    w = part.orderBy(value)
+    extra = {name: agg.over(part) for name, agg in (group_aggs or {}).items()}
+    ranked = df.select(
+        *keys, value, (F.row_number().over(w) - 1).alias("_rn"), F.count(F.lit(1)).over(part).alias("_n"),
+        *[c.alias(name) for name, c in extra.items()],
+    )
     needed = F.lit(False)
     for p in probs:
         pos = F.lit(p) * (F.col("_n") - 1)
@@ -341,7 +380,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         hi = F.max(F.when(F.col("_rn") == F.ceil(pos), F.col(value)))
         frac = F.max(pos - F.floor(pos))
         aggs.append((lo + (hi - lo) * frac).cast("double").alias(name))
-    return picked.groupBy(*keys).agg(*aggs)
+    aggs += [F.first(name).alias(name) for name in extra]
+    return picked.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
 
 
 def _sizes(archive: DataFrame, readable_only: bool) -> DataFrame:
@@ -366,21 +406,11 @@ def _sizes(archive: DataFrame, readable_only: bool) -> DataFrame:
 
 
 def dump_size_trends(archive: DataFrame) -> DataFrame:
-    """Per day, product, version and kind: crashes, exact median and total bytes."""
+    """Per day, product, version and kind: crashes, exact median and total bytes, in one pass."""
     s = _sizes(archive, True)
     keys = ["day", "product", "version", "kind"]
-    totals = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("crashes"), F.sum("size").cast("bigint").alias("total_bytes"))
-    med = exact_quantiles(s, keys, "size", [0.5], ["median_bytes"])
-    return _null_safe_join(totals, med, keys).select(*keys, "crashes", "median_bytes", "total_bytes")
-
-
-def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    b2 = b.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in b.columns if c not in keys])
-    for k in keys:
-        c = a[k].eqNullSafe(b2[f"_b_{k}"])
-        cond = c if cond is None else cond & c
-    return a.join(b2, cond, "left").drop(*[f"_b_{k}" for k in keys])
+    q = exact_quantiles(s, keys, "size", [0.5], ["median_bytes"], {"total_bytes": F.sum("size")})
+    return q.select(*keys, F.col("_n").alias("crashes"), "median_bytes", F.col("total_bytes").cast("bigint").alias("total_bytes"))
 
 
 OVER_20_MIB = 20 * 1024 * 1024
@@ -390,15 +420,20 @@ def dump_size_distribution(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per crash day and kind: n, min, max, mean and exact quartiles; plus the rows over 20 MiB."""
     s = _sizes(archive, False)
     keys = ["day", "kind"]
-    basic = s.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("size").cast("bigint").alias("min_bytes"),
-        F.max("size").cast("bigint").alias("max_bytes"),
-        F.avg("size").alias("mean_bytes"),
-        F.count_if(F.col("size") > OVER_20_MIB).cast("bigint").alias("over_20mib"),
+    q = exact_quantiles(
+        s, keys, "size", [0.25, 0.5, 0.75], ["q1_bytes", "median_bytes", "q3_bytes"],
+        {
+            "min_bytes": F.min("size"),
+            "max_bytes": F.max("size"),
+            "mean_bytes": F.avg("size"),
+            "over_20mib": F.sum(F.when(F.col("size") > OVER_20_MIB, 1).otherwise(0)),
+        },
+    )
+    out = q.select(
+        "day", "kind", F.col("_n").alias("n"), F.col("min_bytes").cast("bigint").alias("min_bytes"),
+        F.col("max_bytes").cast("bigint").alias("max_bytes"), "mean_bytes", "q1_bytes", "median_bytes", "q3_bytes",
+        F.col("over_20mib").cast("bigint").alias("over_20mib"),
     )
-    q = exact_quantiles(s, keys, "size", [0.25, 0.5, 0.75], ["q1_bytes", "median_bytes", "q3_bytes"])
-    out = basic.join(q, keys).select("day", "kind", "n", "min_bytes", "max_bytes", "mean_bytes", "q1_bytes", "median_bytes", "q3_bytes", "over_20mib")
     big = s.filter(F.col("size") > OVER_20_MIB).select("uuid", "day", "kind", "size")
     return out, big
 

@@ -321,19 +321,17 @@ def crash_rates(counts: DataFrame, versions: DataFrame, start: str, end: str) ->
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
         (F.col("crashes") / F.col("share")).alias("adjusted"),
     )
-    daily = full.select("product_version_id", "day", "crashes", "users", _rate(F.col("adjusted"), F.col("users")).alias("rate"))
-    total = full.groupBy("product_version_id").agg(
+    # Day rows and the per-version total come from one rollup pass: a day group holds one row,
+    # so its sums are the row's own values, and the version group is the ratio of sums.
+    rolled = full.rollup("product_version_id", "day").agg(
+        F.grouping_id().alias("_gid"),
         F.sum("crashes").cast("bigint").alias("crashes"),
         F.sum("users").cast("bigint").alias("users"),
         F.sum("adjusted").alias("adjusted"),
-    ).select(
-        "product_version_id",
-        F.lit(None).cast("date").alias("day"),
-        "crashes",
-        "users",
-        _rate(F.col("adjusted"), F.col("users")).alias("rate"),
+    ).filter(F.col("_gid") < 3)
+    return rolled.select(
+        "product_version_id", "day", "crashes", "users", _rate(F.col("adjusted"), F.col("users")).alias("rate")
     )
-    return daily.unionByName(total)
 
 
 def _rate(adjusted, users) -> F.Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import broadcast_small, day_of, in_range, os_short
+from crashflow.functions.common import broadcast_small, day_of, in_range, os_short, reuse
 from crashflow.functions.urls import domain_suffixes, url_is_private
 
 STATIC_THRESHOLD = 5
@@ -73,12 +73,15 @@ def top_crasher_trends(tcbs: DataFrame, end: str, duration_days: int = 7, n: int
     minus current rank; `trend` is new, static (|change| < 5), up or down.
     `extra_counts` are further fact columns summed over the current period.
 
-    The latest day is a window maximum per version over the fact rows, so
-    the fact is computed once; ranking uses a per-partition group limit.
+    The fact rows are materialised once and read by both the latest-day
+    aggregate and the ranking; ranking uses a per-partition group limit.
     """
-    f = tcbs.filter(F.col("report_date") <= F.lit(end).cast("date"))
+    # The fact rows are written once; the latest day per version is a grouped max over them
+    # (combined map-side, so a busy version is not gathered into one task).
+    f = reuse(tcbs.filter(F.col("report_date") <= F.lit(end).cast("date")))
     d = duration_days
-    dated = f.withColumn("_last", F.max("report_date").over(Window.partitionBy("product_version_id"))).withColumn(
+    last = f.groupBy("product_version_id").agg(F.max("report_date").alias("_last"))
+    dated = f.join(F.broadcast(last), "product_version_id").withColumn(
         "_period",
         F.when(F.col("report_date") > F.date_sub("_last", d), F.lit(0)).when(
             F.col("report_date") > F.date_sub("_last", 2 * d), F.lit(1)

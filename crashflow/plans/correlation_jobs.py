@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashflow.functions.common import reuse
 from crashflow.operators import correlation as corr
 from crashflow.operators import processing as proc
 from crashflow.sources.tables import Tables
@@ -104,7 +105,8 @@ def feature_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = corr.crash_features(_archive(spark, data_dir))
+    # The per-crash features feed both the vocabulary and the matrix; they are parsed once.
+    features = reuse(corr.crash_features(_archive(spark, data_dir)))
     return corr.feature_matrix(features, corr.feature_index(features))
 
 
