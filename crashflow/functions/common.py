@@ -95,15 +95,23 @@ def in_range(ts, start: str, end: str) -> Column:
     return (c >= ts_lit(start)) & (c < ts_lit(end))
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast only when a bounded count shows it has at most `max_rows` rows.
 
     The count reads at most `max_rows + 1` rows, so the check stays cheap; a
     larger side is returned unmarked and Spark picks a shuffle join for it.
+    The outcome is remembered per session and plan, so a dimension used by
+    several queries is counted once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def md5_bucket(*parts) -> Column:
