@@ -7,8 +7,6 @@ broadcast after a bounded size check; crash tables are never broadcast.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

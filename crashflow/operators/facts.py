@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from crashflow.functions.common import (
     broadcast_small,
     build_number,
-    channel_of,
     day_of,
     in_range,
     is_browser,

@@ -14,7 +14,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import cap, col_, empty_to_null, md5_bucket, uuid_date
+from crashflow.functions.common import cap, empty_to_null, md5_bucket, uuid_date
 from crashflow.functions.signatures import (
     DEFAULT_RULES,
     FRAMES_TABLE_DEPTH,
@@ -23,7 +23,6 @@ from crashflow.functions.signatures import (
     signature_from_names,
 )
 from crashflow.functions.stack import (
-    body_lines,
     frame_structs,
     header_fields,
     header_struct,
@@ -31,7 +30,6 @@ from crashflow.functions.stack import (
     meta_value,
     module_structs,
     parse_meta,
-    stack_lines,
     thread_frames,
 )
 from crashflow.functions.urls import clean_os_version, clean_url, url_domain

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import broadcast_small, day_of, in_range, os_short, reuse
+from crashflow.functions.common import broadcast_small, reuse
 from crashflow.functions.urls import domain_suffixes, url_is_private
 
 STATIC_THRESHOLD = 5
