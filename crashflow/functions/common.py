@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimension tables (catalogue, builds, sites) are broadcast only when a
@@ -131,3 +131,31 @@ def reuse(df: DataFrame) -> DataFrame:
 
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def global_row_index(df: DataFrame, group_cols: list[str], order_cols: list) -> DataFrame:
+    """Adds `_rn` (0-based position within its group in the given order) and `_n` (group size).
+
+    A range-partitioned sort spreads even a very large group over many
+    tasks; each task numbers its own rows, and a small table of per-task
+    counts gives every task its starting offset within the group.  The
+    sorted, task-tagged rows are written once so both steps see the same
+    partitioning.
+    """
+    tagged = reuse(df.orderBy(*group_cols, *order_cols).withColumn("_pid", F.spark_partition_id()))
+    counts = tagged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *group_cols, "_pid",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        F.sum("_c").over(Window.partitionBy(*group_cols)).alias("_n"),
+    )
+    local = tagged.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)))
+    cond = F.col("_pid") == F.col("_o_pid")
+    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in group_cols], F.col("_pid").alias("_o_pid"), "_off", "_n")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    joined = local.join(broadcast_small(o), cond)
+    return joined.withColumn("_rn", F.col("_off") + F.col("_lrn") - 1).drop(
+        "_pid", "_lrn", "_off", "_o_pid", *[f"_o_{c}" for c in group_cols]
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import reuse
+from crashflow.functions.common import global_row_index, reuse
 from crashflow.functions.stack import frame_structs, header_fields
 from crashflow.sources.processed import processed_docs
 
@@ -332,12 +332,12 @@ def crash_features(archive: DataFrame) -> DataFrame:
 def feature_index(features: DataFrame) -> DataFrame:
     """Vocabulary with occurrence counts and a 1-based index (most frequent first, then by code point).
 
-    The index is a window over the vocabulary (distinct features, bounded by
-    the variety of modules, add-ons and CPUs), never over the crash table.
+    The index is a global position from a range-partitioned sort of the
+    vocabulary, so no single task numbers every feature.
     """
     vocab = features.select(F.explode("features").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.orderBy(F.col("occurrences").desc(), F.col("feature").cast("binary"))
-    return vocab.select(F.row_number().over(w).cast("int").alias("idx"), "feature", "occurrences")
+    ranked = global_row_index(vocab, [], [F.col("occurrences").desc(), F.col("feature").cast("binary")])
+    return ranked.select((F.col("_rn") + 1).cast("int").alias("idx"), "feature", "occurrences")
 
 
 def feature_matrix(features: DataFrame, index: DataFrame) -> DataFrame:
@@ -356,18 +356,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
                     group_aggs: dict | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position p*(n-1) of the sorted values.
 
-    A window sort per group (which spills to disk) replaces an in-memory map
-    of all values, and only the few rows at the needed positions are kept.
-    `group_aggs` (name -> aggregate column) are evaluated over the same
-    window partition, so counts and sums come from the same single pass.
+    Positions come from `global_row_index`, a range-partitioned sort, so a
+    group holding a large share of all rows is spread over many tasks; only
+    the few rows at the needed positions are kept.  `group_aggs` (name ->
+    aggregate column) are ordinary grouped aggregates, combined map-side.
     """
-    part = Window.partitionBy(*keys)
-    w = part.orderBy(value)
-    extra = {name: agg.over(part) for name, agg in (group_aggs or {}).items()}
-    ranked = df.select(
-        *keys, value, (F.row_number().over(w) - 1).alias("_rn"), F.count(F.lit(1)).over(part).alias("_n"),
-        *[c.alias(name) for name, c in extra.items()],
-    )
+    ranked = global_row_index(df.select(*keys, value), keys, [F.col(value)])
     needed = F.lit(False)
     for p in probs:
         pos = F.lit(p) * (F.col("_n") - 1)
@@ -380,8 +374,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         hi = F.max(F.when(F.col("_rn") == F.ceil(pos), F.col(value)))
         frac = F.max(pos - F.floor(pos))
         aggs.append((lo + (hi - lo) * frac).cast("double").alias(name))
-    aggs += [F.first(name).alias(name) for name in extra]
-    return picked.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
+    q = picked.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
+    if not group_aggs:
+        return q
+    extra = df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in group_aggs.items()])
+    cond = None
+    e = extra.select(*[F.col(k).alias(f"_e_{k}") for k in keys], *group_aggs)
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_e_{k}"))
+        cond = c if cond is None else cond & c
+    return q.join(e, cond).drop(*[f"_e_{k}" for k in keys])
 
 
 def _sizes(archive: DataFrame, readable_only: bool) -> DataFrame:

@@ -36,10 +36,11 @@ def top_crashers(tcbs: DataFrame, version_ids: DataFrame, crash_type: str, start
         F.sum("hang_count").cast("bigint").alias("hang_count"),
         F.sum(F.when(F.lower("process_type") == "plugin", F.col("report_count")).otherwise(0)).cast("bigint").alias("plugin_count"),
     )
-    # The total is a window over the per-signature counts (one row per signature), so the
-    # fact is computed once; the limit is a take-ordered over those rows.
-    with_total = g.withColumn("_total", F.sum("count").over(Window.partitionBy()))
-    top = with_total.orderBy(F.col("count").desc(), "signature").limit(n)
+    # The per-signature counts are written once; the total is a scalar over that copy and the
+    # limit is a distributed take-ordered, so no task gathers every signature.
+    g = reuse(g)
+    total = g.agg(F.sum("count")).scalar()
+    top = g.withColumn("_total", total).orderBy(F.col("count").desc(), "signature").limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(F.col("count").desc(), "signature")).cast("int").alias("rank"),
         "signature",
@@ -91,10 +92,10 @@ def top_crasher_trends(tcbs: DataFrame, end: str, duration_days: int = 7, n: int
         F.sum("report_count").cast("bigint").alias("count"),
         *[F.sum(c).cast("bigint").alias(c) for c in extra_counts],
     )
-    by_period = Window.partitionBy("product_version_id", "_period")
-    w = by_period.orderBy(F.col("count").desc(), "signature")
-    g = g.withColumn("_total", F.sum("count").over(by_period))
+    w = Window.partitionBy("product_version_id", "_period").orderBy(F.col("count").desc(), "signature")
+    totals = g.groupBy("product_version_id", "_period").agg(F.sum("count").alias("_total"))
     ranked = g.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).filter(F.col("rank") < n)
+    ranked = ranked.join(F.broadcast(totals), ["product_version_id", "_period"])
     cur = ranked.filter(F.col("_period") == 0)
     prev = ranked.filter(F.col("_period") == 1).select(
         "product_version_id", "signature", F.col("rank").alias("previous_rank")
@@ -141,11 +142,20 @@ def signature_rankings(tcbs: DataFrame, day: str) -> DataFrame:
     )
     gid = {"all": 3, "process": 1, "channel": 2, "process_channel": 0}
     level = F.create_map(*[x for name, g_ in gid.items() for x in (F.lit(g_), F.lit(name))])
-    g = g.withColumn("level", level[F.col("_gid")])
-    w = Window.partitionBy("product_version_id", "level", "process_type", "release_channel").orderBy(F.col("total").desc())
-    return g.select(
-        "product_version_id", "level", "process_type", "release_channel", "signature", "total",
-        F.dense_rank().over(w).cast("int").alias("rank"),
+    g = reuse(g.withColumn("level", level[F.col("_gid")]).drop("_gid"))
+    # Dense rank depends only on the distinct totals of a group, which are few; they are ranked
+    # and joined back, so a group with very many signatures is not sorted in one task.
+    keys = ["product_version_id", "level", "process_type", "release_channel"]
+    totals = g.select(*keys, "total").distinct()
+    w = Window.partitionBy(*keys).orderBy(F.col("total").desc())
+    ranks = totals.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    r = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in keys + ["total"]], "rank")
+    cond = None
+    for c in keys + ["total"]:
+        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = e if cond is None else cond & e
+    return g.join(r, cond).select(
+        "product_version_id", "level", "process_type", "release_channel", "signature", "total", "rank"
     )
 
 

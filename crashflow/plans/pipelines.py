@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import broadcast_small, day_of, in_range, os_short
+from crashflow.functions.common import broadcast_small, day_of, in_range, os_short, reuse
 from crashflow.functions.versions import version_sort_key
 from crashflow.operators import correlation as corr
 from crashflow.operators import dimensions as dim
@@ -221,9 +221,11 @@ def weekly_top_crashers(reports: DataFrame, product: str, version: str, start: s
     from pyspark.sql import Window
 
     w = Window.partitionBy("_period").orderBy(F.col("count").desc(), "signature")
-    # Period totals are a window over the per-signature counts, so the reports are read once.
-    g = g.withColumn("_total", F.sum("count").over(Window.partitionBy("_period")))
+    # The per-signature counts are written once; period totals are a grouped sum over that copy.
+    g = reuse(g)
+    totals = g.groupBy("_period").agg(F.sum("count").alias("_total"))
     ranked = g.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).filter(F.col("rank") < n)
+    ranked = ranked.join(F.broadcast(totals), "_period")
     cur = ranked.filter(F.col("_period") == 0)
     prev = ranked.filter(F.col("_period") == 1).select("signature", F.col("rank").alias("previous_rank"))
     change = F.col("previous_rank") - F.col("rank")
