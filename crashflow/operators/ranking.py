@@ -223,19 +223,19 @@ def duplicate_links(reports: DataFrame, size: str = "1 hour", slide: str = "30 m
     rows on the window and the null-safe key, so a very large key group is
     never sorted in one task; adaptive execution splits a skewed join side.
     """
+    # The 13 key columns (long URLs and notes among them) are folded into one SHA-256 key of
+    # their JSON form, where a NULL and an empty value stay different; groups and the join back
+    # then hash and compare one short value.
+    key = F.sha2(F.to_json(F.struct(*DUPLICATE_KEY)), 256)
     r = reports.select(
-        *DUPLICATE_KEY, "uuid", "client_crash_date", "uptime", "install_age",
+        key.alias("_key"), "uuid", "client_crash_date", "uptime", "install_age",
         F.window("date_processed", size, slide).start.alias("window_start"),
     )
     order = F.struct(F.col("client_crash_date").isNull().alias("n"), F.col("client_crash_date").alias("t"), F.col("uuid").alias("u"))
-    leaders = r.groupBy("window_start", *DUPLICATE_KEY).agg(
+    leaders = r.groupBy("window_start", "_key").agg(
         F.min_by(F.struct("uuid", "client_crash_date", "uptime", "install_age"), order).alias("_lead")
     )
-    lk = leaders.select(*[F.col(c).alias(f"_k_{c}") for c in ["window_start", *DUPLICATE_KEY]], "_lead")
-    cond = F.col("window_start") == F.col("_k_window_start")
-    for c in DUPLICATE_KEY:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-    r = r.join(lk, cond).drop(*[f"_k_{c}" for c in ["window_start", *DUPLICATE_KEY]])
+    r = r.join(leaders, ["window_start", "_key"])
     crash_gap = _epoch("client_crash_date") - F.unix_micros(F.col("_lead.client_crash_date").cast("timestamp")) / 1_000_000
 
     def fuzzy(x: str) -> F.Column:
