@@ -29,11 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Attribute access to the tables of one folder: `Tables(spark, d).crash_reports`."""
+    """Attribute access to the tables of one folder: `Tables(spark, d).crash_reports`.
+
+    The tables hold zone-less UTC times; the session time zone is set to UTC
+    so conversions between zone-less and zoned timestamps keep the clock time.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
