@@ -504,3 +504,18 @@ def submission_counters(decided: DataFrame) -> DataFrame:
     return grains.groupBy(F.col("_g.grain").alias("grain"), F.col("_g.p").cast("timestamp_ntz").alias("period")).agg(
         *[F.sum(m).cast("bigint").alias(m) for m in measures]
     )
+
+
+def crash_rates_by_os(counts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Crashes per 100 users per version, day and OS, scaled up by the throttle share.
+
+    `counts` is `crashes_and_users`; a row without users has rate 0.
+    """
+    share = F.when(F.col("throttle") == 0, F.lit(1.0)).otherwise(F.col("throttle").cast("double") / 100.0)
+    pv = broadcast_small(versions.select("product_version_id", share.alias("_share")))
+    c = counts.join(pv, "product_version_id")
+    adjusted = F.col("crashes") / F.col("_share")
+    return c.select(
+        "product_version_id", F.col("adu_day").alias("day"), "os_short", "crashes", "users",
+        adjusted.alias("adjusted_crashes"), _rate(adjusted, F.col("users")).alias("rate"),
+    )

@@ -415,3 +415,20 @@ FROM vl JOIN fr USING (signature, product) LEFT JOIN b USING (signature)
 
 
 SIGNATURE_ROLLUPS_SQL = _signature_rollups_sql()
+
+
+def crash_rates_by_os_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    daily, users = _daily_and_users(t)
+    counts = facts.crashes_and_users(daily, users, "any", PERIOD_START, PERIOD_END)
+    return facts.crash_rates_by_os(counts, t.product_versions)
+
+
+CRASH_RATES_BY_OS_SQL = f"""
+WITH {CRASHES_AND_USERS_CTE.strip()}
+SELECT cu.product_version_id, cu.adu_day AS day, cu.os_short, cu.crashes, cu.users,
+       cu.crashes / (CASE WHEN pv.throttle = 0 THEN 1.0 ELSE CAST(pv.throttle AS DOUBLE) / 100.0 END) AS adjusted_crashes,
+       CASE WHEN cu.users = 0 THEN 0.0
+            ELSE 100.0 * cu.crashes / (CASE WHEN pv.throttle = 0 THEN 1.0 ELSE CAST(pv.throttle AS DOUBLE) / 100.0 END) / cu.users END AS rate
+FROM cu JOIN product_versions pv USING (product_version_id)
+"""

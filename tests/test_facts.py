@@ -40,3 +40,7 @@ def test_submission_counters_match_sql(spark, sf_dir, duck):
 
 def test_signature_rollups_match_sql(spark, sf_dir, duck):
     assert_matches_sql(j.signature_rollups_job(spark, sf_dir), duck, j.SIGNATURE_ROLLUPS_SQL)
+
+
+def test_crash_rates_by_os_match_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.crash_rates_by_os_job(spark, sf_dir), duck, j.CRASH_RATES_BY_OS_SQL)
