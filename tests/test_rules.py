@@ -167,3 +167,39 @@ def test_flash_version_lookup_and_links(spark):
     assert proc.flash_versions(df).first().flash_version == "[blank]"
     link = proc.explode_frames(df, {"git": "https://{root}/blob/{revision}/{file}#L{line}"}).first().source_link
     assert link == "https://repo/blob/abc123/src/a.c#L7"
+
+
+def test_global_row_index_spreads_a_hot_group(spark):
+    from crashflow.functions.common import global_row_index
+
+    # One group holds almost every row; positions must still be exact across tasks.
+    rows = [("hot", (i * 7919) % 5000) for i in range(5000)] + [("cold", v) for v in (5, 1, 3)] + [(None, 2), (None, 1)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(8)
+    got = global_row_index(df, ["g"], [F.col("v")]).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r._rn, r.v, r._n))
+    for g, items in by_group.items():
+        items.sort()
+        values = sorted(v for gg, v in rows if gg == g)
+        assert [v for _, v, _ in items] == values
+        assert [rn for rn, _, _ in items] == list(range(len(values)))
+        assert {n for _, _, n in items} == {len(values)}
+
+
+def test_dense_rank_over_distinct_totals(spark):
+    from crashflow.operators.ranking import signature_rankings
+
+    rows = [("s1", "Browser", "Release", 5), ("s2", "Browser", "Release", 5), ("s3", "Browser", "Beta", 2), ("s1", "plugin", "Beta", 1)]
+    tcbs = spark.createDataFrame(
+        [(s, dt.date(2026, 3, 20), 1, pt, ch, n, 0, 0, 0, 0) for s, pt, ch, n in rows],
+        "signature string, report_date date, product_version_id long, process_type string, release_channel string, "
+        "report_count long, win_count long, mac_count long, lin_count long, hang_count long",
+    )
+    got = {(r.level, r.process_type, r.release_channel, r.signature): (r.total, r.rank)
+           for r in signature_rankings(tcbs, "2026-03-20").collect()}
+    assert got[("all", None, None, "s1")] == (6, 1)
+    assert got[("all", None, None, "s2")] == (5, 2)
+    assert got[("all", None, None, "s3")] == (2, 3)
+    assert got[("process", "Browser", None, "s1")] == (5, 1) and got[("process", "Browser", None, "s2")] == (5, 1)
+    assert got[("process", "Browser", None, "s3")] == (2, 2)
