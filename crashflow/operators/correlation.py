@@ -41,10 +41,22 @@ def module_version(fields: Column, os_name: Column, windows: Column | None = Non
 
 
 def docs_with_key(archive: DataFrame) -> DataFrame:
+    """Readable documents with their signature key and split `Module|` lines.
+
+    Already keyed input (it has a `key` column) is returned as it is, so
+    several correlations can share one parse of the archive.
+    """
+    if "key" in archive.columns:
+        return archive
     d = processed_docs(archive)
     return d.withColumn("key", crash_key()).withColumn("_mods", module_lines())
 
 
+def keyed_crashes(archive: DataFrame) -> DataFrame:
+    """The compact per-crash columns the correlations read, parsed once from the archive."""
+    return docs_with_key(archive).select("uuid", "os_name", "key", "cpu_info", "addons", "_mods")
+
+
 def cpu_family(cpu_info="cpu_info") -> Column:
     """`GenuineIntel family 6 model 23 …` gives `GenuineIntel family 6`."""
     info = F.regexp_extract(F.col(cpu_info), r"^(.*?)(?: \| |$)", 1)

@@ -322,7 +322,12 @@ def write_daily_export(t: Tables, day: str, out_path: str) -> DataFrame:
 
 
 def correlation_batch(archive: DataFrame, min_crashes: int = 10, min_diff_percent: int = 5) -> DataFrame:
-    """Core, module and add-on correlations of every signature key and OS, one nested report row each."""
+    """Core, module and add-on correlations of every signature key and OS, one nested report row each.
+
+    The archive is parsed once into compact per-crash rows, written to the
+    checkpoint folder, and all three correlations read that copy.
+    """
+    archive = reuse(corr.keyed_crashes(archive))
     cores = corr.core_count_correlation(archive, min_crashes)
     mods = corr.module_correlation(archive, min_crashes, min_diff_percent)
     adds = corr.addon_correlation(archive, None, min_crashes, min_diff_percent)
