@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashflow.functions.common import (
     broadcast_small,
+    reuse,
     build_day,
     build_id_day,
     build_number,
@@ -324,10 +325,9 @@ def hang_pairs(reports: DataFrame) -> DataFrame:
     the other report's processing time: `[d - 1 day, d + 2 days)`, `d` being
     the date inside the crash id.
     """
-    a = reports.filter(F.col("hangid").isNotNull()).select(
-        "id", "hangid", uuid_date("uuid").cast("timestamp_ntz").alias("_d")
-    )
-    b = reports.filter(F.col("hangid").isNotNull()).select(
+    hangs = reuse(reports.filter(F.col("hangid").isNotNull()).select("id", "uuid", "hangid", "date_processed", "process_type"))
+    a = hangs.select("id", "hangid", uuid_date("uuid").cast("timestamp_ntz").alias("_d"))
+    b = hangs.select(
         F.col("id").alias("other_id"),
         F.col("hangid").alias("_h"),
         F.col("date_processed").alias("_t"),
@@ -361,13 +361,16 @@ def campaign_audience(
     Addresses that opted out, or were already contacted about a crash of this
     product and signature, are removed with anti joins.
     """
-    matching = reports.filter(
-        in_range("date_processed", start, end) & (F.col("product") == product) & (F.col("signature") == signature)
-        & plausible_email("email")
-    ).select(F.lower(F.trim("email")).alias("email"), "uuid", "date_processed", "id")
-    crashes_of_sig = reports.filter((F.col("product") == product) & (F.col("signature") == signature)).select(
-        F.col("uuid").alias("ooid")
+    # The crashes of this product and signature are read once; both the audience and the
+    # already-contacted check use that copy.
+    of_sig = reuse(
+        reports.filter((F.col("product") == product) & (F.col("signature") == signature))
+        .select("uuid", "email", "date_processed", "id")
+    )
+    matching = of_sig.filter(in_range("date_processed", start, end) & plausible_email("email")).select(
+        F.lower(F.trim("email")).alias("email"), "uuid", "date_processed", "id"
     )
+    crashes_of_sig = of_sig.select(F.col("uuid").alias("ooid"))
     contacted = contacts.select(F.lower(F.trim("email")).alias("email"), "ooid", "subscribe_status")
     opted_out = contacted.filter(~F.col("subscribe_status")).select("email")
     already = contacted.join(crashes_of_sig, "ooid", "left_semi").select("email")

@@ -270,7 +270,8 @@ def _site_of_domain(domains: DataFrame, sites: DataFrame) -> DataFrame:
 def top_urls(url_facts: DataFrame, sites: DataFrame, n: int = 100) -> DataFrame:
     """Top `n` cleaned URLs by crashes with the rank of their popular site; private URLs are masked."""
     per = url_facts.groupBy("url").agg(F.sum("count").cast("bigint").alias("count"), F.first("domain").alias("domain"))
-    top = per.orderBy(F.col("count").desc(), "url").limit(n)
+    # The top rows feed both the site lookup and the output; they are written once (n rows).
+    top = reuse(per.orderBy(F.col("count").desc(), "url").limit(n))
     site = _site_of_domain(top.select("domain").distinct().filter(F.col("domain").isNotNull()), sites)
     out = top.join(site, "domain", "left")
     return out.select(
@@ -283,7 +284,7 @@ def top_urls(url_facts: DataFrame, sites: DataFrame, n: int = 100) -> DataFrame:
 
 def site_crash_totals(url_facts: DataFrame, sites: DataFrame) -> DataFrame:
     """Crashes summed per popular site, subdomains included (longest whole-label suffix wins)."""
-    per_domain = url_facts.filter(F.col("domain").isNotNull()).groupBy("domain").agg(F.sum("count").alias("_n"))
+    per_domain = reuse(url_facts.filter(F.col("domain").isNotNull()).groupBy("domain").agg(F.sum("count").alias("_n")))
     site = _site_of_domain(per_domain.select("domain"), sites)
     return (
         per_domain.join(site, "domain")
@@ -294,7 +295,11 @@ def site_crash_totals(url_facts: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def url_drilldown(url_facts: DataFrame, n: int = 50) -> DataFrame:
-    """Top `n` URLs of the busiest domain, and top `n` signatures of the busiest URL."""
+    """Top `n` URLs of the busiest domain, and top `n` signatures of the busiest URL.
+
+    The URL facts feed four branches, so they are written once first.
+    """
+    url_facts = reuse(url_facts)
     by_domain = url_facts.groupBy("domain").agg(F.sum("count").alias("_n"))
     top_domain = by_domain.orderBy(F.col("_n").desc(), "domain").limit(1).select("domain")
     urls = (

@@ -141,8 +141,11 @@ def submission_stats(raw: DataFrame, reports: DataFrame) -> DataFrame:
             F.sum("_hang").cast("bigint").alias("hang"),
         )
 
-    by_version = totals(r.groupBy("day", "product", "version", "uuid").agg(*flags), F.col("version"))
-    by_product = totals(r.groupBy("day", "product", "uuid").agg(*flags), F.lit("ALL"))
+    # One row per submission and version, written once; the per-product rows re-aggregate it.
+    per_version = reuse(r.groupBy("day", "product", "version", "uuid").agg(*flags))
+    again = [F.max(c).alias(c) for c in ("_done", "_plugin", "_hang")]
+    by_version = totals(per_version, F.col("version"))
+    by_product = totals(per_version.groupBy("day", "product", "uuid").agg(*again), F.lit("ALL"))
     return by_version.unionByName(by_product)
 
 

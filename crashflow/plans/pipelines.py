@@ -45,8 +45,9 @@ def process_submissions(spark: SparkSession, raw: DataFrame, out_dir: str, start
     rows without product or version go to `quarantine` with a reason.  All
     tables are partitioned by day and overwritten day by day.
     """
-    day_raw = proc.with_meta(raw.filter(in_range("submitted", start, end)))
-    decided = proc.throttle_submissions(day_raw)
+    day_raw = proc.with_meta(raw.filter(in_range("submitted", start, end)).select("uuid", "submitted", "meta_json", "stackwalk"))
+    # Throttled submissions feed four tables; they are parsed and decided once.
+    decided = reuse(proc.throttle_submissions(day_raw))
     accepted = decided.filter(F.col("decision") == proc.ACCEPT).drop("decision")
     good, rejected = proc.normalize_reports(accepted)
     processed = proc.process_crashes(accepted)
@@ -169,9 +170,14 @@ def bug_feed_sync(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
 PRIVATE_KEYS = ("url", "email", "user_id")
 
 
-def public_archive(archive: DataFrame, start: str, end: str) -> DataFrame:
-    """Readable documents of `[start, end)` with url, email and user_id removed from the JSON."""
+def public_archive(archive: DataFrame, start: str, end: str, observation=None) -> DataFrame:
+    """Readable documents of `[start, end)` with url, email and user_id removed from the JSON.
+
+    With an `Observation`, the number of unreadable documents is its `skipped` metric.
+    """
     p = archive.withColumn("_ok", readable())
+    if observation is not None:
+        p = p.observe(observation, F.count_if(~F.col("_ok")).alias("skipped"))
     p = p.filter("_ok")
     m = F.from_json("processed_json", "map<string,variant>")
     doc = F.from_json("processed_json", "struct<uuid:string,date_processed:string,product:string,version:string,os_name:string,signature:string>")
@@ -187,8 +193,11 @@ def public_archive_export(spark: SparkSession, archive: DataFrame, out_path: str
 
     The number of unreadable documents skipped is written beside it (`_skipped`).
     """
-    archive.agg(F.count_if(~readable()).alias("skipped")).write.mode("overwrite").json(out_path + "_skipped")
-    sinks._dynamic(public_archive(archive, start, end).write).partitionBy("report_day").option("compression", "gzip").json(out_path)
+    from pyspark.sql import Observation
+
+    seen = Observation("public_archive")
+    sinks.overwrite_partitions(public_archive(archive, start, end, seen).write).partitionBy("report_day").option("compression", "gzip").json(out_path)
+    spark.createDataFrame([(int(seen.get["skipped"]),)], "skipped bigint").write.mode("overwrite").json(out_path + "_skipped")
     schema = "uuid string, product string, version string, os_name string, signature string, json string, report_day date"
     return spark.read.schema(schema).json(out_path).select("uuid", "report_day", "product", "version", "os_name", "signature", "json")
 
