@@ -210,6 +210,15 @@ def _epoch(c) -> F.Column:
     return F.unix_micros(F.col(c).cast("timestamp")) / 1_000_000
 
 
+def duplicate_key() -> F.Column:
+    """The duplicate-key columns folded into one SHA-256 of their JSON form (NULL and '' stay different).
+
+    Groups and joins then hash and compare one short value instead of
+    thirteen columns, long URLs and notes among them.
+    """
+    return F.sha2(F.to_json(F.struct(*DUPLICATE_KEY)), 256)
+
+
 def duplicate_links(reports: DataFrame, size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
     """Per sliding window: (uuid, duplicate_of, window_start) for every duplicate found inside it.
 
@@ -223,12 +232,8 @@ def duplicate_links(reports: DataFrame, size: str = "1 hour", slide: str = "30 m
     rows on the window and the null-safe key, so a very large key group is
     never sorted in one task; adaptive execution splits a skewed join side.
     """
-    # The 13 key columns (long URLs and notes among them) are folded into one SHA-256 key of
-    # their JSON form, where a NULL and an empty value stay different; groups and the join back
-    # then hash and compare one short value.
-    key = F.sha2(F.to_json(F.struct(*DUPLICATE_KEY)), 256)
     r = reports.select(
-        key.alias("_key"), "uuid", "client_crash_date", "uptime", "install_age",
+        duplicate_key().alias("_key"), "uuid", "client_crash_date", "uptime", "install_age",
         F.window("date_processed", size, slide).start.alias("window_start"),
     )
     order = F.struct(F.col("client_crash_date").isNull().alias("n"), F.col("client_crash_date").alias("t"), F.col("uuid").alias("u"))

@@ -143,7 +143,10 @@ def fetch_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     ids = lookup.strip_id_prefix(t.processed_crashes.select("uuid"))
     addons = proc.explode_addons(t.raw_crashes)
-    dups = ranking.find_duplicates(t.crash_reports)
+    # Duplicates are only looked for among reports sharing a duplicate key with a requested crash.
+    wanted = t.crash_reports.join(ids, "uuid", "left_semi").select(ranking.duplicate_key().alias("_key")).distinct()
+    candidates = t.crash_reports.withColumn("_key", ranking.duplicate_key()).join(wanted, "_key", "left_semi").drop("_key")
+    dups = ranking.find_duplicates(candidates)
     return lookup.fetch_crashes(t.crash_reports, ids, addons, dups).select(
         "id", "uuid", "date_processed", "product", "version", "signature", "addons", "duplicate_of"
     )

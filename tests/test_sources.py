@@ -26,3 +26,17 @@ def test_read_bug_feed_matches_sql(spark, sf_dir, duck):
 
 def test_read_raw_crashes_matches_sql(spark, sf_dir, duck):
     assert_matches_sql(j.read_raw_crashes_job(spark, sf_dir), duck, j.READ_RAW_CRASHES_SQL)
+
+
+def test_fetch_crashes_links_equal_full_duplicate_search(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from crashflow.operators.ranking import find_duplicates
+    from crashflow.sources.tables import Tables
+    from tests.conftest import normalized_rows
+
+    got = j.fetch_crashes_job(spark, sf_dir).select("uuid", "duplicate_of").distinct()
+    full = find_duplicates(Tables(spark, sf_dir).crash_reports)
+    want = got.select("uuid").join(full, "uuid", "left").select("uuid", "duplicate_of").distinct()
+    assert got.filter(F.col("duplicate_of").isNotNull()).count() > 0
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
