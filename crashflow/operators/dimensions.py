@@ -305,6 +305,32 @@ def update_product_versions(builds: DataFrame, versions: DataFrame) -> DataFrame
     return releases_and_betas.unionByName(final_betas)
 
 
+def new_version_builds(builds: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """Builds of catalogue rows from `update_product_versions`: a release's builds, a beta's builds
+    of its beta number, and for a final beta (999) the release builds."""
+    feed = builds.select(
+        F.lower("product_name").alias("product_name"),
+        F.col("version").alias("release_version"),
+        F.initcap(F.lower("build_type")).alias("_type"),
+        F.col("beta_number").alias("_beta"),
+        "build_id",
+        "platform",
+    )
+    nv = new_versions.select(
+        "product_name", "release_version", "version_string", "build_type", "beta_number",
+        F.when(F.col("beta_number") == 999, F.lit("Release")).otherwise(F.col("build_type")).alias("_want"),
+    )
+    cond = (
+        (feed.product_name == nv.product_name) & (feed.release_version == nv.release_version) & (feed._type == nv._want)
+        & (F.when(nv.beta_number == 999, F.lit(True)).otherwise(feed._beta.eqNullSafe(nv.beta_number)))
+    )
+    return (
+        feed.join(broadcast_small(nv), cond)
+        .select(nv.product_name, nv.version_string, feed.build_id, feed.platform)
+        .distinct()
+    )
+
+
 def recent_builds(builds: DataFrame, product: str, as_of: str, days: int = 7) -> DataFrame:
     """Nightly builds of a product from the last `days` days up to `as_of`, newest first."""
     d = F.lit(as_of).cast("date")

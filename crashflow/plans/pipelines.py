@@ -136,11 +136,15 @@ def nightly_fact_refresh(spark: SparkSession, t: Tables, out_dir: str, first_day
     """Nightly run: new catalogue versions, first-seen signatures and OS versions, then the daily facts."""
     new_versions = dim.update_product_versions(t.release_builds, t.product_versions)
     new_versions.write.mode("overwrite").parquet(f"{out_dir}/new_product_versions")
+    dim.new_version_builds(t.release_builds, spark.read.parquet(f"{out_dir}/new_product_versions")).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/new_product_version_builds")
     facts.signature_first_seen(t.crash_reports).write.mode("overwrite").parquet(f"{out_dir}/signature_first_seen")
     dim.update_os_versions(t.crash_reports).write.mode("overwrite").parquet(f"{out_dir}/os_versions")
     summary = refresh_facts(spark, t, out_dir, first_day, last_day)
     extra = [
         ("new_product_versions", spark.read.parquet(f"{out_dir}/new_product_versions")),
+        ("new_product_version_builds", spark.read.parquet(f"{out_dir}/new_product_version_builds")),
         ("signature_first_seen", spark.read.parquet(f"{out_dir}/signature_first_seen")),
         ("os_versions", spark.read.parquet(f"{out_dir}/os_versions")),
     ]
