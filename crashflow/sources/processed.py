@@ -13,8 +13,11 @@ PROCESSED_SCHEMA = (
     "build:string,os_name:string,os_version:string,cpu_name:string,cpu_info:string,reason:string,"
     "address:string,signature:string,hangid:string,process_type:string,release_channel:string,"
     "uptime:bigint,addons:array<array<string>>,addons_checked:boolean,crashedThread:int,"
-    "truncated:boolean,success:boolean,processor_notes:string,dump:string,url:string,email:string,user_id:string>"
+    "truncated:boolean,success:boolean,processor_notes:string,dump:string,url:string,email:string,user_id:string,"
+    "_corrupt:string>"
 )
+# Text that is not a complete JSON object lands in this field of the parsed struct.
+JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 DOC_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -29,9 +32,14 @@ def readable(json_col: str = "processed_json") -> Column:
 
 
 def parse_processed(archive: DataFrame, json_col: str = "processed_json") -> DataFrame:
-    """Adds `doc` (the parsed document) and `readable`; cut-off, empty and non-object documents are not readable."""
-    return archive.withColumn("readable", readable(json_col)).withColumn(
-        "doc", F.from_json(F.col(json_col), PROCESSED_SCHEMA)
+    """Adds `doc` (the parsed document) and `readable`; cut-off, empty and non-object documents are not readable.
+
+    One JSON parse gives both: malformed or non-object text leaves the parsed
+    struct NULL or fills its corrupt-record field.
+    """
+    doc = F.from_json(F.col(json_col), PROCESSED_SCHEMA, JSON_OPTIONS)
+    return archive.withColumn("doc", doc).withColumn(
+        "readable", F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
     )
 
 
