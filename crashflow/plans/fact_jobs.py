@@ -353,11 +353,12 @@ def submission_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Throttle decision of each raw submission under the default sampling rules.
 THROTTLE_DECISIONS_CTE = f"""
+m0 AS (SELECT uuid, submitted, CASE WHEN json_valid(meta_json) THEN meta_json END AS meta_json FROM raw_crashes),
 m AS (
   SELECT uuid, submitted, meta_json,
-         json_valid(meta_json) AND json_type(meta_json) = 'OBJECT' AS ok,
+         coalesce(json_type(meta_json) = 'OBJECT', false) AS ok,
          CAST(('0x' || substr(md5(uuid), 1, 8)) AS BIGINT) % 100 AS draw
-  FROM raw_crashes
+  FROM m0
 ),
 v AS (
   SELECT *, CASE WHEN ok THEN meta_json->>'Comments' END AS comments, CASE WHEN ok THEN meta_json->>'ReleaseChannel' END AS channel,

@@ -183,10 +183,14 @@ SELECT bug_id, bug_status, resolution, short_desc, {bracketed_signatures_sql('cf
 """
 
 READ_RAW_CRASHES_SQL = """
-WITH r AS (
-  SELECT uuid, submitted, meta_json, octet_length(dump) AS dump_bytes, stackwalk,
-         json_valid(meta_json) AND json_type(meta_json) = 'OBJECT' AS ok
+WITH r0 AS (
+  SELECT uuid, submitted, CASE WHEN json_valid(meta_json) THEN meta_json END AS meta_json, dump, stackwalk
   FROM raw_crashes WHERE submitted >= TIMESTAMP '2026-03-27' AND submitted < TIMESTAMP '2026-03-30'
+),
+r AS (
+  SELECT uuid, submitted, CASE WHEN json_type(meta_json) = 'OBJECT' THEN meta_json END AS meta_json,
+         octet_length(dump) AS dump_bytes, stackwalk, coalesce(json_type(meta_json) = 'OBJECT', false) AS ok
+  FROM r0
 )
 SELECT uuid, submitted,
        CASE WHEN ok THEN map_from_entries(list_transform(json_keys(meta_json), lambda k: {
