@@ -35,3 +35,12 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_stack_and_annotation_parsing_match_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir, duck):
+    """Crash times are zone-less UTC; a session left in another zone is put back to UTC by the readers."""
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_matches_sql(j.normalize_reports_job(spark, sf_dir), duck, j.NORMALIZE_REPORTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
