@@ -203,3 +203,30 @@ def test_dense_rank_over_distinct_totals(spark):
     assert got[("all", None, None, "s3")] == (2, 3)
     assert got[("process", "Browser", None, "s1")] == (5, 1) and got[("process", "Browser", None, "s2")] == (5, 1)
     assert got[("process", "Browser", None, "s3")] == (2, 2)
+
+
+def test_top_urls_masking_and_site_suffixes(spark):
+    from crashflow.operators.ranking import site_crash_totals, top_urls
+
+    # Made-up URLs for the test: credentials, a file URL, a dotless host, and whole-label suffixes.
+    facts = spark.createDataFrame(
+        [
+            ("https://www.a.com/x", "www.a.com", 5),
+            ("https://user:pw@b.org/p", "b.org", 4),
+            ("file:///etc/hosts", "", 3),
+            ("http://intranet/home", "intranet", 2),
+            ("https://xa.com/y", "xa.com", 1),
+            ("https://deep.m.a.com/z", "deep.m.a.com", 1),
+        ],
+        "url string, domain string, count long",
+    )
+    sites = spark.createDataFrame([("a.com", 1), ("m.a.com", 2), ("b.org", 3)], "domain string, site_rank int")
+    got = {r.url: (r.display, r["count"], r.site_rank) for r in top_urls(facts, sites).collect()}
+    assert got["https://www.a.com/x"] == ("https://www.a.com/x", 5, 1)
+    assert got["https://user:pw@b.org/p"][0] == "(masked)"
+    assert got["file:///etc/hosts"][0] == "(masked)"
+    assert got["http://intranet/home"][0] == "(masked)"
+    assert got["https://xa.com/y"][2] is None
+    assert got["https://deep.m.a.com/z"][2] == 2
+    totals = {r.domain: r.crashes for r in site_crash_totals(facts, sites).collect()}
+    assert totals == {"a.com": 5, "m.a.com": 1, "b.org": 4}
