@@ -18,6 +18,7 @@ from crashflow.functions.common import (
     in_range,
     is_browser,
     os_short,
+    reuse,
 )
 from crashflow.functions.urls import clean_url, url_domain
 from crashflow.functions.versions import version_sort_key
@@ -105,14 +106,18 @@ def daily_url_counts(reports: DataFrame, versions: DataFrame, max_urls: int = 50
         "os_name",
         "signature",
     ).filter(F.col("url").isNotNull())
-    per_url = r.groupBy("day", "url").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_hits)
+    # One aggregate at the output grain (all signatures kept) is written once; the per-day URL
+    # ranking and the output both read it, so the reports are scanned once.
+    fine = reuse(
+        r.groupBy("day", "url", "domain", "product_version_id", "os_name", "signature").agg(F.count(F.lit(1)).alias("count"))
+    )
+    per_url = fine.groupBy("day", "url").agg(F.sum("count").alias("_n")).filter(F.col("_n") >= min_hits)
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("_n").desc(), "url"))
     top = per_url.withColumn("_rank", rank).filter(F.col("_rank") <= max_urls).select("day", "url")
     return (
-        r.filter(F.col("signature").isNotNull() & (F.col("signature") != ""))
+        fine.filter(F.col("signature").isNotNull() & (F.col("signature") != ""))
         .join(top, ["day", "url"], "left_semi")
-        .groupBy("day", "url", "domain", "product_version_id", "os_name", "signature")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .select("day", "url", "domain", "product_version_id", "os_name", "signature", "count")
     )
 
 
