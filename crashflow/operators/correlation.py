@@ -371,7 +371,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     Positions come from `global_row_index`, a range-partitioned sort, so a
     group holding a large share of all rows is spread over many tasks; only
     the few rows at the needed positions are kept.  `group_aggs` (name ->
-    aggregate column) are ordinary grouped aggregates, combined map-side.
+    aggregate column) are grouped aggregates over the same sorted copy.
     """
     ranked = global_row_index(df.select(*keys, value), keys, [F.col(value)])
     needed = F.lit(False)
@@ -389,7 +389,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     q = picked.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
     if not group_aggs:
         return q
-    extra = df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in group_aggs.items()])
+    # Read from the sorted copy, so the input is parsed once.
+    extra = ranked.groupBy(*keys).agg(*[agg.alias(name) for name, agg in group_aggs.items()])
     cond = None
     e = extra.select(*[F.col(k).alias(f"_e_{k}") for k in keys], *group_aggs)
     for k in keys:
