@@ -290,8 +290,12 @@ def daily_export(t: Tables, day: str, public: bool = False) -> DataFrame:
         F.lower("product_name").alias("_p"), F.lower("version_string").alias("_v"), F.col("major_version").alias("branch")
     ))
     bug_lists = t.bug_links.groupBy("signature").agg(F.array_join(F.array_sort(F.collect_set(F.col("bug_id").cast("string"))), ",").alias("bug_list"))
+    # Duplicates of the day's crashes are searched among the surrounding reports that share a
+    # duplicate key with one of them.
+    keys = reports.select(ranking.duplicate_key().alias("_key")).distinct()
     window_reports = t.crash_reports.filter(in_range("date_processed", before, end))
-    dups = ranking.find_duplicates(window_reports)
+    candidates = window_reports.withColumn("_key", ranking.duplicate_key()).join(keys, "_key", "left_semi").drop("_key")
+    dups = ranking.find_duplicates(candidates)
     adu = t.adu_counts.filter(F.col("adu_date") == F.lit(day).cast("date")).groupBy(
         F.lower("product_name").alias("_ap"), F.col("product_version").alias("_av"),
         F.lower(F.substring("product_os_platform", 1, 3)).alias("_ao"), F.col("product_os_version").alias("_aov"),
