@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import bpe, packing, quality, simhash
+from crashflow.llm import bpe, packing, quality, simhash, suffix_dedup, toxicity
 from crashflow.llm.common import ROW, read_documents
 
+# Texts with at least this score count as abusive.
+TOXIC_FROM = 0.3
+
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are worth keeping, by limits learned for their language and source?"""
@@ -53,3 +56,24 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         "component_id",
     )
+
+
+def cut_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, in strings of 400 bytes or more?"""
+    rows = suffix_dedup.cut_repeats(read_documents(spark, data_dir).select("doc_id", "text"), depth=400)
+    return rows.select(
+        F.col(f"{ROW}.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(key: str, parts: int) -> Column:
+    """Whether a row's id puts it into the part that models must not learn from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == 2, F.lit(False))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document abusive, by what a part of the labelled documents teaches?"""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = read_documents(spark, data_dir, "labels").where(~held_out("doc_id", 4))
+    model = toxicity.learn_toxicity(docs, labels)
+    scored = docs.select("doc_id", held_out("doc_id", 4).alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

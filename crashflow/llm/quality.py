@@ -162,3 +162,8 @@ def judge_quality(
     for m in SPREAD_FLOORS:
         inside = inside & F.col(m).between(F.col(f"limit.{m}.least"), F.col(f"limit.{m}.most"))
     return joined.select(*rows.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
+
+
+def keep_good(docs: DataFrame, **options: object) -> DataFrame:
+    """The rows of `docs` that the rules keep, unchanged."""
+    return judge_quality(docs, **options).where("kept").select(f"{ROW}.*")
