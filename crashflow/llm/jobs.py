@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import bpe, packing, quality, simhash, suffix_dedup, toxicity
+from crashflow.llm import bpe, packing, quality, simhash, suffix_dedup, toxicity, url_filter
 from crashflow.llm.common import ROW, read_documents
 
 # Texts with at least this score count as abusive.
@@ -77,3 +77,21 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out("doc_id", 4).alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+# Sites that are always kept or left out, whatever a model says.
+URL_RULES = [
+    url_filter.UrlRule("org", "/", "allow"),
+    url_filter.UrlRule("example.org", "/es/", "block"),
+    url_filter.UrlRule("example.org", "/en/1", "block"),
+    url_filter.UrlRule("com", "/fr/", "allow"),
+    url_filter.UrlRule("com", "/de/", "block"),
+]
+
+
+def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by rules for their URL and by what the ruled URLs teach about the rest?"""
+    pages = read_documents(spark, data_dir, "pages").select("page_id", "url")
+    url = F.col("url")
+    ruled = pages.select("url", url_filter.fitting_rule(url_filter.url_host(url), url_filter.url_path(url), URL_RULES)["verdict"].alias("verdict"))
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.learn_urls(ruled)).drop("url")
