@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import bpe, packing, quality, simhash, suffix_dedup, toxicity, url_filter
+from crashflow.llm import bpe, language_model, neighbours, packing, quality, simhash, suffix_dedup, toxicity, url_filter
 from crashflow.llm.common import ROW, read_documents
 
 # Texts with at least this score count as abusive.
@@ -95,3 +95,18 @@ def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     url = F.col("url")
     ruled = pages.select("url", url_filter.fitting_rule(url_filter.url_host(url), url_filter.url_path(url), URL_RULES)["verdict"].alias("verdict"))
     return url_filter.judge_urls(pages, URL_RULES, url_filter.learn_urls(ruled)).drop("url")
+
+
+def nearest_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which 20 vectors are nearest to each twentieth vector?"""
+    vectors = read_documents(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable is each document to a model that has read six sevenths of them?"""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    scored = language_model.score_texts(docs, docs.where(~held_out("doc_id", 7)))
+    return scored.select(
+        F.col(f"{ROW}.doc_id").alias("doc_id"), held_out(f"{ROW}.doc_id", 7).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score")
