@@ -21,7 +21,8 @@ from crashflow.llm.common import stored
 
 COLUMNS = 16  # read between two tests
 DOUBT = 2.1  # how many deviations a partial distance must exceed the bound by
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
+SLACK = 1e-9  # keeps ties that rounding would part
 
 
 def unpack(data: bytes, dims: int) -> np.ndarray:
@@ -66,24 +67,31 @@ class ScanIndex:
         """For each query, the rows of `vectors` that may be among its `k` nearest."""
         turned = lifted(vectors, self.longest) @ self.rotation
         aimed = np.column_stack([queries, np.zeros(len(queries))]) @ self.rotation
-        dims = turned.shape[1]
-        first = min(len(turned), max(64, 2 * k))
-        out = []
-        for query in aimed:
-            known = ((turned[:first] - query) ** 2).sum(axis=1)
-            bound = np.partition(known, k - 1)[k - 1] if first >= k else np.inf
-            rows = np.arange(first, len(turned))
-            distance = np.zeros(len(rows))
-            for start in range(0, dims, COLUMNS):
-                if not len(rows):
-                    break
-                end = min(dims, start + COLUMNS)
-                distance = distance + ((turned[rows, start:end] - query[start:end]) ** 2).sum(axis=1)
-                scale = 1.0 if end == dims else dims / end / (1 + DOUBT / np.sqrt(end)) ** 2
-                stay = distance * scale <= bound * (1 + 1e-9)
-                rows, distance = rows[stay], distance[stay]
-            out.append(np.concatenate([np.flatnonzero(known <= bound * (1 + 1e-9)), rows]))
-        return out
+        dims, first = turned.shape[1], min(len(turned), max(64, 2 * k))
+
+        def apart(rows: slice | np.ndarray, start: int, end: int) -> np.ndarray:
+            """Squared distances of all queries to `rows` in the columns from `start` to `end`."""
+            own, other = aimed[:, start:end], turned[rows, start:end]
+            return (own**2).sum(axis=1)[:, None] + (other**2).sum(axis=1) - 2 * own @ other.T
+
+        known = apart(slice(0, first), 0, dims)
+        bound = np.partition(known, k - 1, axis=1)[:, k - 1:k] if first >= k else np.full((len(aimed), 1), np.inf)
+        rows = np.arange(first, len(turned))
+        distance = np.zeros((len(aimed), len(rows)))
+        wanted = np.ones(distance.shape, bool)
+        for start in range(0, dims, COLUMNS):
+            end = min(dims, start + COLUMNS)
+            distance += apart(rows, start, end)
+            scale = 1.0 if end == dims else dims / end / (1 + DOUBT / np.sqrt(end)) ** 2
+            wanted &= distance * scale <= bound + SLACK
+            stay = wanted.any(axis=0)
+            if not stay.all():  # vectors that no query wants any more are not read further
+                rows, distance, wanted = rows[stay], distance[:, stay], wanted[:, stay]
+        every = np.column_stack([known, np.where(wanted, distance, np.inf)])
+        rows = np.append(np.arange(first), rows)
+        if every.shape[1] > k:
+            bound = np.partition(every, k - 1, axis=1)[:, k - 1:k]
+        return [rows[own] for own in (every <= bound + SLACK) & np.isfinite(every)]
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -169,13 +177,15 @@ def nearest_neighbours(
         for batch in batches:
             for row in batch.itertuples():
                 ids, held, own = np.asarray(row.ids), unpack(row.vectors, dims), unpack(row.asked, dims)
-                found = []
+                names, near, scores = [], [], []
                 for name, query, rows in zip(row.query_ids, own, index.search(held, own, k + 1)):
                     rows = rows[ids[rows] != name]
                     score = (held[rows] * query).sum(axis=1)
                     best = np.lexsort((ids[rows], -score))[:k]
-                    found.append(pd.DataFrame({"query_id": name, "id": ids[rows][best], "score": score[best]}))
-                yield pd.concat(found)
+                    names += [name] * len(best)
+                    near.append(ids[rows][best])
+                    scores.append(score[best])
+                yield pd.DataFrame({"query_id": names, "id": np.concatenate(near), "score": np.concatenate(scores)})
 
     met = blocks.join(groups.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("asked")), "list")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
