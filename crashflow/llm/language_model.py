@@ -82,8 +82,13 @@ class CountFilter:
         return (mix(keys, 2) % np.uint64(slices)).astype(np.int64)
 
     @staticmethod
-    def spots(keys: np.ndarray, level: int, probe: int, slice_bits: int) -> np.ndarray:
-        return (mix(keys, 3 + level * PROBES + probe) % np.uint64(slice_bits)).astype(np.int64)
+    def spots(start: np.ndarray, step: np.ndarray, level: int, probe: int, slice_bits: int) -> np.ndarray:
+        """Bit of one probe: every key walks through its slice, a power of two, with a step of its own."""
+        return ((start + np.uint64(level * PROBES + probe) * step) & np.uint64(slice_bits - 1)).view(np.int64)
+
+    @staticmethod
+    def walk(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return mix(keys, 3), mix(keys, 4) | np.uint64(1)
 
     @staticmethod
     def build_slice(keys: np.ndarray, counts: np.ndarray, slice_bits: int) -> bytes:
@@ -92,22 +97,27 @@ class CountFilter:
         order = np.argsort(-counts, kind="stable")
         fits = order[np.cumsum(level[order]) * BITS_PER_ENTRY <= slice_bits]
         keys, level = keys[fits], level[fits]
+        start, step = CountFilter.walk(keys)
         bits = np.zeros(slice_bits, bool)
         for q in range(1, int(level.max(initial=0)) + 1):
-            keys, level = keys[level >= q], level[level >= q]
+            more = level >= q
+            start, step, level = start[more], step[more], level[more]
             for probe in range(PROBES):
-                bits[CountFilter.spots(keys, q, probe, slice_bits)] = True
+                bits[CountFilter.spots(start, step, q, probe, slice_bits)] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The middle of each key's level; 0 for keys that are not in the filter."""
         level = np.zeros(len(keys), np.int64)
         base = self.slice_of(keys, self.slices) * self.slice_bits
+        start, step = self.walk(keys)
         alive = np.arange(len(keys))
         for q in range(1, len(LEVELS)):
             for probe in range(PROBES):
-                at = base[alive] + self.spots(keys[alive], q, probe, self.slice_bits)
-                alive = alive[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+                at = base + self.spots(start, step, q, probe, self.slice_bits)
+                found = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+                if not found.all():
+                    base, start, step, alive = base[found], start[found], step[found], alive[found]
             if not len(alive):
                 break
             level[alive] = q
@@ -221,7 +231,7 @@ def score_texts(
     learn = training.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     size = learn.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = int(min(4096, max(16, size // 16_000_000)))  # a slice's counts fit into one task
-    slice_bits = filter_bits // slices // 8 * 8
+    slice_bits = 1 << max(3, (filter_bits // slices).bit_length() - 1)
     table = stored(count_ngrams(learn, slices, slice_bits), "ngram-slices")
     tokens, types = table.agg(
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)), F.sum(F.size("words"))).first()
