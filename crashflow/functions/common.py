@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables (catalogue, builds, sites) are broadcast only when a
-# bounded count proves them small; past this many rows a shuffle join is used.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -89,29 +88,11 @@ def date_lit(text: str) -> Column:
     return F.lit(text).cast("date")
 
 
-def in_range(ts, start: str, end: str) -> Column:
-    """Half-open `[start, end)` on a timestamp column."""
+def in_range(ts, start: str | None, end: str | None) -> Column:
+    """Half-open `[start, end)` on a timestamp column; a missing end leaves that side open."""
     c = col_(ts)
-    return (c >= ts_lit(start)) & (c < ts_lit(end))
-
-
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
-
-
-def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only when a bounded count shows it has at most `max_rows` rows.
-
-    The count reads at most `max_rows + 1` rows, so the check stays cheap; a
-    larger side is returned unmarked and Spark picks a shuffle join for it.
-    The outcome is remembered per session and plan, so a dimension used by
-    several queries is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    bounds = ([c >= ts_lit(start)] if start else []) + ([c < ts_lit(end)] if end else [])
+    return reduce(and_, bounds, F.lit(True)) if len(bounds) != 1 else bounds[0]
 
 
 def md5_bucket(*parts) -> Column:
@@ -155,7 +136,7 @@ def global_row_index(df: DataFrame, group_cols: list[str], order_cols: list) ->
     o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in group_cols], F.col("_pid").alias("_o_pid"), "_off", "_n")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    joined = local.join(broadcast_small(o), cond)
+    joined = local.join(o, cond)
     return joined.withColumn("_rn", F.col("_off") + F.col("_lrn") - 1).drop(
         "_pid", "_lrn", "_off", "_o_pid", *[f"_o_{c}" for c in group_cols]
     )

@@ -142,9 +142,9 @@ def clean_function(function, line_text, rules: SignatureRules = DEFAULT_RULES) -
     """Normalise a C++ function name: spacing around `*&,`, integer template arguments, line suffix."""
     f = col_(function)
     f = F.when(f.rlike("^(?:" + rules.line_number_functions + ")"), F.concat(f, F.lit(":"), F.coalesce(col_(line_text), F.lit("")))).otherwise(f)
-    f = F.regexp_replace(f, r" (?=[\*&,])", "")
-    f = F.regexp_replace(f, r",(?! )", ", ")
-    return F.regexp_replace(f, r"(<|, )(\d+)([uUlL]?)([^\w])", "$1int$4")
+    f = F.regexp_replace(F.regexp_replace(f, r"\s+([*&,])", "$1"), r",\s*", ", ")
+    # A number counts as a template argument if nothing but other arguments stands before the closing bracket.
+    return F.regexp_replace(f, r"(?<=<|, )\d+[uUlL]*(?=>|,[^()]*>)", "int")
 
 
 def frame_signature(frame: Column, windows: Column, rules: SignatureRules = DEFAULT_RULES) -> Column:

@@ -104,10 +104,9 @@ def feature_counts(archive: DataFrame) -> DataFrame:
 
 
 def _exact_gap_ok(sig_count, key_crashes, os_count, os_crashes, min_diff_percent: int) -> Column:
-    """sig_count/key_crashes - os_count/os_crashes >= min_diff, in integer arithmetic."""
-    return (F.col(sig_count) * F.col(os_crashes) - F.col(os_count) * F.col(key_crashes)) * 100 >= (
-        F.lit(min_diff_percent) * F.col(key_crashes) * F.col(os_crashes)
-    )
+    """sig_count/key_crashes - os_count/os_crashes >= min_diff, exact for counts of up to 17 digits."""
+    own, key, other, total = (F.col(c).cast("decimal(17,0)") for c in (sig_count, key_crashes, os_count, os_crashes))
+    return (own * total - other * key) * F.lit(100).cast("decimal(3,0)") >= key * total * F.lit(min_diff_percent).cast("decimal(3,0)")
 
 
 def _item_correlation(items: DataFrame, item_col: str, min_crashes: int, min_diff_percent: int) -> DataFrame:

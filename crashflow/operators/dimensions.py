@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashflow.functions.common import (
-    broadcast_small,
     reuse,
     build_day,
     build_id_day,
@@ -83,7 +82,7 @@ def resolve_versions(reports: DataFrame, versions: DataFrame, builds: DataFrame)
         .withColumn("version_key", F.when(F.col("is_beta"), strip_beta_suffix("version")).otherwise(F.col("version")))
         .withColumn("build_key", F.when(F.col("is_beta"), build_number("build")).otherwise(F.lit(-1).cast("bigint")))
     )
-    targets = broadcast_small(version_targets(versions, builds))
+    targets = version_targets(versions, builds)
     joined = keyed.join(
         targets,
         (keyed.product_key == targets.product_key)
@@ -114,7 +113,7 @@ def visible_reports(reports: DataFrame, versions: DataFrame) -> DataFrame:
     (case-insensitive).  A `...pre` version only counts reports whose build day
     is the processing day or the day before.
     """
-    pv = broadcast_small(_version_lookup(versions))
+    pv = _version_lookup(versions)
     r = reports.withColumn("_day", day_of("date_processed"))
     joined = r.join(
         pv,
@@ -185,7 +184,7 @@ def version_builds(versions: DataFrame, builds: DataFrame) -> DataFrame:
         "product_version_id", "major_version", "build_type", "product_name", "release_version"
     )
     joined = pv.join(
-        broadcast_small(b),
+        b,
         (F.lower(pv.product_name) == b.b_product)
         & (pv.release_version == b.b_version)
         & (F.lower(pv.build_type) == b.b_type),
@@ -198,7 +197,7 @@ def version_builds(versions: DataFrame, builds: DataFrame) -> DataFrame:
 
 def unknown_versions(reports: DataFrame, versions: DataFrame, start: str, end: str) -> DataFrame:
     """Report counts of (product, version) pairs missing from the catalogue."""
-    known = broadcast_small(
+    known = (
         versions.select(F.lower("product_name").alias("k_product"), F.lower("version_string").alias("k_version")).distinct()
     )
     r = reports.filter(in_range("date_processed", start, end)).select("product", "version")
@@ -258,7 +257,7 @@ def update_product_versions(builds: DataFrame, versions: DataFrame) -> DataFrame
     grouped = feed.groupBy("product_name", "release_version", "build_type", "beta_number").agg(
         F.min("build_id").alias("min_build")
     )
-    stored = broadcast_small(
+    stored = (
         versions.select(
             F.lower("product_name").alias("s_product"),
             F.col("release_version").alias("s_release"),
@@ -325,7 +324,7 @@ def new_version_builds(builds: DataFrame, new_versions: DataFrame) -> DataFrame:
         & (F.when(nv.beta_number == 999, F.lit(True)).otherwise(feed._beta.eqNullSafe(nv.beta_number)))
     )
     return (
-        feed.join(broadcast_small(nv), cond)
+        feed.join(nv, cond)
         .select(nv.product_name, nv.version_string, feed.build_id, feed.platform)
         .distinct()
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashflow.functions.common import (
-    broadcast_small,
     build_number,
     day_of,
     in_range,
@@ -199,7 +198,7 @@ def daily_active_users(adu: DataFrame, versions: DataFrame, builds: DataFrame, s
         & pv.beta_number.eqNullSafe(beta_builds.beta_number),
         "left",
     ).select(pv["*"], F.coalesce("beta_build_ids", F.array().cast("array<bigint>")).alias("beta_build_ids"))
-    targets = broadcast_small(
+    targets = (
         pv_b.select(
             "product_version_id",
             F.lower("product_name").alias("t_product"),
@@ -258,13 +257,16 @@ REPORT_TYPE_CODES = {
 
 
 def crashes_and_users(daily: DataFrame, adu: DataFrame, report_type: str, start: str, end: str) -> DataFrame:
-    """Crashes of a report type beside active users per version, day and OS; missing users are 0."""
+    """Crashes of a report type beside active users per version, day and OS; missing users are 0.
+
+    A version, day and OS with reports of other types only has 0 crashes.
+    """
     codes = REPORT_TYPE_CODES.get(report_type, REPORT_TYPE_CODES["any"])
     d0, d1 = F.lit(start).cast("date"), F.lit(end).cast("date")
     crashes = (
-        daily.filter(F.col("report_type").isin(*codes) & (F.col("adu_day") >= d0) & (F.col("adu_day") < d1))
+        daily.filter((F.col("adu_day") >= d0) & (F.col("adu_day") < d1))
         .groupBy("product_version_id", "adu_day", "os_short")
-        .agg(F.sum("count").cast("bigint").alias("crashes"))
+        .agg(F.sum(F.when(F.col("report_type").isin(*codes), F.col("count")).otherwise(0)).cast("bigint").alias("crashes"))
     )
     users = adu.select("product_version_id", F.col("adu_date").alias("adu_day"), "os_short", F.col("adu").alias("users"))
     return crashes.join(users, ["product_version_id", "adu_day", "os_short"], "left").select(
@@ -517,7 +519,7 @@ def crash_rates_by_os(counts: DataFrame, versions: DataFrame) -> DataFrame:
     `counts` is `crashes_and_users`; a row without users has rate 0.
     """
     share = F.when(F.col("throttle") == 0, F.lit(1.0)).otherwise(F.col("throttle").cast("double") / 100.0)
-    pv = broadcast_small(versions.select("product_version_id", share.alias("_share")))
+    pv = versions.select("product_version_id", share.alias("_share"))
     c = counts.join(pv, "product_version_id")
     adjusted = F.col("crashes") / F.col("_share")
     return c.select(

@@ -171,8 +171,17 @@ FIELD_SOURCES = {
 }
 
 
+LAST_EPOCH = 253_402_300_799  # the end of year 9999, the last second a timestamp can hold
+
+
+def _epoch(v: Column) -> Column:
+    """Seconds since 1970 as a whole number; NULL for text, negative times and times beyond year 9999."""
+    seconds = F.floor(v.try_cast("double"))
+    return F.when(seconds.between(0, LAST_EPOCH), seconds).try_cast("bigint")
+
+
 def _epoch_text(v: Column) -> Column:
-    return F.when(v.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(v).try_cast("bigint"))
+    return F.when(v.rlike(r"^\s*[0-9]+\s*$"), _epoch(F.trim(v)))
 
 
 def normalize_reports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -195,8 +204,7 @@ def normalize_reports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         else:
             cols[name] = value
     submitted_epoch = F.unix_seconds(F.col("submitted").cast("timestamp"))
-    ts_num = meta_value(m, "timestamp").try_cast("double")
-    crash_time = F.coalesce(_epoch_text(meta_value(m, "CrashTime")), F.floor(ts_num).cast("bigint"), submitted_epoch)
+    crash_time = F.coalesce(_epoch_text(meta_value(m, "CrashTime")), _epoch(meta_value(m, "timestamp")), submitted_epoch)
     startup = F.coalesce(_epoch_text(meta_value(m, "StartupTime")), crash_time)
     install = F.coalesce(_epoch_text(meta_value(m, "InstallTime")), startup)
     notes += [
@@ -204,6 +212,11 @@ def normalize_reports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(_epoch_text(meta_value(m, "StartupTime")).isNull(), F.lit("StartupTime missing; substituted")),
         F.when(_epoch_text(meta_value(m, "InstallTime")).isNull(), F.lit("InstallTime missing; substituted")),
     ]
+    since_last = meta_value(m, "SecondsSinceLastCrash")
+    last_crash = F.when(since_last.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(since_last).try_cast("int"))
+    for key, used in (("CrashTime", _epoch_text(meta_value(m, "CrashTime"))), ("StartupTime", _epoch_text(meta_value(m, "StartupTime"))),
+                      ("InstallTime", _epoch_text(meta_value(m, "InstallTime"))), ("SecondsSinceLastCrash", last_crash)):
+        notes.append(F.when(meta_value(m, key).isNotNull() & used.isNull(), F.lit(f"{key} is not a usable number")))
     build_id = meta_value(m, "BuildID")
     build_date = F.when(
         F.substring(build_id, 1, 10).rlike("^[0-9]{10}$"),
@@ -230,7 +243,7 @@ def normalize_reports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         cols["distributor_version"].alias("distributor_version"),
         cols["process_type"].alias("process_type"),
         cols["hangid"].alias("hangid"),
-        _epoch_text(meta_value(m, "SecondsSinceLastCrash")).cast("int").alias("last_crash"),
+        last_crash.alias("last_crash"),
         F.array_compact(F.array(*notes)).alias("notes"),
     )
     reason = (
@@ -462,7 +475,7 @@ def process_crashes(raw: DataFrame, rules: SignatureRules = DEFAULT_RULES) -> Da
     stack_notes = F.array_compact(F.array(
         F.when(F.col("_header.crashing_thread").isNull(), F.lit("No thread was identified as the cause of the crash")),
         F.when(n == 0, F.lit("No frames for the crashing thread")),
-        F.when(n > 100, F.lit("This dump is too long and was truncated")),
+        F.when(n > 100, F.lit("Only the first 100 frames of the crashing thread were kept")),
         F.when(F.col("_header.short_lines") > 0, F.lit("Cannot parse some header lines")),
         addon_notes,
     ))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import broadcast_small, reuse
+from crashflow.functions.common import reuse
 from crashflow.functions.urls import domain_suffixes, url_is_private
 
 STATIC_THRESHOLD = 5
@@ -265,7 +265,7 @@ def find_duplicates(reports: DataFrame, size: str = "1 hour", slide: str = "30 m
 def _site_of_domain(domains: DataFrame, sites: DataFrame) -> DataFrame:
     """Map each `domain` to the top site equal to it or its longest whole-label suffix."""
     ex = domains.select("domain", F.posexplode(domain_suffixes("domain")).alias("_pos", "_suffix"))
-    s = broadcast_small(sites.select(F.col("domain").alias("_suffix"), "site_rank"))
+    s = sites.select(F.col("domain").alias("_suffix"), "site_rank")
     m = ex.join(s, "_suffix")
     return m.groupBy("domain").agg(F.min_by(F.struct(F.col("_suffix").alias("site"), "site_rank"), F.col("_pos")).alias("_m")).select(
         "domain", F.col("_m.site").alias("site"), F.col("_m.site_rank").alias("site_rank")

@@ -38,7 +38,7 @@ class Criteria:
 def criteria_filter(c: Criteria) -> Column:
     """The criteria as one predicate over report columns."""
     cond = F.lit(True)
-    if c.start and c.end:
+    if c.start or c.end:
         cond = cond & in_range("date_processed", c.start, c.end)
     if c.products:
         cond = cond & F.col("product").isin(*c.products)

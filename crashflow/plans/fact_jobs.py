@@ -195,11 +195,11 @@ CRASHES_AND_USERS_CTE = f"""
 {DAILY_CRASH_COUNTS_CTE.strip()},
 {DAILY_ACTIVE_USERS_CTE.strip()},
 cu AS (
-  SELECT c.product_version_id, c.adu_day, c.os_short, CAST(sum(c.count) AS BIGINT) AS crashes,
+  SELECT c.product_version_id, c.adu_day, c.os_short, CAST(coalesce(sum(c.count) FILTER (WHERE c.report_type IN ('C', 'p', 'T', 'P')), 0) AS BIGINT) AS crashes,
          CAST(coalesce(max(u.adu), 0) AS BIGINT) AS users
   FROM dcc c LEFT JOIN dau u
     ON u.product_version_id = c.product_version_id AND u.adu_date = c.adu_day AND u.os_short = c.os_short
-  WHERE c.report_type IN ('C', 'p', 'T', 'P') AND c.adu_day >= DATE '{PERIOD_START}' AND c.adu_day < DATE '{PERIOD_END}'
+  WHERE c.adu_day >= DATE '{PERIOD_START}' AND c.adu_day < DATE '{PERIOD_END}'
   GROUP BY 1, 2, 3
 )"""
 

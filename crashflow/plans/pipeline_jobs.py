@@ -15,7 +15,7 @@ from crashflow.sources.tables import Tables
 
 def process_submissions_job(spark: SparkSession, data_dir: str, start: str = "2026-03-27", end: str = "2026-03-31") -> DataFrame:
     t = Tables(spark, data_dir)
-    return pl.process_submissions(spark, t.raw_crashes, scratch_path(spark, "daily-processing"), start, end)
+    return pl.process_submissions(spark, t.raw_crashes, t.crash_reports, scratch_path(spark, "daily-processing"), start, end)
 
 
 def reprocess_broken_job(spark: SparkSession, data_dir: str, since: str = "2026-03-27") -> DataFrame:

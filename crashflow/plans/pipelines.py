@@ -8,10 +8,12 @@ rewrites that day only and gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import broadcast_small, day_of, in_range, os_short, reuse
+from crashflow.functions.common import day_of, in_range, os_short, reuse
 from crashflow.functions.versions import version_sort_key
 from crashflow.operators import correlation as corr
 from crashflow.operators import dimensions as dim
@@ -37,15 +39,24 @@ def reports_from_processed(processed: DataFrame) -> DataFrame:
     ).withColumn("report_day", day_of("date_processed"))
 
 
-def process_submissions(spark: SparkSession, raw: DataFrame, out_dir: str, start: str, end: str) -> DataFrame:
+def new_submissions(raw: DataFrame, reports: DataFrame) -> DataFrame:
+    """The first delivery of each crash that has no stored report yet."""
+    order = F.row_number().over(Window.partitionBy("uuid").orderBy("submitted", "meta_json", "stackwalk"))
+    once = raw.withColumn("_delivery", order).filter(F.col("_delivery") == 1).drop("_delivery")
+    return once.join(reports.select("uuid"), "uuid", "left_anti")
+
+
+def process_submissions(spark: SparkSession, raw: DataFrame, reports: DataFrame, out_dir: str, start: str, end: str) -> DataFrame:
     """Daily batch: throttle, normalise, parse stacks, sign and store reports with child rows.
 
     Accepted submissions become `reports`; their top frames become `frames`
     and their add-ons `extensions`.  Deferred and discarded submissions and
-    rows without product or version go to `quarantine` with a reason.  All
+    rows without product or version go to `quarantine` with a reason.  A crash
+    delivered again, or already among the stored `reports`, is left out.  All
     tables are partitioned by day and overwritten day by day.
     """
-    day_raw = proc.with_meta(raw.filter(in_range("submitted", start, end)).select("uuid", "submitted", "meta_json", "stackwalk"))
+    delivered = raw.filter(in_range("submitted", start, end)).select("uuid", "submitted", "meta_json", "stackwalk")
+    day_raw = proc.with_meta(new_submissions(delivered, reports))
     # Throttled submissions feed four tables; they are parsed and decided once.
     decided = reuse(proc.throttle_submissions(day_raw))
     accepted = decided.filter(F.col("decision") == proc.ACCEPT).drop("decision")
@@ -71,12 +82,15 @@ def reprocess_broken(spark: SparkSession, raw: DataFrame, reports: DataFrame, si
                      stage_path: str) -> DataFrame:
     """Processes again the crashes never processed or processed badly, and replaces their stored reports.
 
-    `table_path` holds the stored reports partitioned by `report_day`; the
-    reprocessed rows replace rows with the same id and processing time.
+    `table_path` holds the stored reports partitioned by `report_day`; a
+    reprocessed crash keeps the processing time of its latest stored report and
+    replaces that row.
     """
     todo = proc.select_for_reprocessing(raw, reports, since, broken)
-    again = raw.join(todo.select("uuid"), "uuid", "left_semi")
-    fresh = reports_from_processed(proc.process_crashes(again)).drop("report_day")
+    again = new_submissions(raw.join(todo.select("uuid"), "uuid", "left_semi"), reports.limit(0))
+    stored_time = reports.groupBy("uuid").agg(F.max("date_processed").alias("_stored"))
+    fresh = reports_from_processed(proc.process_crashes(again)).drop("report_day").join(stored_time, "uuid", "left")
+    fresh = fresh.withColumn("date_processed", F.coalesce("_stored", "date_processed")).drop("_stored")
     stored_cols = spark.read.parquet(table_path).columns
     aligned = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c) for c in stored_cols if c != "report_day"])
     aligned = aligned.select(*[F.col(c).cast(t) for c, t in spark.read.parquet(table_path).drop("report_day").dtypes])
@@ -88,13 +102,14 @@ def reprocess_broken(spark: SparkSession, raw: DataFrame, reports: DataFrame, si
 
 
 def refresh_facts(spark: SparkSession, t: Tables, out_dir: str, first_day: str, last_day: str,
-                  product: str | None = None) -> DataFrame:
+                  product: str | None = None, versions: DataFrame | None = None) -> DataFrame:
     """Recomputes the daily signature, crash and user facts for `[first_day, last_day]`, optionally one product.
 
     Facts of other days are left alone (only those day partitions are
     overwritten); with a product given, the fact tables must already exist
     under `out_dir` and the other products' rows of those days are carried
-    over from them, so a rerun is idempotent.
+    over from them, so a rerun is idempotent.  `versions` is the catalogue to
+    count by, by default the stored one.
     Returns the row count per fact table and day.
     """
     import datetime as _dt
@@ -103,7 +118,7 @@ def refresh_facts(spark: SparkSession, t: Tables, out_dir: str, first_day: str,
     rng_end = str(_dt.date.fromisoformat(last_day) + _dt.timedelta(days=1))
     end = F.lit(rng_end).cast("date")
     reports = t.crash_reports.filter(in_range("date_processed", rng_start, rng_end))
-    pv = t.product_versions
+    pv = t.product_versions if versions is None else versions
     if product is not None:
         reports = reports.filter(F.lower("product") == product.lower())
     new = {
@@ -141,7 +156,13 @@ def nightly_fact_refresh(spark: SparkSession, t: Tables, out_dir: str, first_day
     ).parquet(f"{out_dir}/new_product_version_builds")
     facts.signature_first_seen(t.crash_reports).write.mode("overwrite").parquet(f"{out_dir}/signature_first_seen")
     dim.update_os_versions(t.crash_reports).write.mode("overwrite").parquet(f"{out_dir}/os_versions")
-    summary = refresh_facts(spark, t, out_dir, first_day, last_day)
+    added = spark.read.parquet(f"{out_dir}/new_product_versions")
+    last_id = t.product_versions.agg(F.max("product_version_id")).first()[0] or 0
+    number = F.row_number().over(Window.orderBy("product_name", "version_string"))  # a few new versions a night
+    versions = t.product_versions.unionByName(
+        added.withColumn("product_version_id", (number + last_id).cast("bigint")).select(
+            *[c for c in ["product_version_id", *added.columns] if c in t.product_versions.columns]), allowMissingColumns=True)
+    summary = refresh_facts(spark, t, out_dir, first_day, last_day, versions=versions)
     extra = [
         ("new_product_versions", spark.read.parquet(f"{out_dir}/new_product_versions")),
         ("new_product_version_builds", spark.read.parquet(f"{out_dir}/new_product_version_builds")),
@@ -215,7 +236,8 @@ def weekly_top_crashers(reports: DataFrame, product: str, version: str, start: s
     reports of the current week.
     """
     s = F.lit(start).cast("date")
-    r = reports.filter(
+    first, last = (str(date.fromisoformat(start) + timedelta(days=d)) for d in (-period_days, period_days))
+    r = reports.filter(in_range("date_processed", first, last)).filter(
         (F.lower("product") == product.lower()) & (F.lower("version") == version.lower()) & F.col("signature").isNotNull()
     ).withColumn("_day", day_of("date_processed"))
     r = r.withColumn(
@@ -231,8 +253,6 @@ def weekly_top_crashers(reports: DataFrame, product: str, version: str, start: s
         F.count_if(osn == "mac").cast("bigint").alias("mac_count"),
         F.count_if(osn == "lin").cast("bigint").alias("lin_count"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("_period").orderBy(F.col("count").desc(), "signature")
     # The per-signature counts are written once; period totals are a grouped sum over that copy.
     g = reuse(g)
@@ -285,15 +305,16 @@ def daily_export(t: Tables, day: str, public: bool = False) -> DataFrame:
     start = day
     end = str(_dt.date.fromisoformat(day) + _dt.timedelta(days=1))
     before = str(_dt.date.fromisoformat(day) - _dt.timedelta(days=1))
+    after = str(_dt.date.fromisoformat(day) + _dt.timedelta(days=2))
     reports = t.crash_reports.filter(in_range("date_processed", start, end))
-    pv = broadcast_small(t.product_versions.select(
+    pv = t.product_versions.select(
         F.lower("product_name").alias("_p"), F.lower("version_string").alias("_v"), F.col("major_version").alias("branch")
-    ))
+    )
     bug_lists = t.bug_links.groupBy("signature").agg(F.array_join(F.array_sort(F.collect_set(F.col("bug_id").cast("string"))), ",").alias("bug_list"))
     # Duplicates of the day's crashes are searched among the surrounding reports that share a
     # duplicate key with one of them.
     keys = reports.select(ranking.duplicate_key().alias("_key")).distinct()
-    window_reports = t.crash_reports.filter(in_range("date_processed", before, end))
+    window_reports = t.crash_reports.filter(in_range("date_processed", before, after))
     candidates = window_reports.withColumn("_key", ranking.duplicate_key()).join(keys, "_key", "left_semi").drop("_key")
     dups = ranking.find_duplicates(candidates)
     adu = t.adu_counts.filter(F.col("adu_date") == F.lit(day).cast("date")).groupBy(
@@ -306,7 +327,7 @@ def daily_export(t: Tables, day: str, public: bool = False) -> DataFrame:
     keys = r.select("id", F.lower("product").alias("_rp"), "version", F.lower(F.substring("os_name", 1, 3)).alias("_ro"),
                     F.coalesce("os_version", F.lit("")).alias("_rv"))
     users = keys.join(
-        broadcast_small(adu),
+        adu,
         (keys._rp == adu._ap) & (keys.version == adu._av) & (keys._ro == adu._ao)
         & (F.instr(keys._rv, F.coalesce(adu._aov, F.lit(""))) > 0),
     ).groupBy("id").agg(F.sum("_n").cast("bigint").alias("adu_count"))

@@ -142,7 +142,7 @@ def fetch_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looks up the crashes named by the archive's ids, with add-ons and duplicate links."""
     t = Tables(spark, data_dir)
     ids = lookup.strip_id_prefix(t.processed_crashes.select("uuid"))
-    addons = proc.explode_addons(t.raw_crashes)
+    addons = processed.archived_addons(t.processed_crashes)
     # Duplicates are only looked for among reports sharing a duplicate key with a requested crash.
     wanted = t.crash_reports.join(ids, "uuid", "left_semi").select(ranking.duplicate_key().alias("_key")).distinct()
     candidates = t.crash_reports.withColumn("_key", ranking.duplicate_key()).join(wanted, "_key", "left_semi").drop("_key")
@@ -156,10 +156,8 @@ def apply_retention_job(spark: SparkSession, data_dir: str, as_of: str = "2026-0
     t = Tables(spark, data_dir)
     table = scratch_path(spark, "facts")
     sinks.write_partitioned(t.crash_reports.withColumn("report_day", F.to_date("date_processed")), table)
-    report = sinks.rewrite_retained(spark, table, t.product_versions, as_of, scratch_path(spark, "facts-stage"), days)
-    emptied = report.filter(F.col("kept") == 0).select("report_day")
-    stored = spark.read.parquet(table).join(emptied, "report_day", "left_anti")
-    return sinks.apply_retention(stored, t.product_versions, as_of, days).select("id", "date_processed")
+    sinks.rewrite_retained(spark, table, t.product_versions, as_of, scratch_path(spark, "facts-stage"), days)
+    return spark.read.parquet(table).select("id", "date_processed")
 
 
 APPLY_RETENTION_SQL = """

@@ -2,8 +2,8 @@
 
 `configure` sets the options every crashflow job relies on: UTC session
 time, adaptive execution with skew-join handling, and a checkpoint folder.
-The checkpoint folder of a cluster is read from `spark.checkpoint.dir`; a
-local scratch folder is only chosen when the setting is absent (tests).
+The checkpoint folder of a cluster is read from `spark.checkpoint.dir`; only a
+local session gets a scratch folder of its own when the setting is absent.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster, or a fresh local one when unset."""
+    """The shared checkpoint folder named by the session; a local session without one gets a fresh folder."""
     sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="crashflow-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

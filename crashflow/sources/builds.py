@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import broadcast_small
 
 
 def stored_builds(feed: DataFrame, versions: DataFrame) -> DataFrame:
     """Builds already stored: feed rows of catalogue versions (product and release version, any case)."""
-    pv = broadcast_small(
+    pv = (
         versions.select(F.lower("product_name").alias("_p"), F.lower("release_version").alias("_v")).distinct()
     )
     return (

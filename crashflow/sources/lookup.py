@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import md5_bucket
+from crashflow.functions.common import in_range, md5_bucket
 
 
 def sample_crashes(reports: DataFrame, days: list[str], n: int, seed: str) -> DataFrame:
@@ -14,7 +16,9 @@ def sample_crashes(reports: DataFrame, days: list[str], n: int, seed: str) -> Da
     The order is md5(seed || uuid || id) then id; `orderBy().limit()` is a
     distributed top-n, so no partition holds more than `n` rows.
     """
-    cand = reports.filter(F.to_date("date_processed").isin(*[F.lit(d).cast("date") for d in days]))
+    # The plain range reaches the scan; the exact days are picked from what it returns.
+    after = str(date.fromisoformat(max(days)) + timedelta(days=1)) if days else None
+    cand = reports.filter(in_range("date_processed", min(days, default=None), after)).filter(F.to_date("date_processed").isin(*[F.lit(d).cast("date") for d in days]))
     return cand.withColumn("_h", md5_bucket(F.lit(seed), "uuid", "id")).orderBy("_h", "id").limit(n).drop("_h")
 
 

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from crashflow.functions.common import in_range
 
-# Fields of a processed crash document; anything else in the text is ignored.
+# Fields read from a processed crash document; anything else in the text is ignored. All are read as
+# text, so a field of an unexpected type never makes a complete document unreadable.
 PROCESSED_SCHEMA = (
-    "struct<uuid:string,date_processed:string,client_crash_date:string,product:string,version:string,"
-    "build:string,os_name:string,os_version:string,cpu_name:string,cpu_info:string,reason:string,"
-    "address:string,signature:string,hangid:string,process_type:string,release_channel:string,"
-    "uptime:bigint,addons:array<array<string>>,addons_checked:boolean,crashedThread:int,"
-    "truncated:boolean,success:boolean,processor_notes:string,dump:string,url:string,email:string,user_id:string,"
-    "_corrupt:string>"
+    "struct<uuid:string,date_processed:string,product:string,version:string,os_name:string,os_version:string,"
+    "cpu_info:string,reason:string,signature:string,hangid:string,addons:string,dump:string,_corrupt:string>"
 )
 # Text that is not a complete JSON object lands in this field of the parsed struct.
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
@@ -38,9 +35,10 @@ def parse_processed(archive: DataFrame, json_col: str = "processed_json") -> Dat
     struct NULL or fills its corrupt-record field.
     """
     doc = F.from_json(F.col(json_col), PROCESSED_SCHEMA, JSON_OPTIONS)
+    addons = F.from_json("doc.addons", "array<array<string>>")
     return archive.withColumn("doc", doc).withColumn(
         "readable", F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
-    )
+    ).withColumn("doc", F.col("doc").withField("addons", addons))
 
 
 def processed_docs(archive: DataFrame, json_col: str = "processed_json") -> DataFrame:
@@ -96,3 +94,10 @@ def read_processed_crashes(
     if os_version_prefix is not None:
         d = d.filter(F.col("os_version").startswith(os_version_prefix))
     return d
+
+
+def archived_addons(archive: DataFrame) -> DataFrame:
+    """One row per add-on of each archived crash: uuid, position, id and version."""
+    docs = processed_docs(archive).select(F.col("doc_uuid").alias("uuid"), F.posexplode("addons").alias("pos", "_addon"))
+    return docs.select(
+        "uuid", "pos", F.get("_addon", 0).alias("extension_id"), F.get("_addon", 1).alias("extension_version")).distinct()

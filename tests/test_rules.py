@@ -39,7 +39,8 @@ def test_version_labels(spark):
 
 @pytest.mark.parametrize(
     "raw,clean",
-    [("f( *s , &n)", "f(*s, &n)"), ("f<3>(s,t,u)", "f<int>(s, t, u)"), ("js_Interpret", "js_Interpret:23")],
+    [("Deck::Draw(Card * top , int & left)", "Deck::Draw(Card* top, int& left)"), ("Grid<3, 4>::At", "Grid<int, int>::At"),
+     ("Ring<16u,Slot>::Put(a,b)", "Ring<int, Slot>::Put(a, b)"), ("clamp(1, 2)", "clamp(1, 2)"), ("js_Interpret", "js_Interpret:23")],
 )
 def test_clean_function(spark, raw, clean):
     assert one(spark, clean_function(F.col("f"), F.col("l")), f=raw, l="23") == clean
@@ -51,12 +52,10 @@ def _sig(spark, names, hang=False, rules=SignatureRules()):
 
 
 def test_signature_prefix_and_irrelevant(spark):
-    rules = SignatureRules(irrelevant=("a", "b", "c"), prefix=("d", "e", "f"))
-    names = [chr(c) for c in range(ord("a"), ord("z") + 1)]
-    assert _sig(spark, names, rules=rules) == "d | e | f | g"
-    names2 = ["d", "a", "e", "b", "f", "g", "h"]
-    assert _sig(spark, names2, rules=rules) == "d | e | f | g"
-    assert _sig(spark, names, hang=True, rules=rules) == "hang | d | e | f | g"
+    rules = SignatureRules(irrelevant=("raise", "abort"), prefix=("malloc", "copy"))
+    assert _sig(spark, ["raise", "abort", "malloc", "Heap::Grow", "main"], rules=rules) == "malloc | Heap::Grow"
+    assert _sig(spark, ["copy", "raise", "malloc", "Page::Load", "main"], rules=rules) == "copy | malloc | Page::Load"
+    assert _sig(spark, ["abort", "Timer::Wait", "main"], hang=True, rules=rules) == "hang | Timer::Wait"
 
 
 def test_signature_sentinels_and_cap(spark):
@@ -76,12 +75,12 @@ def test_default_rules_skip_wait_frames(spark):
 
 @pytest.mark.parametrize(
     "name,version,expected",
-    [("Linux", "0.0.0 Linux 1.2.3 i586 Linux", "1.2.3 i586"),
-     ("Linux", "0.0.0 Linux 2.4.6.flapitation-very-long", "2.4.6 ?arch?"),
-     ("Linux", "1.2.3 i686", ""),
-     ("Linux", "0.0.0 Linux 2.6.32-5-amd64 #1 SMP Tue Jun 14 09:42:28 UTC 2011 x86_64", "2.6.32 x86_64"),
-     ("Windows NT", "5.1.2600 SP2", "5.1.2600 SP2"),
-     ("Linux", "0.0.0 Linux non-numeric-version-string i586 Linux", "")],
+    [("Linux", "0.0.0 Linux 3.1.4 i686 Linux", "3.1.4 i686"),
+     ("Linux", "0.0.0 Linux 3.2.1.custom", "3.2.1 ?arch?"),
+     ("Linux", "3.1.4 i686", ""),
+     ("Linux", "0.0.0 Linux 3.0.9-7-server #4 SMP Fri Mar 2 08:00:00 UTC 2026 x86_64", "3.0.9 x86_64"),
+     ("Windows NT", "6.1.7601 SP1", "6.1.7601 SP1"),
+     ("Linux", "0.0.0 Linux unknown i686 Linux", "")],
 )
 def test_os_version_cleaning(spark, name, version, expected):
     assert one(spark, clean_os_version(F.col("n"), F.col("v")), n=name, v=version) == expected
