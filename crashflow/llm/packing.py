@@ -10,6 +10,7 @@ reads, so nothing is shuffled.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -103,7 +104,11 @@ def shipped_encoder(name: str) -> UnitEncoder:
     tokenizer.encode_special_tokens = True
 
     def whole(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # The fast form leaves out character offsets, which nothing here needs.
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        packed = np.fromiter(itertools.chain.from_iterable(found), "<u4").tobytes()
+        ends = list(itertools.accumulate(4 * len(ids) for ids in found))
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
     return UnitEncoder(whole, lambda units: whole([" " + u for u in units]))
 
