@@ -208,5 +208,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", depth: int = 400, whole_cha
             out.append((left, len(data), sum(b - a for a, b in removed), len(removed)))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = rows.join(spans, "text_key", "left")
-    return joined.select(ROW, cut("text", "spans").alias("cut")).select(ROW, "cut.*")
+    # Only one copy of each text is sent: the one inside the caller's row.
+    joined = rows.select(ROW, "text_key").join(spans, "text_key", "left")
+    whole = F.coalesce(F.col(f"{ROW}.`{text}`"), F.lit(""))
+    return joined.select(ROW, cut(whole, "spans").alias("cut")).select(ROW, "cut.*")
