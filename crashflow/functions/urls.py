@@ -55,18 +55,18 @@ def domain_suffixes(domain) -> Column:
     )
 
 
-# Architecture names recognised at the end of a Linux kernel string.
-LINUX_ARCH = r"(i[3-6]86|x86_64|amd64|i86pc|sun4u|ppc[0-9a-z_]*|arm[0-9a-z_]*|aarch64|sparc[0-9a-z_]*)"
-LINUX_PREFIX = r"^0\.0\.0 [lL]inux "
+# Architectures looked for anywhere behind the version of a Linux kernel string.
+LINUX_ARCH = "(i586|i686|sun4u|i86pc|x86_64)"
+LINUX_VERSION = r"^0\.0\.0 [lL]inux ([0-9.]+[0-9])"
 
 
 def clean_os_version(os_name, os_version) -> Column:
     """Linux kernel strings shrink to `version arch`, `version ?arch?` or ''; other OS keep their version."""
     name, ver = col_(os_name), col_(os_version)
-    version = F.regexp_extract(ver, LINUX_PREFIX + r"([0-9.]*[0-9])", 1)
-    arch = F.regexp_extract(ver, r"^.*\s" + LINUX_ARCH + r"(\s.*)?$", 1)
+    version = F.regexp_extract(ver, LINUX_VERSION, 1)
+    arch = F.regexp_extract(ver, "(?s)" + LINUX_VERSION + ".*" + LINUX_ARCH, 2)  # the last one counts
     linux = (
-        F.when(~ver.rlike(LINUX_PREFIX) | (version == ""), F.lit(""))
+        F.when(version == "", F.lit(""))
         .when(arch != "", F.concat(version, F.lit(" "), arch))
         .otherwise(F.concat(version, F.lit(" ?arch?")))
     )

@@ -53,7 +53,9 @@ def version_targets(versions: DataFrame, builds: DataFrame) -> DataFrame:
     )
     beta = (
         pv.filter(F.col("build_type") == "Beta")
-        .join(beta_builds, ["product_key", "release_version", "beta_number"])
+        .withColumnRenamed("beta_number", "own_beta")
+        .join(beta_builds, ["product_key", "release_version"])
+        .filter(F.col("own_beta").eqNullSafe(F.col("beta_number")))
         .select("product_version_id", "product_key", F.col("release_version").alias("version_key"),
                 F.col("build_id").alias("build_key"), F.lit(True).alias("beta"))
     )
@@ -61,7 +63,9 @@ def version_targets(versions: DataFrame, builds: DataFrame) -> DataFrame:
         "product_version_id", "product_key", F.col("release_version").alias("version_key"),
         F.lit(-1).cast("bigint").alias("build_key"), F.lit(False).alias("beta"),
     )
-    return beta.unionByName(other).distinct()
+    # If several catalogue rows share a key, the lowest id stands for them.
+    return beta.unionByName(other).groupBy("product_key", "version_key", "build_key", "beta").agg(
+        F.min("product_version_id").alias("product_version_id"))
 
 
 def resolve_versions(reports: DataFrame, versions: DataFrame, builds: DataFrame) -> DataFrame:
@@ -245,7 +249,8 @@ def update_product_versions(builds: DataFrame, versions: DataFrame) -> DataFrame
 
     Build date is the day of the lowest build id; releases are supported for
     18 weeks, betas for 9.  The final beta of release `V` is `V(beta)`,
-    beta number 999.
+    beta number 999.  Products are spelled as in the catalogue, new ones in
+    lower case.
     """
     feed = builds.select(
         F.lower("product_name").alias("product_name"),
@@ -301,7 +306,10 @@ def update_product_versions(builds: DataFrame, versions: DataFrame) -> DataFrame
             F.date_add("build_date", 63).alias("sunset_date"),
         )
     )
-    return releases_and_betas.unionByName(final_betas)
+    spelled = versions.groupBy(F.lower("product_name").alias("_key")).agg(F.min("product_name").alias("_name"))
+    added = releases_and_betas.unionByName(final_betas)
+    return added.join(spelled, F.col("product_name") == F.col("_key"), "left").select(
+        F.coalesce("_name", "product_name").alias("product_name"), *added.columns[1:])
 
 
 def new_version_builds(builds: DataFrame, new_versions: DataFrame) -> DataFrame:
@@ -320,7 +328,7 @@ def new_version_builds(builds: DataFrame, new_versions: DataFrame) -> DataFrame:
         F.when(F.col("beta_number") == 999, F.lit("Release")).otherwise(F.col("build_type")).alias("_want"),
     )
     cond = (
-        (feed.product_name == nv.product_name) & (feed.release_version == nv.release_version) & (feed._type == nv._want)
+        (feed.product_name == F.lower(nv.product_name)) & (feed.release_version == nv.release_version) & (feed._type == nv._want)
         & (F.when(nv.beta_number == 999, F.lit(True)).otherwise(feed._beta.eqNullSafe(nv.beta_number)))
     )
     return (

@@ -335,11 +335,37 @@ def crash_rates(counts: DataFrame, versions: DataFrame, start: str, end: str) ->
         F.sum("users").cast("bigint").alias("users"),
         F.sum("adjusted").alias("adjusted"),
     ).filter(F.col("_gid") < 3)
-    return rolled.select(
+    total = F.col("_gid") == 1  # a version without any crash row has the sum 0, a day without one has no count
+    filled = [F.when(total, F.coalesce(c, F.lit(0))).otherwise(F.col(c)).alias(c) for c in ("crashes", "adjusted")]
+    return rolled.select("product_version_id", "day", "users", *filled).select(
         "product_version_id", "day", "crashes", "users", _rate(F.col("adjusted"), F.col("users")).alias("rate")
     )
 
 
+RATED_TYPES = ("crash", "oopp", "hang_browser", "hang_plugin")
+
+
+def crash_rates_by_type(by_type: DataFrame, versions: DataFrame) -> DataFrame:
+    """Crashes per 100 users of each report type, per version and day plus a total (day NULL) of those days.
+
+    `by_type` is `crashes_by_type`.  Every type is scaled up by the version's
+    throttle share and set against all users of the day; totals are ratios of sums.
+    """
+    share = F.when(F.col("throttle") == 0, F.lit(1.0)).otherwise(F.col("throttle").cast("double") / 100.0)
+    pv = versions.select("product_version_id", share.alias("_share"))
+    types = F.array(*[F.struct(F.lit(t).alias("report_type"), F.col(t).alias("crashes")) for t in RATED_TYPES])
+    rows = by_type.join(pv, "product_version_id").select(
+        "product_version_id", F.col("adu_day").alias("day"), "users", "_share", F.explode(types).alias("t"))
+    rolled = rows.select("*", "t.*").rollup("product_version_id", "report_type", "day").agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("crashes").cast("bigint").alias("crashes"),
+        F.sum(F.col("crashes") / F.col("_share")).alias("adjusted"),
+        F.sum("users").cast("bigint").alias("users"),
+    ).filter(F.col("_gid") < 2)
+    return rolled.select(
+        "product_version_id", "report_type", "day", "crashes", "adjusted", "users", _rate(F.col("adjusted"), F.col("users")).alias("rate"))
+
+
 def _rate(adjusted, users) -> F.Column:
     """100 * adjusted / users; 0 when there are no users, NULL when there are no crashes."""
     return F.when(users == 0, F.when(adjusted.isNotNull(), F.lit(0.0))).otherwise(100.0 * adjusted / users)
@@ -399,6 +425,29 @@ def signature_first_seen(reports: DataFrame) -> DataFrame:
     return g.select(level[F.col("_gid")].alias("level"), *cols, "first_report", "first_build", "reports")
 
 
+def merge_first_seen(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merges the `version` level of new reports into stored rows; returns (merged rows, changes).
+
+    Both tables hold `signature, product, version, first_report, first_build`.
+    A change is a key that was `added`, or one whose first report or first
+    build moved (`changed`); `new_signature` tells signatures that no stored
+    row has.  Merging the same rows again changes nothing.
+    """
+    key, values = ["signature", "product", "version"], ["first_report", "first_build"]
+    tagged = stored.select(*key, *values, F.lit(True).alias("_old")).unionByName(incoming.select(*key, *values, F.lit(False).alias("_old")))
+    both = tagged.groupBy(*key).agg(
+        F.max("_old").alias("_stored"),
+        *[F.min(v).alias(v) for v in values],
+        *[F.min(F.when(F.col("_old"), F.col(v))).alias(f"_{v}") for v in values],
+    )
+    same = F.col("first_report").eqNullSafe(F.col("_first_report")) & F.col("first_build").eqNullSafe(F.col("_first_build"))
+    known = stored.select("signature", F.lit(True).alias("_known")).distinct()
+    changes = both.filter(~F.col("_stored") | ~same).join(known, "signature", "left").select(
+        *key, F.when(F.col("_stored"), "changed").otherwise("added").alias("action"),
+        F.col("_known").isNull().alias("new_signature"), *values)
+    return both.select(*key, *values), changes
+
+
 def signature_rollups(reports: DataFrame, links: DataFrame) -> DataFrame:
     """Per signature and product: ordered version list, its size and first report; bugs per signature."""
     r = reports.filter(F.col("signature").isNotNull() & (F.col("signature") != ""))
@@ -456,6 +505,22 @@ def campaign_stats(reports: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def campaign_report(campaigns: DataFrame, recipients: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per mailing with its recipients by delivery status, and how many of them have opted out since.
+
+    Recipients whose contact was deleted still count; a mailing without any has zeros.
+    """
+    gone = contacts.filter(~F.col("subscribe_status")).select("contact_id", F.lit(True).alias("_out")).distinct()
+    status = F.col("status")
+    counts = {
+        "recipients": F.lit(True), "ready": status == "ready", "allocated": status.startswith("allocated"),
+        "sent": status == "sent", "failed": status.startswith("failed"), "opted_out": F.col("_out").isNotNull(),
+    }
+    per = recipients.join(gone, "contact_id", "left").groupBy("campaign_id").agg(*[count_if(c).alias(n) for n, c in counts.items()])
+    return campaigns.select("campaign_id", "product", "signature", "status").join(per, "campaign_id", "left").select(
+        "campaign_id", "product", "signature", "status", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in counts])
+
+
 def rolling_throughput(jobs: DataFrame, minutes: int = 5) -> DataFrame:
     """Per worker and whole minute M: jobs finished in `[M - minutes, M)` and their mean duration,
     with the mean and population deviation of finished jobs over the workers of M; `slow` flags

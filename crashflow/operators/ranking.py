@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import reuse
+from crashflow.functions.common import global_row_index, reuse
 from crashflow.functions.urls import domain_suffixes, url_is_private
 
 STATIC_THRESHOLD = 5
@@ -114,6 +114,27 @@ def top_crasher_trends(tcbs: DataFrame, end: str, duration_days: int = 7, n: int
     )
 
 
+def triage_report(trends: DataFrame, bugs: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Rank trends of several versions beside each signature's bugs, affected versions and first report.
+
+    `trends` also carries `product_name` and `version_string`; `bugs` is
+    `bugs_for_signatures`, `rollups` is `signature_rollups`.
+    """
+
+    def ids(wanted: F.Column) -> F.Column:
+        return F.array_sort(F.collect_set(F.when(wanted, F.col("bug_id"))))
+
+    is_open = F.coalesce("is_open", F.lit(False))
+    per_signature = bugs.groupBy("signature").agg(ids(is_open).alias("open_bugs"), ids(~is_open).alias("other_bugs"))
+    known = rollups.select("signature", F.col("product").alias("product_name"), "versions", "first_report")
+    none = F.array().cast("array<bigint>")
+    return trends.join(per_signature, "signature", "left").join(known, ["signature", "product_name"], "left").select(
+        "product_name", "version_string", "rank", "signature", "count", "share", "previous_rank", "change", "trend",
+        F.coalesce("open_bugs", none).alias("open_bugs"), F.coalesce("other_bugs", none).alias("other_bugs"),
+        F.coalesce("versions", F.array().cast("array<string>")).alias("versions"), "first_report",
+    )
+
+
 def top_changers(trends: DataFrame, n: int = 15) -> DataFrame:
     """Largest rank rises and falls, summed per signature over the given versions' trends."""
     moved = trends.filter(F.col("trend").isin("up", "down"))
@@ -287,6 +308,21 @@ def top_urls(url_facts: DataFrame, sites: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def top_domains(url_facts: DataFrame, sites: DataFrame, page_size: int = 100) -> DataFrame:
+    """All domains by crashes, in pages, with the rank of their popular site; hosts without a dot are masked."""
+    per = reuse(url_facts.groupBy("domain").agg(F.sum("count").cast("bigint").alias("count")))
+    placed = global_row_index(per, [], [F.col("count").desc(), F.col("domain")])
+    site = _site_of_domain(per.select("domain"), sites).select("domain", "site_rank")
+    return placed.join(site, "domain", "left").select(
+        (F.col("_rn") + 1).cast("int").alias("position"),
+        (F.floor(F.col("_rn") / page_size) + 1).cast("int").alias("page"),
+        "domain",
+        F.when(F.col("domain").contains("."), F.col("domain")).otherwise("(masked)").alias("display"),
+        "count",
+        "site_rank",
+    )
+
+
 def site_crash_totals(url_facts: DataFrame, sites: DataFrame) -> DataFrame:
     """Crashes summed per popular site, subdomains included (longest whole-label suffix wins)."""
     per_domain = reuse(url_facts.filter(F.col("domain").isNotNull()).groupBy("domain").agg(F.sum("count").alias("_n")))

@@ -147,6 +147,24 @@ def search_signatures(reports: DataFrame, criteria: Criteria, limit: int = 1000,
     )
 
 
+def search_by_version(resolved: DataFrame, versions: DataFrame, wanted: list[str]) -> DataFrame:
+    """Signature counts of the reports that belong to one of the wanted `product:version` pairs.
+
+    `resolved` is the output of `resolve_versions`, which tells betas apart by
+    build; only release and beta channels are searched.
+    """
+    name = F.concat_ws(":", "product_name", "version_string")
+    ids = versions.filter(name.isin(*wanted)).select("product_version_id")
+    return signature_facets(resolved.filter(F.col("channel").isin("Release", "Beta")).join(ids, "product_version_id", "left_semi"))
+
+
+def search_by_branch(reports: DataFrame, builds: DataFrame, branch: str) -> DataFrame:
+    """Signature counts of the reports whose product and version the release feed lists for a repository."""
+    listed = builds.filter(F.col("repository") == branch).select(F.lower("product_name").alias("_product"), F.col("version").alias("_version"))
+    return signature_facets(
+        reports.join(listed, (F.lower("product") == F.col("_product")) & (F.col("version") == F.col("_version")), "left_semi"))
+
+
 def search_plugins(crashes: DataFrame, term: str, fields=("plugin_name", "plugin_filename")) -> DataFrame:
     """Signature counts of plugin crashes whose plugin name or file contains `term` (case-insensitive),
     grouped also by plugin name, version and file."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashflow.functions.common import in_range, reuse
 from crashflow.operators import dimensions as dim
 from crashflow.operators import facts
 from crashflow.operators import processing as proc
@@ -14,6 +16,7 @@ from crashflow.plans.sql_fragments import (
     RESOLVED_REPORTS_SQL,
     VISIBLE_REPORTS_SQL,
 )
+from crashflow.session import scratch_path
 from crashflow.sources.tables import Tables
 
 # Date range of the fact queries: [PERIOD_START, PERIOD_END).
@@ -257,12 +260,38 @@ SELECT product_version_id, day, CAST(crashes AS BIGINT) AS crashes, CAST(users A
        CASE WHEN users = 0 THEN CASE WHEN adjusted IS NOT NULL THEN 0.0 END ELSE 100.0 * adjusted / users END AS rate
 FROM full_
 UNION ALL
-SELECT product_version_id, NULL, CAST(sum(crashes) AS BIGINT), CAST(sum(users) AS BIGINT),
-       CASE WHEN sum(users) = 0 THEN CASE WHEN sum(adjusted) IS NOT NULL THEN 0.0 END ELSE 100.0 * sum(adjusted) / sum(users) END
+SELECT product_version_id, NULL, CAST(coalesce(sum(crashes), 0) AS BIGINT), CAST(sum(users) AS BIGINT),
+       CASE WHEN sum(users) = 0 THEN 0.0 ELSE 100.0 * coalesce(sum(adjusted), 0) / sum(users) END
 FROM full_ GROUP BY product_version_id
 """
 
 
+def crash_rates_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often does each version crash or hang per 100 users, by report type?"""
+    t = Tables(spark, data_dir)
+    daily, users = _daily_and_users(t)
+    return facts.crash_rates_by_type(facts.crashes_by_type(daily, users, PERIOD_START, PERIOD_END), t.product_versions)
+
+
+CRASH_RATES_BY_TYPE_SQL = f"""
+WITH by_type AS ({CRASHES_BY_TYPE_SQL.strip()}),
+r AS (
+  SELECT product_version_id, report_type, adu_day AS day, crashes, users,
+         crashes / (CASE WHEN throttle = 0 THEN 1.0 ELSE CAST(throttle AS DOUBLE) / 100.0 END) AS adjusted
+  FROM (UNPIVOT by_type ON crash, oopp, hang_browser, hang_plugin INTO NAME report_type VALUE crashes)
+  JOIN product_versions USING (product_version_id)
+),
+s AS (
+  SELECT product_version_id, report_type, day, crashes, adjusted, users FROM r
+  UNION ALL
+  SELECT product_version_id, report_type, NULL, sum(crashes), sum(adjusted), sum(users) FROM r GROUP BY 1, 2
+)
+SELECT product_version_id, report_type, day, CAST(crashes AS BIGINT) AS crashes, adjusted, CAST(users AS BIGINT) AS users,
+       CASE WHEN users = 0 THEN 0.0 ELSE 100.0 * adjusted / users END AS rate
+FROM s
+"""
+
+
 def time_before_failure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return facts.time_before_failure(t.crash_reports, t.product_versions)
@@ -302,6 +331,32 @@ FROM {_FIRST_SEEN_BASE} GROUP BY signature, product, version, build
 """
 
 
+def update_first_seen_job(spark: SparkSession, data_dir: str, since: str = "2026-03-22") -> DataFrame:
+    """Which signatures appeared or moved when the reports since a day were merged into the stored first sightings?"""
+    reports = Tables(spark, data_dir).crash_reports
+
+    def version_level(part: DataFrame) -> DataFrame:
+        return facts.signature_first_seen(part).filter(F.col("level") == "version")
+
+    stored = reuse(version_level(reports.filter(in_range("date_processed", None, since))))
+    merged, changes = facts.merge_first_seen(stored, reuse(version_level(reports.filter(in_range("date_processed", since, None)))))
+    merged.write.parquet(scratch_path(spark, "first-seen"))
+    return changes
+
+
+UPDATE_FIRST_SEEN_SQL = f"""
+WITH r AS (SELECT *, date_processed < TIMESTAMP '2026-03-22' AS old FROM {_FIRST_SEEN_BASE}),
+g AS (
+  SELECT signature, product, version, bool_or(old) AS stored, min(date_processed) AS first_report, min(b) AS first_build,
+         min(b) FILTER (WHERE old) AS old_build
+  FROM r GROUP BY 1, 2, 3
+)
+SELECT signature, product, version, CASE WHEN stored THEN 'changed' ELSE 'added' END AS action,
+       signature NOT IN (SELECT signature FROM r WHERE old) AS new_signature, first_report, first_build
+FROM g WHERE NOT stored OR first_build IS DISTINCT FROM old_build
+"""
+
+
 def signature_rollups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return facts.signature_rollups(t.crash_reports, t.bug_links)
@@ -347,6 +402,27 @@ GROUP BY 1, 2 HAVING addresses > 0
 """
 
 
+def campaign_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far has each mailing to crash reporters got?"""
+    t = Tables(spark, data_dir)
+    return facts.campaign_report(t.email_campaigns, t.campaign_contacts, t.email_contacts)
+
+
+CAMPAIGN_REPORT_SQL = """
+WITH r AS (
+  SELECT *, contact_id IN (SELECT contact_id FROM email_contacts WHERE NOT subscribe_status) AS gone FROM campaign_contacts
+)
+SELECT c.campaign_id, c.product, c.signature, c.status, count(r.campaign_id) AS recipients,
+       count(r.campaign_id) FILTER (WHERE r.status = 'ready') AS ready,
+       count(r.campaign_id) FILTER (WHERE r.status LIKE 'allocated%') AS allocated,
+       count(r.campaign_id) FILTER (WHERE r.status = 'sent') AS sent,
+       count(r.campaign_id) FILTER (WHERE r.status LIKE 'failed%') AS failed,
+       count(r.campaign_id) FILTER (WHERE r.gone) AS opted_out
+FROM email_campaigns c LEFT JOIN r USING (campaign_id)
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def submission_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.submission_counters(proc.throttle_submissions(Tables(spark, data_dir).raw_crashes))
 

@@ -260,16 +260,17 @@ FROM u WHERE regexp_matches(entry, '^([^:]*):(.*)$')
 """
 
 OS_DIMENSION_SQL = """
+WITH v AS (
+  SELECT os_name, os_version, regexp_extract(os_version, '^0\\.0\\.0 [lL]inux ([0-9.]+[0-9])', 1) AS version,
+         regexp_extract(os_version, '^0\\.0\\.0 [lL]inux [0-9.]+[0-9].*(i586|i686|sun4u|i86pc|x86_64)', 1, 's') AS arch
+  FROM crash_reports
+)
 SELECT DISTINCT os_name,
-       CASE WHEN os_name = 'Linux' AND os_version IS NOT NULL THEN
-         CASE WHEN NOT regexp_matches(os_version, '^0\\.0\\.0 [lL]inux ')
-                   OR regexp_extract(os_version, '^0\\.0\\.0 [lL]inux ([0-9.]*[0-9])', 1) = '' THEN ''
-              WHEN regexp_extract(os_version, '^.*\\s(i[3-6]86|x86_64|amd64|i86pc|sun4u|ppc[0-9a-z_]*|arm[0-9a-z_]*|aarch64|sparc[0-9a-z_]*)(\\s.*)?$', 1) <> ''
-                THEN regexp_extract(os_version, '^0\\.0\\.0 [lL]inux ([0-9.]*[0-9])', 1) || ' '
-                     || regexp_extract(os_version, '^.*\\s(i[3-6]86|x86_64|amd64|i86pc|sun4u|ppc[0-9a-z_]*|arm[0-9a-z_]*|aarch64|sparc[0-9a-z_]*)(\\s.*)?$', 1)
-              ELSE regexp_extract(os_version, '^0\\.0\\.0 [lL]inux ([0-9.]*[0-9])', 1) || ' ?arch?' END
-       ELSE os_version END AS os_version
-FROM crash_reports
+       CASE WHEN os_name IS DISTINCT FROM 'Linux' OR os_version IS NULL THEN os_version
+            WHEN version = '' THEN ''
+            WHEN arch = '' THEN version || ' ?arch?'
+            ELSE version || ' ' || arch END AS os_version
+FROM v
 """
 
 NORMALIZE_REPORTS_SQL = """

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashflow.functions.common import in_range, reuse
 from crashflow.operators import dimensions as dim
 from crashflow.operators import facts
 from crashflow.operators import ranking
-from crashflow.plans.sql_fragments import DAILY_SIGNATURE_COUNTS_CTE
+from crashflow.plans.sql_fragments import DAILY_SIGNATURE_COUNTS_CTE, version_key_sql
 from crashflow.plans.fact_jobs import DAILY_URL_COUNTS_SQL, WINDOWED_SIGNATURE_COUNTS_SQL
 from crashflow.sources.tables import Tables
 
@@ -102,6 +105,47 @@ def top_changers_job(spark: SparkSession, data_dir: str, product: str = "Nimbus"
     return ranking.top_changers(trends, n)
 
 
+def triage_report_job(spark: SparkSession, data_dir: str, as_of: str = "2026-03-20", end: str = "2026-03-31",
+                      duration_days: int = 7, n: int = 50) -> DataFrame:
+    """What should each featured version's team look at first, and what is known about it?"""
+    t = Tables(spark, data_dir)
+    featured = t.product_versions.join(
+        dim.featured_versions(t.product_versions, as_of), ["product_name", "version_string", "build_type"], "left_semi"
+    ).select("product_version_id", "product_name", "version_string")
+    tcbs = facts.daily_signature_counts(t.crash_reports, t.product_versions, t.release_builds)
+    trends = reuse(ranking.top_crasher_trends(tcbs.join(featured, "product_version_id", "left_semi"), end, duration_days, n))
+    top = trends.select("signature").distinct()
+    return ranking.triage_report(
+        trends.join(featured, "product_version_id"),
+        dim.bugs_for_signatures(t.bug_links, t.known_bugs),
+        # Only the listed signatures need their history.
+        facts.signature_rollups(t.crash_reports.join(top, "signature", "left_semi"), t.bug_links),
+    )
+
+
+TRIAGE_REPORT_SQL = f"""
+WITH {_trends_sql("""(SELECT product_version_id FROM (
+        SELECT *, bool_or(featured_version) OVER (PARTITION BY product_name) AS has,
+               row_number() OVER (PARTITION BY product_name, build_type ORDER BY """ + version_key_sql("version_string") + """ DESC) AS rk
+        FROM product_versions WHERE build_date <= DATE '2026-03-20' AND DATE '2026-03-20' <= sunset_date)
+      WHERE (has AND featured_version) OR (NOT has AND rk = 1))""", 50).strip()},
+bugs AS (
+  SELECT l.signature, list(DISTINCT bug_id ORDER BY bug_id) FILTER (WHERE resolution = '') AS open_bugs,
+         list(DISTINCT bug_id ORDER BY bug_id) FILTER (WHERE resolution IS DISTINCT FROM '') AS other_bugs
+  FROM bug_links l JOIN known_bugs USING (bug_id) GROUP BY 1
+),
+seen AS (
+  SELECT signature, product, list(version ORDER BY {version_key_sql("version")}) AS versions, min(first) AS first_report
+  FROM (SELECT signature, product, version, min(date_processed) AS first FROM crash_reports WHERE signature <> '' GROUP BY 1, 2, 3)
+  GROUP BY 1, 2
+)
+SELECT pv.product_name, pv.version_string, t.rank, t.signature, t.count, t.share, t.previous_rank, t.change, t.trend,
+       coalesce(open_bugs, []) AS open_bugs, coalesce(other_bugs, []) AS other_bugs, coalesce(versions, []) AS versions, first_report
+FROM trends t JOIN product_versions pv USING (product_version_id)
+LEFT JOIN bugs ON bugs.signature = t.signature LEFT JOIN seen ON seen.signature = t.signature AND seen.product = pv.product_name
+"""
+
+
 def signature_rankings_job(spark: SparkSession, data_dir: str, day: str = "2026-03-20") -> DataFrame:
     t = Tables(spark, data_dir)
     tcbs = facts.daily_signature_counts(t.crash_reports, t.product_versions, t.release_builds)
@@ -145,7 +189,9 @@ FROM f GROUP BY 1
 def signature_share_history_job(spark: SparkSession, data_dir: str, signature: str = HOT_SIGNATURE,
                                 end: str = "2026-03-29", duration_days: int = 14, step_days: int = 1) -> DataFrame:
     t = Tables(spark, data_dir)
-    windowed = facts.windowed_signature_counts(t.crash_reports, t.product_versions)
+    # A day on either side covers windows that reach over the ends of the range.
+    first, last = (str(date.fromisoformat(end) + timedelta(days=d)) for d in (-duration_days - 1, 1))
+    windowed = facts.windowed_signature_counts(t.crash_reports.filter(in_range("date_processed", first, last)), t.product_versions)
     return ranking.signature_share_history(windowed, signature, end, duration_days, step_days)
 
 
@@ -197,7 +243,8 @@ SELECT uuid, arg_min(duplicate_of, (window_start, duplicate_of)) AS duplicate_of
 
 
 def _url_facts(t: Tables, product: str, version: str, start: str, end: str) -> DataFrame:
-    duc = facts.daily_url_counts(t.crash_reports, t.product_versions)
+    # URLs are ranked within each day, so only the wanted days need to be read.
+    duc = facts.daily_url_counts(t.crash_reports.filter(in_range("date_processed", start, end)), t.product_versions)
     return duc.join(version_ids(t.product_versions, product, version), "product_version_id", "left_semi").filter(
         (F.col("day") >= F.lit(start).cast("date")) & (F.col("day") < F.lit(end).cast("date"))
     )
@@ -215,6 +262,13 @@ def site_crash_totals_job(spark: SparkSession, data_dir: str, product: str = "Ni
     return ranking.site_crash_totals(_url_facts(t, product, version, start, end), t.top_sites)
 
 
+def top_domains_job(spark: SparkSession, data_dir: str, product: str = "Nimbus", version: str = "6.0",
+                    start: str = "2026-03-15", end: str = "2026-03-29") -> DataFrame:
+    """On which domains does a version crash most?"""
+    t = Tables(spark, data_dir)
+    return ranking.top_domains(_url_facts(t, product, version, start, end), t.top_sites)
+
+
 def url_drilldown_job(spark: SparkSession, data_dir: str, product: str = "Nimbus", version: str = "6.0",
                       start: str = "2026-03-01", end: str = "2026-03-29", n: int = 50) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -249,6 +303,20 @@ SELECT m.site AS domain, ts.site_rank, CAST(sum(m.n) AS BIGINT) AS crashes
 FROM m JOIN top_sites ts ON ts.domain = m.site GROUP BY 1, 2 HAVING sum(m.n) > 0
 """
 
+TOP_DOMAINS_SQL = f"""
+WITH {_URL_FACTS_SQL.replace("DATE '2026-03-01'", "DATE '2026-03-15'").strip()},
+d AS (SELECT domain, CAST(sum(count) AS BIGINT) AS count FROM uf GROUP BY domain),
+site AS (
+  SELECT d.domain, arg_max(ts.site_rank, length(ts.domain)) AS site_rank
+  FROM d JOIN top_sites ts ON d.domain = ts.domain OR d.domain LIKE '%.' || ts.domain
+  GROUP BY d.domain
+),
+p AS (SELECT *, row_number() OVER (ORDER BY count DESC, domain) AS position FROM d)
+SELECT CAST(position AS INTEGER) AS position, CAST((position - 1) // 100 + 1 AS INTEGER) AS page, domain,
+       CASE WHEN domain LIKE '%.%' THEN domain ELSE '(masked)' END AS display, count, site_rank
+FROM p LEFT JOIN site USING (domain)
+"""
+
 TOP_URLS_SQL = f"""
 WITH {_URL_FACTS_SQL.replace("DATE '2026-03-01'", "DATE '2026-03-15'").strip()},
 top AS (SELECT url, any_value(domain) AS domain, CAST(sum(count) AS BIGINT) AS count FROM uf GROUP BY url
@@ -281,8 +349,6 @@ SELECT * FROM r WHERE rank <= 3
 
 
 def _top_changers_sql() -> str:
-    from crashflow.plans.sql_fragments import version_key_sql
-
     featured = f"""(SELECT product_version_id FROM (
         SELECT *, bool_or(featured_version) OVER (PARTITION BY product_name) AS has,
                row_number() OVER (PARTITION BY product_name, build_type ORDER BY {version_key_sql('version_string')} DESC) AS rk

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashflow.functions.common import in_range
 from crashflow.operators import processing as proc
 from crashflow.operators import search
+from crashflow.operators.dimensions import resolve_versions
 from crashflow.operators.search import Criteria
 from crashflow.plans.ranking_jobs import HOT_SIGNATURE
+from crashflow.plans.sql_fragments import RESOLVED_REPORTS_SQL
 from crashflow.sources.tables import Tables
 
 
@@ -63,6 +66,39 @@ GROUP BY signature ORDER BY total DESC, signature ASC NULLS FIRST LIMIT 1000
 """
 
 
+def search_by_version_job(spark: SparkSession, data_dir: str, start: str = "2026-03-08", end: str = "2026-03-15",
+                          wanted: tuple[str, ...] = ("Nimbus:7.0b3", "Nimbus:6.0", "Kite:6.0"), branch: str = "beta-main") -> DataFrame:
+    """Which signatures crash certain versions, betas told apart, and which crash a branch?"""
+    t = Tables(spark, data_dir)
+    reports = t.crash_reports.filter(in_range("date_processed", start, end))
+    by_version = search.search_by_version(resolve_versions(reports, t.product_versions, t.release_builds), t.product_versions, list(wanted))
+    by_branch = search.search_by_branch(reports, t.release_builds, branch)
+    return by_version.select(F.lit("version").alias("search"), "*").unionByName(by_branch.select(F.lit("branch").alias("search"), "*"))
+
+
+SEARCH_BY_VERSION_SQL = f"""
+WITH {RESOLVED_REPORTS_SQL.strip()},
+found AS (
+  SELECT 'version' AS search, r.signature, r.os_name, r.hangid, r.process_type
+  FROM resolved r JOIN product_versions pv USING (product_version_id)
+  WHERE r.channel IN ('Release', 'Beta') AND pv.product_name || ':' || pv.version_string IN ('Nimbus:7.0b3', 'Nimbus:6.0', 'Kite:6.0')
+    AND r.date_processed >= TIMESTAMP '2026-03-08' AND r.date_processed < TIMESTAMP '2026-03-15'
+  UNION ALL
+  SELECT 'branch', r.signature, r.os_name, r.hangid, r.process_type FROM crash_reports r
+  WHERE r.date_processed >= TIMESTAMP '2026-03-08' AND r.date_processed < TIMESTAMP '2026-03-15'
+    AND EXISTS (SELECT 1 FROM release_builds rb WHERE rb.repository = 'beta-main'
+                  AND lower(rb.product_name) = lower(r.product) AND rb.version = r.version)
+)
+SELECT search, signature, count(*) AS total,
+       count(*) FILTER (WHERE os_name LIKE 'Windows%') AS win_count,
+       count(*) FILTER (WHERE os_name LIKE 'Mac%') AS mac_count,
+       count(*) FILTER (WHERE os_name LIKE 'Linux%') AS lin_count,
+       count(*) FILTER (WHERE hangid IS NOT NULL) AS hang_count,
+       count(*) FILTER (WHERE process_type IS NOT NULL AND process_type <> '') AS plugin_count
+FROM found GROUP BY 1, 2
+"""
+
+
 def search_plugins_job(spark: SparkSession, data_dir: str, term: str = "flash") -> DataFrame:
     """Plugin crashes from raw submissions, signed from their stack text, matched on plugin name or file."""
     raw = proc.with_meta(Tables(spark, data_dir).raw_crashes)

@@ -21,6 +21,10 @@ CRASH_TABLES = (
     "bug_links",
     "email_contacts",
     "top_sites",
+    "email_campaigns",
+    "campaign_contacts",
+    "build_files",
+    "feature_labels",
 )
 
 

@@ -14,6 +14,8 @@ CASES = [
     (j.find_duplicates_job, j.FIND_DUPLICATES_SQL),
     (j.top_urls_job, j.TOP_URLS_SQL),
     (j.site_crash_totals_job, j.SITE_CRASH_TOTALS_SQL),
+    (j.top_domains_job, j.TOP_DOMAINS_SQL),
+    (j.triage_report_job, j.TRIAGE_REPORT_SQL),
     (j.url_drilldown_job, j.URL_DRILLDOWN_SQL),
     (j.busiest_versions_job, j.BUSIEST_VERSIONS_SQL),
 ]

@@ -9,6 +9,7 @@ CASES = [
     (j.filter_reports_job, j.FILTER_REPORTS_SQL),
     (j.search_text_job, j.SEARCH_TEXT_SQL),
     (j.search_signatures_job, j.SEARCH_SIGNATURES_SQL),
+    (j.search_by_version_job, j.SEARCH_BY_VERSION_SQL),
     (j.count_matches_job, j.COUNT_MATCHES_SQL),
     (j.list_reports_job, j.LIST_REPORTS_SQL),
     (j.list_comments_job, j.LIST_COMMENTS_SQL),
