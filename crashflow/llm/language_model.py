@@ -39,7 +39,7 @@ class WordHashes(dict):
     """Word -> 64-bit hash, remembered for as long as it stays small."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -176,7 +176,7 @@ def count_ngrams(texts: DataFrame, slices: int, slice_bits: int) -> DataFrame:
                 own = CountFilter.slice_of(keys, slices)
                 order = np.argsort(own, kind="stable")
                 bounds = np.searchsorted(own[order], np.arange(slices + 1)).tolist()
-                keys, counts = keys[order], counts[order].astype(np.int64)
+                keys, counts = keys[order], counts[order].astype(np.int32)  # far fewer tokens wait than that holds
                 rows += [(i, size, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
             return pd.DataFrame(rows, columns=["slice", "size", "keys", "counts"])
 
@@ -186,7 +186,7 @@ def count_ngrams(texts: DataFrame, slices: int, slice_bits: int) -> DataFrame:
             for size, keys in ((1, tokens), (2, pairs(tokens))):
                 held[size].append(np.unique(keys, return_counts=True))
             waiting += len(tokens)
-            if waiting > 4_000_000:
+            if waiting > 2_000_000:
                 yield flush(held)
                 held, waiting = {1: [], 2: []}, 0
         if waiting:
@@ -200,7 +200,7 @@ def count_ngrams(texts: DataFrame, slices: int, slice_bits: int) -> DataFrame:
                 summed(*map(np.concatenate, zip(*held[size]))) if held[size] else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
                 for size in (1, 2))
             bits = CountFilter.build_slice(np.append(words, pair), np.append(counts, pair_counts), slice_bits)
-            return pd.DataFrame({"slice": [current], "bits": [bits], "words": [words.view(np.int64).tolist()], "counts": [counts.tolist()]})
+            return pd.DataFrame({"slice": [current], "bits": [bits], "words": [words.view(np.int64)], "counts": [counts]})
 
         for batch in batches:
             for row in batch.itertuples():
@@ -208,11 +208,12 @@ def count_ngrams(texts: DataFrame, slices: int, slice_bits: int) -> DataFrame:
                     if current is not None:
                         yield close()
                     current, held = row.slice, {1: [], 2: []}
-                held[row.size].append((np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64)))
+                held[row.size].append((np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int32).astype(np.int64)))
         if current is not None:
             yield close()
 
-    counted = texts.mapInPandas(count, packed).repartition("slice").sortWithinPartitions("slice")
+    # One partition per slice: merged into fewer, larger ones they would not fit into a worker's memory.
+    counted = texts.mapInPandas(count, packed).repartition(slices, "slice").sortWithinPartitions("slice")
     return counted.mapInPandas(merge, "slice int, bits binary, words array<long>, counts array<long>")
 
 
