@@ -218,20 +218,21 @@ def count_ngrams(texts: DataFrame, slices: int, slice_bits: int) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, text: str = "text", filter_bits: int = 1 << 28, frequent_words: int = 1 << 20, pair_weight: float = 0.1,
+    docs: DataFrame, training: DataFrame, text: str = "text", filter_bits: int = 1 << 28, frequent_share: float = 1e-6, pair_weight: float = 0.1,
 ) -> DataFrame:
     """The caller's rows as a struct column, with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     `training` holds the texts to learn from, in the same column. `base_score`
-    is the add-one unigram log10 probability from exact counts: those of up to
-    `frequent_words` words are broadcast, all others are joined. `score` is the
+    is the add-one unigram log10 probability from exact counts: those of words
+    that make up `frequent_share` or more of all tokens, hence at most
+    1 / `frequent_share` words, are broadcast; all others are joined. `score` is the
     log10 probability by words and word pairs from the filter of `filter_bits`
     bits. Null texts count as empty and consist of their end token. Words are
     told apart by 64-bit hash.
     """
     learn = training.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     size = learn.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = int(min(4096, max(16, size // 16_000_000)))  # a slice's counts fit into one task
+    slices = int(min(1 << 15, max(16, size // 16_000_000)))  # a slice's counts fit into one task
     slice_bits = 1 << max(3, (filter_bits // slices).bit_length() - 1)
     table = stored(count_ngrams(learn, slices, slice_bits), "ngram-slices")
     tokens, types = table.agg(
@@ -244,7 +245,7 @@ def score_texts(
     def most_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for words, counts in zip(batch["words"], batch["counts"]):
-                top = np.argsort(-counts, kind="stable")[:frequent_words // slices]
+                top = counts >= frequent_share * tokens
                 yield pd.DataFrame({"words": [words[top].tobytes()], "counts": [counts[top].tobytes()]})
 
     head = table.select("words", "counts").mapInPandas(most_frequent, "words binary, counts binary").collect()

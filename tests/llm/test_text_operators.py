@@ -118,7 +118,7 @@ def test_repeats_are_cut(docs, texts):
 
 def test_base_score_counts_exactly(docs, texts):
     training = docs.where("doc_id % 7 != 2")
-    rows = language_model.score_texts(docs, training, frequent_words=64, filter_bits=1 << 16).where(f"{ROW}.doc_id is not null").collect()
+    rows = language_model.score_texts(docs, training, frequent_share=0.05, filter_bits=1 << 16).where(f"{ROW}.doc_id is not null").collect()
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
     counts = Counter(w for i in [*tokens, 5] if i % 7 != 2 for w in tokens[i])
     total, types = sum(counts.values()), len(counts)
