@@ -106,7 +106,7 @@ def nearest_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable is each document to a model that has read six sevenths of them?"""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    scored = language_model.score_texts(docs, docs.where(~held_out("doc_id", 7)))
+    scored = language_model.score_texts(docs, ~held_out("doc_id", 7))
     return scored.select(
         F.col(f"{ROW}.doc_id").alias("doc_id"), held_out(f"{ROW}.doc_id", 7).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score")

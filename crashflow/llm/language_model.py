@@ -3,8 +3,9 @@
 Counts of all words and word pairs are quantised to levels of growing width. An
 n-gram of level q is put into the filter q times, as (n-gram, 1) to
 (n-gram, q), so its count is read back by asking for one level after another
-until the filter says no. The filter has a fixed size and is broadcast; when a
-corpus has more n-grams than fit, the rarest are left to the smoothing.
+until the filter says no. The filter is cut into slices by n-gram, each as large
+as its n-grams need, and no worker ever holds more than one slice: chunks of
+text send their distinct n-grams to the slices and get the counts back.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashflow.llm.common import ROW, stored
@@ -24,7 +25,9 @@ from crashflow.llm.units import in_chunks
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # ends every text; no word contains a line break
 BITS_PER_ENTRY = 10
 PROBES = 4
+PAIR_SHIFT = 24  # bits of a pair's hash that are not sent
 LEVELS = np.unique(np.concatenate([np.arange(1, 9), 8 * 1.15 ** np.arange(1, 180)]).astype(np.int64))  # lowest count of each level
+MIDDLES = np.append(0, (LEVELS[:-1] + np.maximum(LEVELS[1:] - 1, LEVELS[:-1])) / 2)
 
 
 def mix(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -69,212 +72,198 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
+def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
+    return (mix(keys, 2) % np.uint64(slices)).astype(np.int64)
+
+
+def dealt(keys: np.ndarray, slices: int) -> tuple[np.ndarray, list[int]]:
+    """The order that puts keys slice by slice, and where each slice begins and ends in it."""
+    own = slice_of(keys, slices)
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(slices + 1)).tolist()
+
+
 @dataclass
 class CountFilter:
-    """A Bloom filter cut into slices by n-gram, so that each slice can be built on its own."""
-
-    bits: np.ndarray  # packed, all slices in a row
-    slices: int
-    slice_bits: int
+    """A Bloom filter with room for all n-grams it is built from."""
 
-    @staticmethod
-    def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
-        return (mix(keys, 2) % np.uint64(slices)).astype(np.int64)
+    bits: np.ndarray  # packed
+    size: int  # bits, fewer than 2**32
 
     @staticmethod
-    def spots(start: np.ndarray, step: np.ndarray, level: int, probe: int, slice_bits: int) -> np.ndarray:
-        """Bit of one probe: every key walks through its slice, a power of two, with a step of its own."""
-        return ((start + np.uint64(level * PROBES + probe) * step) & np.uint64(slice_bits - 1)).view(np.int64)
+    def spots(start: np.ndarray, step: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+        """Bit of one probe: every key walks through the filter with a step of its own."""
+        at = (start + np.uint64(level * PROBES + probe) * step) >> np.uint64(32)
+        return ((at * np.uint64(size)) >> np.uint64(32)).view(np.int64)
 
     @staticmethod
     def walk(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return mix(keys, 3), mix(keys, 4) | np.uint64(1)
 
-    @staticmethod
-    def build_slice(keys: np.ndarray, counts: np.ndarray, slice_bits: int) -> bytes:
-        """The most frequent n-grams that fit at BITS_PER_ENTRY."""
+    @classmethod
+    def build(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
         level = np.searchsorted(LEVELS, counts, side="right")
-        order = np.argsort(-counts, kind="stable")
-        fits = order[np.cumsum(level[order]) * BITS_PER_ENTRY <= slice_bits]
-        keys, level = keys[fits], level[fits]
-        start, step = CountFilter.walk(keys)
-        bits = np.zeros(slice_bits, bool)
+        size = max(64, int(level.sum()) * BITS_PER_ENTRY)
+        start, step = cls.walk(keys)
+        bits = np.zeros(size, bool)
         for q in range(1, int(level.max(initial=0)) + 1):
             more = level >= q
             start, step, level = start[more], step[more], level[more]
             for probe in range(PROBES):
-                bits[CountFilter.spots(start, step, q, probe, slice_bits)] = True
-        return np.packbits(bits, bitorder="little").tobytes()
+                bits[cls.spots(start, step, q, probe, size)] = True
+        return cls(np.packbits(bits, bitorder="little"), size)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's level; 0 for keys that are not in the filter."""
-        level = np.zeros(len(keys), np.int64)
-        base = self.slice_of(keys, self.slices) * self.slice_bits
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's level; 0 for keys that are not in the filter."""
+        level = np.zeros(len(keys), np.uint8)
         start, step = self.walk(keys)
         alive = np.arange(len(keys))
         for q in range(1, len(LEVELS)):
             for probe in range(PROBES):
-                at = base + self.spots(start, step, q, probe, self.slice_bits)
+                at = self.spots(start, step, q, probe, self.size)
                 found = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
                 if not found.all():
-                    base, start, step, alive = base[found], start[found], step[found], alive[found]
+                    start, step, alive = start[found], step[found], alive[found]
             if not len(alive):
                 break
             level[alive] = q
-        middle = np.append(0, (LEVELS[:-1] + np.maximum(LEVELS[1:] - 1, LEVELS[:-1])) / 2)
-        return middle[level]
+        return level
 
 
-@dataclass
-class LanguageModel:
-    filter: CountFilter
-    words: np.ndarray  # hashes of frequent words, in order
-    word_counts: np.ndarray
-    tokens: int
-    types: int
-    pair_weight: float
-
-    def score(self, texts: list[str], known: WordHashes) -> pd.DataFrame:
-        """Per text: tokens, the exact part of the unigram sum over frequent words, the model's log10 probability, other words."""
-        tokens, sizes = tokenise(texts, known)
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        word, word_at = np.unique(tokens, return_inverse=True)
-        pair, pair_at = np.unique(pairs(tokens), return_inverse=True)
-
-        at = np.minimum(np.searchsorted(self.words, word), max(len(self.words) - 1, 0))
-        frequent = self.words[at] == word if len(self.words) else np.zeros(len(word), bool)
-        exact = np.where(frequent, self.word_counts[at] if len(self.words) else 0, 0)
-
-        seen = self.filter.counts(word)[word_at]
-        before = np.append(self.filter.counts(np.array([END])), seen[:-1])
-        alone = (seen + 1) / (self.tokens + self.types + 1)
-        together = np.minimum(1, self.filter.counts(pair)[pair_at] / np.maximum(before, 1))
-        chance = (1 - self.pair_weight) * alone + self.pair_weight * together
-
-        other = ~frequent[word_at]
-        return pd.DataFrame({
-            "n_tokens": sizes,
-            "n_frequent": np.add.reduceat((~other).astype(np.int64), starts),
-            "log_counts": np.add.reduceat(np.log10(exact + 1.0)[word_at], starts),
-            "score": np.add.reduceat(np.log10(chance), starts),
-            "others": [tokens[a:b][other[a:b]].view(np.int64) for a, b in zip(starts, ends)],
-        })
-
-
-def count_ngrams(texts: DataFrame, slices: int, slice_bits: int) -> DataFrame:
-    """One row per slice: its part of the filter, and the exact counts of its words."""
-    packed = "slice int, size int, keys binary, counts binary"
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
+def in_planes(numbers: np.ndarray, width: int) -> bytes:
+    """The `width` low bytes of each number: first all lowest bytes, then all second ones and so on, which compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
-        def flush(held: dict[int, list]) -> pd.DataFrame:
-            rows = []
-            for size, parts in held.items():
-                keys, counts = summed(*map(np.concatenate, zip(*parts)))
-                own = CountFilter.slice_of(keys, slices)
-                order = np.argsort(own, kind="stable")
-                bounds = np.searchsorted(own[order], np.arange(slices + 1)).tolist()
-                keys, counts = keys[order], counts[order].astype(np.int32)  # far fewer tokens wait than that holds
-                rows += [(i, size, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-            return pd.DataFrame(rows, columns=["slice", "size", "keys", "counts"])
-
-        held, waiting = {1: [], 2: []}, 0
-        for chunk in in_chunks(batches, "text"):
-            tokens, _ = tokenise(chunk["text"].tolist(), known)
-            for size, keys in ((1, tokens), (2, pairs(tokens))):
-                held[size].append(np.unique(keys, return_counts=True))
-            waiting += len(tokens)
-            if waiting > 2_000_000:
-                yield flush(held)
-                held, waiting = {1: [], 2: []}, 0
-        if waiting:
-            yield flush(held)
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, held = None, {1: [], 2: []}
-
-        def close() -> pd.DataFrame:
-            (words, counts), (pair, pair_counts) = (
-                summed(*map(np.concatenate, zip(*held[size]))) if held[size] else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-                for size in (1, 2))
-            bits = CountFilter.build_slice(np.append(words, pair), np.append(counts, pair_counts), slice_bits)
-            return pd.DataFrame({"slice": [current], "bits": [bits], "words": [words.view(np.int64)], "counts": [counts]})
-
-        for batch in batches:
-            for row in batch.itertuples():
-                if row.slice != current:
-                    if current is not None:
-                        yield close()
-                    current, held = row.slice, {1: [], 2: []}
-                held[row.size].append((np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int32).astype(np.int64)))
-        if current is not None:
-            yield close()
-
-    # One partition per slice: merged into fewer, larger ones they would not fit into a worker's memory.
-    counted = texts.mapInPandas(count, packed).repartition(slices, "slice").sortWithinPartitions("slice")
-    return counted.mapInPandas(merge, "slice int, bits binary, words array<long>, counts array<long>")
-
-
-def score_texts(
-    docs: DataFrame, training: DataFrame, text: str = "text", filter_bits: int = 1 << 28, frequent_share: float = 1e-6, pair_weight: float = 0.1,
-) -> DataFrame:
-    """The caller's rows as a struct column, with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
-    `training` holds the texts to learn from, in the same column. `base_score`
-    is the add-one unigram log10 probability from exact counts: those of words
-    that make up `frequent_share` or more of all tokens, hence at most
-    1 / `frequent_share` words, are broadcast; all others are joined. `score` is the
-    log10 probability by words and word pairs from the filter of `filter_bits`
-    bits. Null texts count as empty and consist of their end token. Words are
-    told apart by 64-bit hash.
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    numbers = np.zeros((len(data) // width, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return numbers.view("<i8").ravel()
+
+
+MESSAGE = "slice int, chunk long, a binary, b binary, c binary, d binary, tokens long, types long"
+
+
+def read_chunks(texts: DataFrame, slices: int, places: bool) -> DataFrame:
+    """Messages about each chunk of texts. `texts`: row, learn, text, from stored files, so that chunks are the same each time.
+
+    Without `places`, every slice gets the chunk's distinct n-grams and their
+    counts in the texts to learn from. Pairs keep 40 bits of their hash, far
+    more than the filter tells apart. With `places`, there is one message that
+    names the pair at each place and the word in each pair; reading the texts
+    again costs less than carrying it past the slices.
     """
-    learn = training.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    size = learn.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = int(min(1 << 15, max(16, size // 16_000_000)))  # a slice's counts fit into one task
-    slice_bits = 1 << max(3, (filter_bits // slices).bit_length() - 1)
-    table = stored(count_ngrams(learn, slices, slice_bits), "ngram-slices")
-    tokens, types = table.agg(
-        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)), F.sum(F.size("words"))).first()
-
-    bits = np.zeros(slices * slice_bits // 8, np.uint8)
-    for row in table.select("slice", "bits").toLocalIterator():  # filter_bits in all
-        bits[row["slice"] * slice_bits // 8:(row["slice"] + 1) * slice_bits // 8] = np.frombuffer(row["bits"], np.uint8)
-
-    def most_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for words, counts in zip(batch["words"], batch["counts"]):
-                top = counts >= frequent_share * tokens
-                yield pd.DataFrame({"words": [words[top].tobytes()], "counts": [counts[top].tobytes()]})
-
-    head = table.select("words", "counts").mapInPandas(most_frequent, "words binary, counts binary").collect()
-    words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in head] + [np.zeros(0, np.uint64)])
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in head] + [np.zeros(0, np.int64)])
-    order = np.argsort(words)
-    model = docs.sparkSession.sparkContext.broadcast(
-        LanguageModel(CountFilter(bits, slices, slice_bits), words[order], counts[order], tokens or 0, types or 0, pair_weight))
-
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
-        for texts in batches:
-            parts = [model.value.score(c["text"].tolist(), known) for c in in_chunks([pd.DataFrame({"text": texts})], "text")]
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
-                {"n_tokens": [], "n_frequent": [], "log_counts": [], "score": [], "others": []})
+        for chunk in in_chunks(batches, "text"):
+            tokens, sizes = tokenise(chunk["text"].tolist(), known)
+            learn = np.repeat(chunk["learn"].to_numpy(bool), sizes)
+            row = chunk["row"].to_numpy(np.int64).tobytes()
+            parts, found = [], []
+            for keys, shift, width in ((tokens, 0, 8), (pairs(tokens), PAIR_SHIFT, 5)):
+                distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+                order, bounds = dealt(distinct, slices)
+                if places:
+                    place = np.empty(len(order), np.int64)
+                    place[order] = np.arange(len(order))
+                    found.append(place[at])
+                else:
+                    counts = np.bincount(at[learn], minlength=len(distinct))[order]
+                    distinct, cuts = distinct[order] >> np.uint64(shift), list(zip(bounds, bounds[1:]))
+                    parts += [[in_planes(distinct[a:b], width) for a, b in cuts], [in_planes(counts[a:b], 4) for a, b in cuts]]
+            if places:
+                word_at, pair_at = found
+                rows = [(-1, row, in_planes(sizes, 8), in_planes(pair_at, 4), in_planes(word_at[first[order]], 4))]
+            else:
+                rows = [(i, *own) for i, own in enumerate(zip(*parts))]
+            number = xxhash.xxh64_intdigest(row) - (1 << 63)
+            yield pd.DataFrame(rows, columns=["slice", *"abcd"]).assign(chunk=number, tokens=0, types=0)
+
+    return texts.mapInPandas(read, MESSAGE)
+
+
+def answer_chunks(messages: DataFrame, slices: int) -> DataFrame:
+    """Builds each slice from all its messages, then answers them.
+
+    An answer holds the exact counts of the words, the filter's levels of words
+    and pairs, and the slice's number of tokens and of distinct words.
+    """
 
-    scored = F.pandas_udf(score, "n_tokens long, n_frequent long, log_counts double, score double, others array<long>")
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [batch for batch in batches if len(batch)]
+        if not held:
+            return
+        asked = pd.concat(held, ignore_index=True)
+
+        def learnt(keys: str, width: int, counts: str) -> tuple[np.ndarray, np.ndarray]:
+            own = [(from_planes(k, width).view(np.uint64), from_planes(n, 4)) for k, n in zip(asked[keys], asked[counts])]
+            return summed(*(np.concatenate(part) for part in zip(*((k[n > 0], n[n > 0]) for k, n in own))))
+
+        words, counts = learnt("a", 8, "b")
+        pair, pair_counts = learnt("c", 5, "d")
+        levels = CountFilter.build(np.append(words, pair), np.append(counts, pair_counts))
+        tokens, types = int(counts.sum()), len(words)
+        words, counts = np.append(words, np.uint64(2**64 - 1)), np.append(counts, 0)  # one past the last word
+        for row in asked.itertuples():
+            own = from_planes(row.a, 8).view(np.uint64)
+            at = np.searchsorted(words, own)
+            exact = np.where(words[at] == own, counts[at], 0)
+            found = levels.levels(np.append(own, from_planes(row.c, 5).view(np.uint64)))
+            yield pd.DataFrame({
+                "slice": [row.slice], "chunk": [row.chunk], "a": [in_planes(exact, 8)], "b": [found.tobytes()], "c": [b""], "d": [b""],
+                "tokens": [tokens], "types": [types]})
+
+    # One partition per slice, which is what a worker's memory has room for.
+    return messages.repartitionById(slices, "slice").mapInPandas(answer, MESSAGE)
+
+
+def score_chunk(rows: pd.DataFrame, pair_weight: float) -> pd.DataFrame:
+    """The scores of a chunk's texts from the chunk and the answers of all slices."""
+    rows = rows.sort_values("slice")
+    chunk, answers = rows.iloc[0], rows.iloc[1:]
+    sizes, pair_at = from_planes(chunk["b"], 8), from_planes(chunk["c"], 4)
+    word_at = from_planes(chunk["d"], 4)[pair_at]
+    tokens, types = int(answers["tokens"].sum()), int(answers["types"].sum())
+
+    exact = [from_planes(a, 8) for a in answers["a"]]
+    levels = [np.frombuffer(b, np.uint8) for b in answers["b"]]
+    seen = MIDDLES[np.concatenate([own[:len(words)] for own, words in zip(levels, exact)])]
+    seen_pair = MIDDLES[np.concatenate([own[len(words):] for own, words in zip(levels, exact)])]
+    exact = np.concatenate(exact)
+
+    before = seen[np.append(word_at[-1], word_at[:-1])]  # every text ends with END, so one comes before each text
+    alone = (seen[word_at] + 1) / (tokens + types + 1)
+    together = np.minimum(1, seen_pair[pair_at] / np.maximum(before, 1))
+    starts = np.cumsum(sizes) - sizes
+    return pd.DataFrame({
+        "row": np.frombuffer(chunk["a"], np.int64),
+        "n_tokens": sizes,
+        "n_known": np.add.reduceat((exact > 0).astype(np.int64)[word_at], starts),
+        "train_tokens": tokens,
+        "base_score": np.add.reduceat(np.log10(exact + 1.0)[word_at], starts) - sizes * np.log10(tokens + types + 1),
+        "score": np.add.reduceat(np.log10((1 - pair_weight) * alone + pair_weight * together), starts),
+    })
+
+
+def score_texts(docs: DataFrame, learn_from: Column, text: str = "text", pair_weight: float = 0.1, slice_bytes: int = 16_000_000) -> DataFrame:
+    """The caller's rows as a struct column, with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
+
+    The model learns from the rows for which `learn_from` is true. `base_score`
+    is the add-one unigram log10 probability from exact counts; `score` is the
+    log10 probability by words and word pairs from the filter, which holds every
+    n-gram of those rows. There is one slice for about `slice_bytes` of text.
+    Null texts count as empty and consist of their end token. Words are told
+    apart by 64-bit hash.
+    """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(ROW)
-    found = docs.select(row, F.monotonically_increasing_id().alias("row"), scored(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("found"))
-    found = stored(found.select(ROW, "row", "found.*"), "scored-texts")
-
-    rare = found.select("row", F.explode("others").alias("word")).join(
-        table.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n")), "word")
-    rest = rare.groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
-    all_tokens, all_types = F.lit(tokens or 0).cast("long"), F.lit(types or 0).cast("long")
-    return found.join(rest, "row", "left").select(
-        ROW, "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        all_tokens.alias("train_tokens"),
-        (F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) - F.col("n_tokens") * F.log10(all_tokens + all_types + 1)).alias("base_score"),
-        "score",
-    )
+    rows = stored(
+        docs.select(row, F.monotonically_increasing_id().alias("row"), F.coalesce(learn_from, F.lit(False)).alias("learn")), "numbered-texts")
+    texts = rows.select("row", "learn", F.coalesce(F.col(f"{ROW}.`{text}`"), F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = int(min(1 << 15, max(16, size // slice_bytes)))
+    answers = answer_chunks(read_chunks(texts, slices, places=False), slices)
+    scores = answers.unionAll(read_chunks(texts, slices, places=True)).groupBy("chunk").applyInPandas(
+        lambda own: score_chunk(own, pair_weight),
+        "row long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return rows.join(stored(scores, "text-scores"), "row").select(ROW, "n_tokens", "n_known", "train_tokens", "base_score", "score")

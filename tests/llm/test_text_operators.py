@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from crashflow.llm import bpe, language_model, packing, quality, simhash, suffix_dedup, toxicity
 from crashflow.llm.common import ROW
@@ -117,8 +118,7 @@ def test_repeats_are_cut(docs, texts):
 
 
 def test_base_score_counts_exactly(docs, texts):
-    training = docs.where("doc_id % 7 != 2")
-    rows = language_model.score_texts(docs, training, frequent_share=0.05, filter_bits=1 << 16).where(f"{ROW}.doc_id is not null").collect()
+    rows = language_model.score_texts(docs, F.expr("doc_id % 7 != 2")).where(f"{ROW}.doc_id is not null").collect()
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
     counts = Counter(w for i in [*tokens, 5] if i % 7 != 2 for w in tokens[i])
     total, types = sum(counts.values()), len(counts)
@@ -132,10 +132,30 @@ def test_base_score_counts_exactly(docs, texts):
 def test_count_filter_reads_counts_back():
     keys = np.random.default_rng(1).integers(2**63, size=5000).astype(np.uint64)
     counts = np.random.default_rng(2).zipf(1.6, 5000).clip(max=100_000)
-    bits = np.frombuffer(language_model.CountFilter.build_slice(keys, counts, 1 << 20), np.uint8)
-    read = language_model.CountFilter(bits, 1, 1 << 20).counts(keys)
+    built = language_model.CountFilter.build(keys, counts)
+    read = language_model.MIDDLES[built.levels(keys)]
     assert np.mean(np.abs(np.log(read / counts)) < 0.1) > 0.98
-    assert np.mean(language_model.CountFilter(bits, 1, 1 << 20).counts(keys + np.uint64(1)) > 0) < 0.03
+    assert np.mean(built.levels(keys + np.uint64(1)) > 0) < 0.03
+
+
+def test_filter_grows_with_the_ngrams():
+    keys = np.random.default_rng(3).integers(2**63, size=300_000).astype(np.uint64)
+    for n in (3_000, 300_000):
+        built = language_model.CountFilter.build(keys[:n], np.ones(n, np.int64))
+        assert (built.levels(keys[:n]) > 0).all() and built.size < 20 * n
+
+
+def test_score_uses_every_ngram(docs, texts):
+    tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
+    learnt = [tokens[i] for i in [*tokens, 5] if i % 7 != 2]
+    words = Counter(w for own in learnt for w in own)
+    both = Counter(p for own in learnt for p in zip([None, *own], own))
+    total, errors = sum(words.values()) + len(words) + 1, []
+    for r in language_model.score_texts(docs, F.expr("doc_id % 7 != 2")).where(f"{ROW}.doc_id is not null").collect():
+        own = tokens[r[ROW].doc_id]
+        exact = sum(math.log10(0.9 * (words[b] + 1) / total + 0.1 * min(1, both[a, b] / max(words[a], 1))) for a, b in zip([None, *own], own))
+        errors.append(abs(r.score - exact) / len(own))
+    assert np.median(errors) < 0.02 and max(errors) < 0.5  # the filter takes one unseen pair in a hundred for a seen one
 
 
 def test_misspelt_terms_are_found():
@@ -197,7 +217,7 @@ def test_empty_tables(empty):
     assert quality.judge_quality(empty).count() == 0
     assert simhash.group_near_duplicates(empty).count() == 0
     assert suffix_dedup.cut_repeats(empty).count() == 0
-    assert language_model.score_texts(empty, empty).count() == 0
+    assert language_model.score_texts(empty, F.lit(True)).count() == 0
     model = toxicity.learn_toxicity(empty, empty.selectExpr("doc_id", "1 as toxic"))
     assert model.terms == [] and model.score(["any"])[0] < 0.3
     assert hashlib.sha256(b"").hexdigest()
