@@ -6,6 +6,9 @@ sketches of each measure are built per language and source, and a text is
 rejected when a measure lies far outside the middle half of its own group.
 Sketches merge, so a group with few texts borrows its language's sketch, and a
 rare language the sketch of the whole corpus, without reading the texts again.
+A source full of poor texts would set wide limits for itself, so no group's
+limits reach beyond those of its language and of the corpus, in which all
+sources weigh the same.
 
 Everything runs as DataFrame functions inside the JVM.
 """
@@ -26,6 +29,9 @@ MAX_REPEAT_PERCENT = 30
 SPREAD_FLOORS = {"symbol_share": 0.01, "mark_share": 0.02, "word_length": 0.5, "dup_line_share": 0.12, "repeat_share": 0.1}
 # Only the word length is suspicious at either end; the others only when high.
 TWO_SIDED = {"word_length"}
+# These depend on the script, so only texts of the same language can hold them back.
+BY_LANGUAGE = {"word_length", "mark_share"}
+STEPS = 20  # quantiles that stand for a source where all sources weigh the same
 
 
 def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
@@ -93,12 +99,33 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def quantile(sketch: str, rank: float) -> Column:
+    return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(rank))
+
+
+def limits_of(sketch: str, measure: str, reach: float) -> tuple[Column, Column]:
+    """The lowest and highest value of a measure that its sketch accepts."""
+    low, high = quantile(sketch, 0.25), quantile(sketch, 0.75)
+    width = F.greatest(high - low, F.lit(SPREAD_FLOORS[measure]))
+    return low - reach * width if measure in TWO_SIDED else F.lit(float("-inf")), high + reach * width
+
+
+def even_values(fine: DataFrame, lang: str, source: str, min_group: int) -> DataFrame:
+    """STEPS rows of typical measures for each source of a language; its sources of fewer than `min_group` texts count as one."""
+    large = F.col("n") >= min_group
+    pooled = fine.groupBy(lang, large.alias("large"), F.when(large, F.col(source)).alias("pool")).agg(
+        *[F.kll_merge_agg_double(m).alias(m) for m in SPREAD_FLOORS])
+    steps = [F.struct(*[quantile(m, (i + 0.5) / STEPS).alias(m) for m in SPREAD_FLOORS]) for i in range(STEPS)]
+    return pooled.select(lang, F.explode(F.array(*steps)).alias("v")).select(lang, "v.*")
+
+
 def learned_limits(measures: DataFrame, groups: tuple[str, str], min_group: int, reach: float) -> DataFrame:
     """One row per (language, source) with the lowest and highest accepted value of each measure.
 
     `measures` holds the two group columns and the measures. A group of fewer
     than `min_group` texts uses the merged sketch of its language, or of the
-    whole corpus when the language is as rare.
+    whole corpus when the language is as rare. Its limits are then held back by
+    those of the language and the corpus with equal weight per source.
     """
     lang, source = groups
     names = list(SPREAD_FLOORS)
@@ -110,11 +137,17 @@ def learned_limits(measures: DataFrame, groups: tuple[str, str], min_group: int,
     merged = [F.kll_merge_agg_double(m).alias(m) for m in names]
     by_lang = fine.groupBy(lang).agg(F.sum("n").alias("n"), *merged)
     overall = fine.agg(F.sum("n").alias("n"), *merged)
+    even = even_values(fine, lang, source, min_group)
+    sketches = [F.kll_sketch_agg_double(m).alias(m) for m in names]
+    even_lang = even.groupBy(F.col(lang).alias("_even_lang")).agg(*sketches).select("_even_lang", F.struct(*names).alias("even_lang"))
+    even_all = even.agg(*sketches).select(F.struct(*names).alias("even_all"))
     pack = F.struct("n", *names)
     levels = (
         fine.select(lang, source, pack.alias("fine"))
         .join(by_lang.select(F.col(lang).alias("_wide_lang"), pack.alias("wide")), F.col(lang).eqNullSafe(F.col("_wide_lang")), "left")
         .join(F.broadcast(overall.select(pack.alias("all"))), how="left")  # a single row
+        .join(even_lang, F.col(lang).eqNullSafe(F.col("_even_lang")), "left")
+        .join(F.broadcast(even_all), how="left")  # a single row
     )
     chosen = (
         F.when(F.col("fine.n") >= min_group, F.col("fine"))
@@ -122,12 +155,11 @@ def learned_limits(measures: DataFrame, groups: tuple[str, str], min_group: int,
         .otherwise(F.col("all"))
     )
     limits = []
-    for m, floor in SPREAD_FLOORS.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col(f"used.{m}"), F.lit(q)) for q in (0.25, 0.75))
-        width = F.greatest(high - low, F.lit(floor))
-        least = low - reach * width if m in TWO_SIDED else F.lit(float("-inf"))
-        limits.append(F.struct(least.alias("least"), (high + reach * width).alias("most")).alias(m))
-    return levels.select(lang, source, chosen.alias("used")).select(lang, source, *limits)
+    for m in names:
+        bounds = [limits_of(f"{level}.{m}", m, reach) for level in ("used", "even_lang", *([] if m in BY_LANGUAGE else ["even_all"]))]
+        least, most = zip(*bounds)
+        limits.append(F.struct(F.greatest(*least).alias("least"), F.least(*most).alias("most")).alias(m))
+    return levels.select(lang, source, chosen.alias("used"), "even_lang", "even_all").select(lang, source, *limits)
 
 
 def judge_quality(

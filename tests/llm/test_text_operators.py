@@ -67,6 +67,18 @@ def test_quality_limits_follow_the_group(spark):
     assert 1000 not in kept and len(kept) == 600
 
 
+def test_a_source_full_of_poor_texts_sets_no_limits(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(2000):
+        source = ("hot", "hot", "a", "b", "c")[i % 5]
+        poor = source == "hot" and i % 2 == 0
+        words = ["".join(rnd.choices("abcdef", k=5)) + ("#$|" if poor else "") for _ in range(60)]
+        rows.append((i, " ".join(words), "en", source, "poor" if poor else "good", None))
+    kept = Counter(r.kept for r in quality.keep_good(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert kept == {"good": sum(r[4] == "good" for r in rows)}
+
+
 def test_simhash_links(docs, texts):
     prints, rows = {}, simhash.group_near_duplicates(docs, bucket=4).where(f"{ROW}.doc_id is not null").collect()
     for i, text in enumerate(texts):
