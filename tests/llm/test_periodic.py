@@ -47,7 +47,7 @@ def test_runs_equal_those_of_a_full_search():
 
 
 def test_very_long_and_odd_texts(spark):
-    rows = [(1, "la " * 200_000), (2, None), (3, ""), (4, "la " * 12), (4, "la " * 12), (5, "la " * 11), (6, "la la " * 12)]
+    rows = [(1, "la " * 200_000), (2, None), (3, ""), (4, "la " * 12), (4, "la " * 12), (5, "la " * 11), (6, "la\u00a0la " * 12)]
     docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, runs string")
     found = {r.doc_id: r for r in summarise_runs(docs).collect()}
     assert summarise_runs(docs).count() == len(rows)
