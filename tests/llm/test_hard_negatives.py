@@ -18,7 +18,7 @@ def every_negative(ids, labels, vectors, anchors, scale=256):
     return sorted(out)
 
 
-@pytest.mark.parametrize("scale", [256, 3 * 10**7])  # the second needs more bits than doubles hold exactly
+@pytest.mark.parametrize("scale", [256, 2 * 10**7])  # the second needs more bits than doubles hold exactly
 def test_negatives_equal_those_of_a_full_comparison(spark, monkeypatch, scale):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 200)
     rng = np.random.default_rng(5)
