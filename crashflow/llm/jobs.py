@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import bpe, language_model, neighbours, packing, quality, simhash, suffix_dedup, toxicity, url_filter
+from crashflow.llm import bpe, language_model, neighbours, packing, quality, quality_votes, simhash, suffix_dedup, toxicity, url_filter
 from crashflow.llm.common import ROW, read_documents
 
 # Texts with at least this score count as abusive.
@@ -65,9 +65,9 @@ def cut_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(f"{ROW}.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def held_out(key: str, parts: int) -> Column:
+def held_out(key: str, parts: int, part: int = 2) -> Column:
     """Whether a row's id puts it into the part that models must not learn from."""
-    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,19 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+# Texts with at least this score count as worth keeping.
+GOOD_FROM = 0.3
+
+
+def quality_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document of good quality, by the labelled documents most like it?"""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = read_documents(spark, data_dir, "labels").where(~held_out("doc_id", 5, 0))
+    model = quality_votes.learn_votes(docs, labels)
+    scored = docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), quality_votes.vote_score(docs, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 # Sites that are always kept or left out, whatever a model says.
 URL_RULES = [
     url_filter.UrlRule("org", "/", "allow"),
