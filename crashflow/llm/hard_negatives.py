@@ -22,7 +22,8 @@ from crashflow.llm.common import stored
 
 BLOCK_ROWS = 4096  # vectors in a block, about
 GROUP_ROWS = 512  # anchors sent to a block together, about
-FIRST_DEPTH = 16  # places of each list read before the first test
+FIRST_DEPTH = 8  # places of each list read before the first test; four times as many before the next
+MET_ENOUGH = 0.25  # of a block's vectors; with more than that met, the others are read without the lists
 
 
 @dataclass
@@ -47,19 +48,27 @@ class SortedBlock:
         """(ids, scores) for each search among the allowed rows: best first, ties to the smaller id."""
         n, dims = len(self.vectors), np.flatnonzero(anchor)
         weights = anchor[dims]
-        lists = np.where((weights > 0)[:, None], self.order[dims, ::-1], self.order[dims])
+
+        def read(start: int, end: int) -> np.ndarray:
+            """These places of each list, counted from the end that the anchor's sign prefers."""
+            return np.where((weights > 0)[:, None], self.order[dims, n - end:n - start][:, ::-1], self.order[dims, start:end])
+
         seen, scores = np.zeros(n, bool), np.zeros(n, self.vectors.dtype)
         depth = 0 if len(dims) else n  # all vectors score 0 for an anchor without direction
         seen[:] = depth == n
         reach = FIRST_DEPTH
         while depth < n:
-            met = np.zeros(n, bool)
-            met[lists[:, depth:reach]] = True
+            if seen.mean() > MET_ENOUGH:
+                scores, depth = self.vectors @ anchor, n
+                seen[:] = True
+                break
+            met, lists = np.zeros(n, bool), read(depth, min(reach, n))
+            met[lists] = True
             new = np.flatnonzero(met & ~seen)
             scores[new] = self.vectors[new] @ anchor
             seen[new] = True
-            depth, reach = min(reach, n), 2 * reach
-            unseen = (weights * self.vectors[lists[:, depth - 1], dims]).sum()
+            depth, reach = min(reach, n), 4 * reach
+            unseen = (weights * self.vectors[lists[:, -1], dims]).sum()
             own = scores[seen & allowed]
             if all(unseen < self._needed(own, search) for search in wanted):
                 break
@@ -126,14 +135,17 @@ def search_blocks(blocks: DataFrame, n_blocks: int, anchors: DataFrame, n_groups
                 ids, labels = np.asarray(row.ids), np.asarray(row.labels)
                 held = np.frombuffer(row.vectors, exact).reshape(len(ids), -1)
                 block = SortedBlock(ids, labels, held, np.frombuffer(row.lists, np.int32).reshape(-1, len(ids)))
-                found = []
+                anchors, places, ids_found, scores_found = [], [], [], []
                 for ask in row.asked:
                     allowed = (labels == ask["label"]) & (ids != ask["id"]) if same_label else labels != ask["label"]
                     searches = [Wanted(w["low"], w["high"], w["most"]) for w in ask["wanted"]]
                     for w, (own, scores) in zip(ask["wanted"], block.search(np.asarray(ask["vector"]).astype(exact), allowed, searches)):
-                        found.append(pd.DataFrame({"anchor": ask["anchor"], "place": w["place"], "id": own, "score": scores.astype(np.int64)}))
-                if found:
-                    yield pd.concat(found, ignore_index=True)
+                        anchors += [ask["anchor"]] * len(own)
+                        places += [w["place"]] * len(own)
+                        ids_found.append(own)
+                        scores_found.append(scores)
+                yield pd.DataFrame({
+                    "anchor": anchors, "place": places, "id": np.concatenate(ids_found), "score": np.concatenate(scores_found).astype(np.int64)})
 
     met = blocks.join(visits, "block").select("ids", "labels", "vectors", "lists", "asked")
     return met.mapInPandas(scan, f"anchor long, place int, id {id_type}, score long")
