@@ -18,6 +18,7 @@ with one marker form a run; runs are what moves through the cluster:
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +31,15 @@ from crashflow.llm.units import in_chunks
 
 GRAM = 32  # bytes of the short substrings; a power of two
 LONGEST_RUN = 4096  # runs of very repetitive text are cut here
+COMPARED_BYTES = 2_000_000  # of text whose suffixes are refined together; longer shares of one marker are counted
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """64-bit hash of each GRAM bytes, built from the hashes of halves."""
+def gram_hashes(data: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """64-bit hash of each `size` bytes, a power of two, built from the hashes of halves."""
     value = data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     value ^= value >> np.uint64(29)
     step = 1
-    while step < GRAM:
+    while step < size:
         value = value[:-step] * np.uint64(0xBF58476D1CE4E5B9) + value[step:]
         value ^= value >> np.uint64(31)
         step *= 2
@@ -118,6 +120,29 @@ def repeated_starts(shards: list[bytes], depth: int) -> np.ndarray:
     return found
 
 
+def string_hashes(region: bytes, depth: int) -> np.ndarray:
+    """64-bit hash of each `depth` bytes, from those of its first and its last part, which overlap."""
+    size = 1 << (depth.bit_length() - 1)
+    parts = gram_hashes(np.frombuffer(region, np.uint8), size)
+    mixed = parts[:len(region) - depth + 1] * np.uint64(0x94D049BB133111EB) + parts[depth - size:]
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
+
+def whole_markers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows that come ordered by marker, in frames of about COMPARED_BYTES that never part a marker."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is None:
+            ready = rest
+        else:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            unfinished = rows["marker"] == (rows["marker"].iloc[-1] if len(rows) else 0)
+            ready, rest = rows[~unfinished], rows[unfinished]
+        if ready is not None and len(ready):
+            before = ready["region"].str.len().cumsum().groupby(ready["marker"], sort=False).transform("first")
+            yield from (frame for _, frame in ready.groupby(before // COMPARED_BYTES, sort=False))
+
+
 def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
     """(first, one past last) of every stretch of true flags."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
@@ -141,29 +166,42 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
             F.sum("copies").alias("places"), F.max("inside").alias("inside"), F.min(F.struct("text_key", "start")).alias("at")),
         "text-run-kinds",
     )
-    markers = kinds.groupBy("marker").agg(F.count(F.lit(1)).alias("variants"))
+    markers = kinds.groupBy("marker").agg(F.count(F.lit(1)).alias("variants"), F.sum(F.col("n") + depth).alias("bytes"))
     unsettled = kinds.join(markers, "marker").where("variants > 1 or inside")
     texts = docs.select("text_key", F.col("text").cast("binary").alias("text"))
     regions = (
-        unsettled.select(*same, F.col("at.text_key").alias("text_key"), F.col("at.start").alias("start"))
+        unsettled.select(*same, "bytes", F.col("at.text_key").alias("text_key"), F.col("at.start").alias("start"))
         .join(texts, "text_key")
-        .select(*same, F.expr(f"substring(text, cast(start + 1 as int), cast(n + {depth - 1} as int))").alias("region"))
+        .select(*same, "bytes", F.expr(f"substring(text, cast(start + 1 as int), cast(n + {depth - 1} as int))").alias("region"))
         .dropDuplicates(same)
     )
 
+    regions = stored(regions, "unsettled-runs")
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if len(rows):
+        for rows in whole_markers(batches):
             flags = repeated_starts(rows["region"].tolist(), depth)
             ends = rows["region"].str.len().cumsum().tolist()
-            rows["spans"] = [spans_of(flags[a:b]) for a, b in zip([0, *ends], ends)]
+            rows = rows.assign(spans=[spans_of(flags[a:b]) for a, b in zip([0, *ends], ends)])
             yield rows.loc[rows["spans"].str.len() > 0, [*same, "spans"]]
 
+    def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                hashes = string_hashes(row.region, depth)
+                yield pd.DataFrame({"marker": row.marker, "digest": row.digest, "n": row.n, "first": np.arange(len(hashes)), "string": hashes})
+
     span = "array<struct<first: long, past: long>>"
-    partly = regions.repartition("marker").mapInPandas(compare, f"marker long, digest long, n long, spans {span}")
+    few, many = regions.where(F.col("bytes") <= COMPARED_BYTES), regions.where(F.col("bytes") > COMPARED_BYTES)
+    partly = few.drop("bytes").repartition("marker").sortWithinPartitions("marker").mapInPandas(
+        compare, f"marker long, digest long, n long, spans {span}")
+    strings = many.mapInPandas(hash_strings, "marker long, digest long, n long, first long, string long")
+    repeating = strings.groupBy("marker", "string").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    counted = strings.join(repeating, ["marker", "string"], "left_semi").groupBy(*same).agg(
+        F.collect_list(F.struct("first", (F.col("first") + 1).alias("past"))).alias("spans"))
     whole = kinds.where("places > 1").select(*same, F.expr(f"cast(array(named_struct('first', 0L, 'past', n)) as {span})").alias("spans"))
     repeated = stored(
-        whole.unionAll(partly).groupBy(*same).agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-runs")
+        whole.unionAll(partly).unionAll(counted).groupBy(*same).agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-runs")
     placed = runs.join(repeated, same).select(
         "text_key", F.transform("spans", lambda s: F.struct((F.col("start") + s["first"]).alias("first"), (F.col("start") + s["past"]).alias("past"))).alias("spans"))
     return placed.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -115,7 +116,9 @@ def test_one_document_of_a_group_stays(docs, texts):
     assert len(left) == len(set(left)) and 0 in left and texts.index(texts[0]) == 0 and 65 not in left and 66 not in left
 
 
-def test_repeats_are_cut(docs, texts):
+@pytest.mark.parametrize("compared_bytes", [2_000_000, 400, 0])  # with the last, all strings are counted
+def test_repeats_are_cut(docs, texts, monkeypatch, compared_bytes):
+    monkeypatch.setattr(suffix_dedup, "COMPARED_BYTES", compared_bytes)
     depth, data = 60, [(t or "").encode() for t in texts]
     data_all = data + [data[5], b"no key"]
     found = Counter(t[i:i + depth] for t in data_all for i in range(len(t) - depth + 1))
@@ -129,6 +132,28 @@ def test_repeats_are_cut(docs, texts):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(text), gone.sum(), len(suffix_dedup.spans_of(gone)))
 
 
+def test_passage_in_many_surroundings(spark, monkeypatch):
+    """More runs share one marker than are compared in one place. All texts are made up for this test."""
+    monkeypatch.setattr(suffix_dedup, "COMPARED_BYTES", 20_000)
+    passage = "".join(chr(97 + i * i * 7 % 23) for i in range(97)) + "the end of it"
+    around = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(600)]
+    rows = [(i, around[i] + passage + around[-1 - i]) for i in range(300)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # then some partitions are empty
+    try:
+        found = suffix_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"), depth=100).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert all(passage.encode() not in r.kept and r.n_spans == 1 and 111 <= r.n_removed <= 120 for r in found)
+
+
+def test_whole_markers_are_never_parted():
+    rows = pd.DataFrame({"marker": np.repeat(np.arange(9), [1, 3, 1, 9, 2, 1, 1, 5, 1]), "region": [b"x" * 700_000] * 24})
+    frames = list(suffix_dedup.whole_markers(iter([rows.iloc[:0], rows.iloc[:7], rows.iloc[7:8], rows.iloc[8:]])))
+    assert pd.concat(frames)["marker"].tolist() == rows["marker"].tolist() and len(frames) > 4
+    assert not any(set(a["marker"]) & set(b["marker"]) for a, b in zip(frames, frames[1:]))
+    assert not list(suffix_dedup.whole_markers(iter([])))
+
+
 def test_base_score_counts_exactly(docs, texts):
     rows = language_model.score_texts(docs, F.expr("doc_id % 7 != 2")).where(f"{ROW}.doc_id is not null").collect()
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
@@ -232,4 +257,3 @@ def test_empty_tables(empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
     model = toxicity.learn_toxicity(empty, empty.selectExpr("doc_id", "1 as toxic"))
     assert model.terms == [] and model.score(["any"])[0] < 0.3
-    assert hashlib.sha256(b"").hexdigest()
