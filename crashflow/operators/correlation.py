@@ -23,7 +23,10 @@ SEP = "\u0002"
 
 def crash_key(signature="signature", reason="reason") -> Column:
     """Signature plus reason, or `(no signature)`."""
-    s = F.col(signature)
+    return crash_key_of(F.col(signature), reason)
+
+
+def crash_key_of(s: Column, reason="reason") -> Column:
     return F.when(s.isNull() | (s == ""), F.lit(NO_SIGNATURE)).otherwise(
         F.concat(s, F.lit("|"), F.coalesce(F.col(reason), F.lit("")))
     )
@@ -248,6 +251,61 @@ def version_correlation(archive: DataFrame, min_crashes: int = 10, min_diff_perc
     )
 
 
+def condensed_key() -> Column:
+    """The crash key with signatures like `hang | module.dll@0x1f` condensed to `module.dll`."""
+    module = F.regexp_extract("signature", r"(\S+)@0x[0-9a-fA-F]+$", 1)
+    return crash_key_of(F.when(module != "", module).otherwise(F.col("signature")))
+
+
+def correlations_by_os_version(archive: DataFrame, labels: DataFrame, min_crashes: int = 10, min_diff_percent: int = 5) -> DataFrame:
+    """Modules and add-ons over-represented in a condensed signature on one OS version, with every version of the item seen there.
+
+    `labels` (feature, kind, label) names add-ons by id and Mac modules by debug
+    id. The archive is parsed once and reduced to counts per OS version, key and
+    item; both the test and the version shares come from those counts.
+    """
+    os = F.when(F.col("os_name") == "Linux", "Linux").otherwise(
+        F.concat("os_name", F.lit(" "), F.coalesce("os_version", F.lit("Unknown OS Version"))))
+    d = processed_docs(archive).select(
+        os.alias("os"), condensed_key().alias("key"), (F.col("os_name") == "Windows NT").alias("_windows"), "addons", module_lines().alias("_mods"))
+
+    def item(kind: str, name: Column, version: Column) -> Column:
+        return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("item"), name, F.lit("item_version"), version)
+
+    versions = F.array_distinct(F.concat(
+        F.transform(F.filter("_mods", lambda f: F.get(f, 1) != ""), lambda f: item("module", F.get(f, 1), module_version(f, None, F.col("_windows")))),
+        F.transform(F.filter(F.coalesce("addons", F.array().cast("array<array<string>>")), lambda a: F.get(a, 0).isNotNull()),
+                    lambda a: item("addon", F.get(a, 0), F.coalesce(F.get(a, 1), F.lit("")))),
+    ))
+    names = F.array_distinct(F.transform("_versions", lambda v: F.concat_ws(SEP, v["kind"], v["item"])))
+    d = d.withColumn("_versions", versions).select("os", "key", "_versions", F.concat(F.array(F.lit(None).cast("string")), names).alias("_names"))
+    # One row per crash and name (NULL for the crash itself), and one per crash, name and version.
+    counted = F.concat(
+        F.transform("_names", lambda n: F.struct(n.alias("name"), F.lit(False).alias("versioned"), F.lit(None).cast("string").alias("item_version"))),
+        F.transform("_versions", lambda v: F.struct(
+            F.concat_ws(SEP, v["kind"], v["item"]).alias("name"), F.lit(True).alias("versioned"), v["item_version"].alias("item_version"))))
+    per = reuse(d.select("os", "key", F.explode(counted).alias("_c")).groupBy("os", "key", "_c.name", "_c.versioned", "_c.item_version")
+                .agg(F.count(F.lit(1)).alias("sig_count")))
+    hits = _correlation_from_counts(
+        per.where("not versioned").select(F.col("os").alias("os_name"), "key", "name", "sig_count"), "name", min_crashes, min_diff_percent,
+    ).select(F.col("os_name").alias("os"), "key", "name", "key_crashes", "os_crashes")
+    in_key = per.where("versioned").drop("versioned")
+    on_os = in_key.groupBy("os", "name", "item_version").agg(F.sum("sig_count").alias("os_count"))
+    own = in_key.select(*[F.col(c).alias(f"_k_{c}") for c in in_key.columns])
+    same = (F.col("os") == F.col("_k_os")) & (F.col("key") == F.col("_k_key")) & (F.col("name") == F.col("_k_name")) & F.col(
+        "item_version").eqNullSafe(F.col("_k_item_version"))
+    parts = F.split("name", SEP, 2)
+    found = hits.join(on_os, ["os", "name"]).join(own, same, "left").select(
+        "os", "key", parts[0].alias("kind"), parts[1].alias("item"), "item_version",
+        F.coalesce("_k_sig_count", F.lit(0)).cast("bigint").alias("sig_count"), "key_crashes", "os_count", "os_crashes")
+    feature = F.when(F.col("kind") == "addon", F.col("item")).when(F.col("os").startswith("Mac OS X "), F.col("item_version"))
+    label_kind = F.when(F.col("kind") == "addon", "addon").otherwise("debug_id")
+    names = labels.select(F.col("feature").alias("_feature"), F.col("kind").alias("_kind"), "label")
+    return found.join(names, (feature == F.col("_feature")) & (label_kind == F.col("_kind")), "left").select(
+        "os", "key", "kind", "item", "item_version", "label", "sig_count", (F.col("sig_count") / F.col("key_crashes")).alias("sig_share"),
+        "os_count", (F.col("os_count") / F.col("os_crashes")).alias("os_share"))
+
+
 def correlation_report(archive: DataFrame, day: str, product: str, version: str, os_name: str,
                        signature: str | None = None, top: int = 300, min_crashes: int = 10) -> DataFrame:
     """One nested row per signature key (one given key, or the `top` busiest) for a day, product, version and OS:

@@ -231,17 +231,11 @@ def daily_active_users(adu: DataFrame, versions: DataFrame, builds: DataFrame, s
     summed = matched.groupBy("product_version_id", "adu_date", "os_short").agg(
         F.sum("adu_count").cast("bigint").alias("adu")
     )
+    first = F.greatest("build_date", F.lit(start).cast("date"))
+    last = F.least(F.date_add("sunset_date", 1), F.date_sub(F.lit(end).cast("date"), 1))
     spine = (
-        pv.select(
-            "product_version_id",
-            F.explode(
-                F.sequence(
-                    F.greatest("build_date", F.lit(start).cast("date")),
-                    F.least(F.date_add("sunset_date", 1), F.date_sub(F.lit(end).cast("date"), 1)),
-                )
-            ).alias("adu_date"),
-        )
-        .filter((F.col("adu_date") >= F.lit(start).cast("date")) & (F.col("adu_date") < F.lit(end).cast("date")))
+        pv.filter(first <= last)  # a sequence with its ends swapped would run backwards
+        .select("product_version_id", F.explode(F.sequence(first, last)).alias("adu_date"))
         .withColumn("os_short", F.explode(F.array(*[F.lit(s) for s, _ in OS_PLATFORMS])))
     )
     return spine.join(summed, ["product_version_id", "adu_date", "os_short"], "left").select(

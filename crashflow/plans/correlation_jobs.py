@@ -35,6 +35,12 @@ def version_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr.version_correlation(_archive(spark, data_dir))
 
 
+def correlations_by_os_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which modules and add-ons stand out in a crash on one version of an operating system?"""
+    t = Tables(spark, data_dir)
+    return corr.correlations_by_os_version(t.processed_crashes, t.feature_labels)
+
+
 def correlation_report_job(spark: SparkSession, data_dir: str, day: str = "2026-03-10", product: str = "Nimbus",
                            version: str = "6.0", os_name: str = "Windows NT") -> DataFrame:
     return corr.correlation_report(_archive(spark, data_dir), day, product, version, os_name, min_crashes=1)
@@ -70,6 +76,44 @@ ORDER BY 1, 2, 3
 """
 
 
+CORRELATIONS_BY_OS_VERSION_SQL = f"""
+WITH {_DOCS_SQL.strip()},
+d AS (
+  SELECT uuid, header, addons, os_name = 'Windows NT' AS windows,
+         CASE WHEN os_name = 'Linux' THEN os_name ELSE os_name || ' ' || coalesce(j->>'os_version', 'Unknown OS Version') END AS os,
+         CASE WHEN signature IS NULL OR signature = '' THEN '(no signature)'
+              WHEN regexp_matches(signature, '[^\\s]@0x[0-9a-fA-F]+$') THEN regexp_extract(signature, '([^\\s]+)@0x[0-9a-fA-F]+$', 1) || '|' || coalesce(reason, '')
+              ELSE signature || '|' || coalesce(reason, '') END AS key
+  FROM hdr
+),
+m AS (SELECT uuid, os, key, windows, string_split(unnest(list_filter(header, lambda x: starts_with(x, 'Module|'))), '|') AS f FROM d),
+a AS (SELECT uuid, os, key, unnest(addons) AS f FROM d),
+items AS (
+  SELECT DISTINCT uuid, os, key, 'module' AS kind, f[2] AS item, nullif(CASE WHEN windows THEN f[3] ELSE f[5] END, '') AS item_version FROM m WHERE f[2] <> ''
+  UNION ALL
+  SELECT DISTINCT uuid, os, key, 'addon', f[1], coalesce(f[2], '') FROM a WHERE f[1] IS NOT NULL
+),
+keys AS (SELECT os, key, count(*) AS n FROM d GROUP BY ALL),
+systems AS (SELECT os, count(*) AS n FROM d GROUP BY ALL),
+in_key AS (SELECT os, key, kind, item, count(DISTINCT uuid) AS n FROM items GROUP BY ALL),
+on_os AS (SELECT os, kind, item, count(DISTINCT uuid) AS n FROM items GROUP BY ALL),
+hits AS (
+  SELECT k.os, k.key, i.kind, i.item, k.n AS key_n, s.n AS os_n
+  FROM in_key i JOIN keys k USING (os, key) JOIN on_os o USING (os, kind, item) JOIN systems s USING (os)
+  WHERE k.n >= 10 AND 100 * (i.n * s.n - o.n * k.n) >= 5 * k.n * s.n
+),
+v_os AS (SELECT os, kind, item, item_version, count(*) AS n FROM items GROUP BY ALL),
+v_key AS (SELECT os, key, kind, item, item_version, count(*) AS n FROM items GROUP BY ALL)
+SELECT h.os, h.key, h.kind, h.item, v.item_version, l.label, CAST(coalesce(k.n, 0) AS BIGINT) AS sig_count,
+       coalesce(k.n, 0) / h.key_n AS sig_share, CAST(v.n AS BIGINT) AS os_count, v.n / h.os_n AS os_share
+FROM hits h JOIN v_os v USING (os, kind, item)
+LEFT JOIN v_key k ON k.os = h.os AND k.key = h.key AND k.kind = h.kind AND k.item = h.item AND k.item_version IS NOT DISTINCT FROM v.item_version
+LEFT JOIN feature_labels l
+  ON (h.kind = 'addon' AND l.kind = 'addon' AND l.feature = h.item)
+  OR (h.kind = 'module' AND l.kind = 'debug_id' AND h.os LIKE 'Mac OS X %' AND l.feature = v.item_version)
+"""
+
+
 def frame_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr.frame_frequency(_archive(spark, data_dir), "Nimbus")
 

@@ -13,7 +13,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.common import day_of, in_range, os_short, reuse
+from crashflow.functions.common import day_of, global_row_index, in_range, os_short, reuse
+from crashflow.functions.urls import clean_os_version
 from crashflow.functions.versions import version_sort_key
 from crashflow.operators import correlation as corr
 from crashflow.operators import dimensions as dim
@@ -78,23 +79,32 @@ def process_submissions(spark: SparkSession, raw: DataFrame, reports: DataFrame,
     return spark.read.parquet(f"{out_dir}/reports")
 
 
-def reprocess_broken(spark: SparkSession, raw: DataFrame, reports: DataFrame, since: str, broken, table_path: str,
-                     stage_path: str) -> DataFrame:
+def reprocess_broken(spark: SparkSession, raw: DataFrame, reports: DataFrame, jobs: DataFrame, since: str, broken,
+                     table_path: str, stage_path: str) -> DataFrame:
     """Processes again the crashes never processed or processed badly, and replaces their stored reports.
 
-    `table_path` holds the stored reports partitioned by `report_day`; a
-    reprocessed crash keeps the processing time of its latest stored report and
-    replaces that row.
+    Badly processed are stored reports that fit `broken` and crashes whose
+    latest finished job in `jobs` failed. `table_path` holds the stored reports
+    partitioned by `report_day`. A replaced report keeps its processing time, its
+    `id` and every other stored value that processing does not derive; a crash
+    stored for the first time gets the next free `id`.
     """
     todo = proc.select_for_reprocessing(raw, reports, since, broken)
+    finished = jobs.where("success is not null").groupBy("uuid").agg(F.max_by("success", F.struct("completed", "id")).alias("_fine"))
+    failed = finished.where("not _fine").select("uuid").join(todo, "uuid", "left_anti").withColumn("reason", F.lit("failed job"))
+    todo = reuse(todo.unionByName(failed))
     again = new_submissions(raw.join(todo.select("uuid"), "uuid", "left_semi"), reports.limit(0))
-    stored_time = reports.groupBy("uuid").agg(F.max("date_processed").alias("_stored"))
-    fresh = reports_from_processed(proc.process_crashes(again)).drop("report_day").join(stored_time, "uuid", "left")
-    fresh = fresh.withColumn("date_processed", F.coalesce("_stored", "date_processed")).drop("_stored")
-    stored_cols = spark.read.parquet(table_path).columns
-    aligned = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c) for c in stored_cols if c != "report_day"])
-    aligned = aligned.select(*[F.col(c).cast(t) for c, t in spark.read.parquet(table_path).drop("report_day").dtypes])
-    sinks.upsert_reports(spark, table_path, aligned, stage_path)
+    table = spark.read.parquet(table_path)
+    latest = table.join(todo.select("uuid"), "uuid", "left_semi").groupBy("uuid").agg(
+        F.max_by(F.struct(*table.columns), F.struct("date_processed", "id")).alias("_stored"))
+    fresh = reuse(reports_from_processed(proc.process_crashes(again)).drop("report_day").join(latest, "uuid", "left"))
+    derived = [c for c in fresh.columns if c not in ("_stored", "date_processed")]
+    aligned = fresh.withColumn("date_processed", F.coalesce("_stored.date_processed", "date_processed")).select(*[
+        (F.col(c) if c in (*derived, "date_processed") else F.col(f"_stored.{c}")).cast(kind).alias(c)
+        for c, kind in table.drop("report_day").dtypes])
+    last_id = table.agg(F.max("id")).first()[0] or 0
+    numbered = global_row_index(aligned.where("id is null"), [], ["uuid"]).withColumn("id", F.col("_rn") + last_id + 1)
+    sinks.upsert_reports(spark, table_path, aligned.where("id is not null").unionByName(numbered.select(*aligned.columns)), stage_path)
     return spark.read.parquet(table_path).join(todo, "uuid", "left_semi")
 
 
@@ -106,7 +116,7 @@ def refresh_facts(spark: SparkSession, t: Tables, out_dir: str, first_day: str,
     """Recomputes the daily signature, crash and user facts for `[first_day, last_day]`, optionally one product.
 
     Facts of other days are left alone (only those day partitions are
-    overwritten); with a product given, the fact tables must already exist
+    overwritten, and a day without facts is emptied); with a product given, the fact tables must already exist
     under `out_dir` and the other products' rows of those days are carried
     over from them, so a rerun is idempotent.  `versions` is the catalogue to
     count by, by default the stored one.
@@ -139,7 +149,7 @@ def refresh_facts(spark: SparkSession, t: Tables, out_dir: str, first_day: str,
             stage = scratch_path(spark, f"{name}-carry")
             others.write.mode("overwrite").parquet(stage)
             df = df.unionByName(spark.read.parquet(stage).select(*df.columns))
-        sinks.write_partitioned(df, path, "day")
+        sinks.replace_days(reuse(df), path, "day", first_day, last_day)
         counts.append(spark.read.parquet(path).groupBy("day").count().withColumn("fact", F.lit(name)))
     out = counts[0]
     for c in counts[1:]:
@@ -356,6 +366,84 @@ def write_daily_export(t: Tables, day: str, out_path: str) -> DataFrame:
     return private
 
 
+def duplicates_of(reports: DataFrame, every: DataFrame) -> DataFrame:
+    """`find_duplicates` over all of `every`, for the uuids of `reports` only.
+
+    Repeat submissions share a key, so only reports with a key of one of the
+    wanted crashes are compared.
+    """
+    keyed = every.withColumn("_key", ranking.duplicate_key())
+    keys = keyed.join(reports.select("uuid").distinct(), "uuid", "left_semi").select("_key").distinct()
+    return ranking.find_duplicates(keyed.join(keys, "_key", "left_semi").drop("_key"))
+
+
+def daily_crash_file(t: Tables, day: str) -> DataFrame:
+    """Every crash processed on `day` with all columns that the project publishes, in time order.
+
+    Text columns have no line breaks and show a missing value as `\\N`.
+    """
+    next_day = str(date.fromisoformat(day) + timedelta(days=1))
+    reports = reuse(t.crash_reports.filter(in_range("date_processed", day, next_day)))
+
+    def listed(values: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.collect_set(values)).cast("array<string>"), ",")
+
+    branches = t.release_builds.groupBy(F.lower("product_name").alias("_product"), F.col("version").alias("_version")).agg(
+        listed(F.col("repository")).alias("branch"))
+    bug_lists = t.bug_links.groupBy(F.col("signature").alias("_signature")).agg(listed(F.col("bug_id")).alias("bug_list"))
+    family = F.substring("product_os_platform", 1, 3)
+    adu = t.adu_counts.filter(F.col("adu_date") == F.lit(next_day).cast("date")).groupBy(
+        F.col("product_name").alias("_product"), F.col("product_version").alias("_version"),
+        F.when(F.col("product_os_platform") == "Darwin", "Mac").otherwise(family).alias("_family"), F.col("product_os_version").alias("_os_version"),
+    ).agg(F.sum("adu_count").alias("_users"))
+    systems = reports.select("product", "version", "os_name", "os_version").distinct()
+    users = systems.join(
+        adu, (F.col("product") == F.col("_product")) & (F.col("version") == F.col("_version"))
+        & (F.substring("os_name", 1, 3) == F.col("_family")) & F.col("os_version").contains(F.col("_os_version")),
+    ).groupBy(F.struct("product", "version", "os_name", "os_version").alias("_system")).agg(F.sum("_users").cast("bigint").alias("adu_count"))
+    wide = (
+        reports.join(branches, (F.lower("product") == F.col("_product")) & (F.col("version") == F.col("_version")), "left")
+        .join(bug_lists, F.col("signature") == F.col("_signature"), "left")
+        .join(users, F.struct("product", "version", "os_name", "os_version") == F.col("_system"), "left")
+        .join(duplicates_of(reports, t.crash_reports), "uuid", "left")
+    )
+
+    def text(column: F.Column) -> F.Column:
+        """No white space at the ends, no carriage returns, ` | ` for a line feed."""
+        trimmed = F.regexp_replace(F.coalesce(column, F.lit("\\N")), r"^[ \t-\r]+|[ \t-\r]+$", "")
+        return F.replace(F.replace(trimmed, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(" | "))
+
+    made = {
+        "client_crash_date": F.date_format("client_crash_date", "yyyyMMddHHmm"),
+        "date_processed": F.date_format("date_processed", "yyyyMMddHHmm"),
+        "branch": F.coalesce("branch", F.lit("")),
+        "bug_list": F.coalesce("bug_list", F.lit("")),
+        "cpu_info": F.concat("cpu_name", F.lit(" | "), "cpu_info"),
+        "os_version": clean_os_version("os_name", "os_version"),
+        "user_comments": F.translate("user_comments", "\t", " "),
+        "email": F.when(F.col("email").contains("@"), "yes").otherwise(""),
+        "addons_checked": F.when(F.col("addons_checked"), "checked").when(~F.col("addons_checked"), "not").otherwise("[unknown]"),
+    }
+    numbers = ("last_crash", "uptime", "adu_count", "install_age")
+    ordered = wide.orderBy(wide["date_processed"], "uuid", "id")
+    return ordered.select(*[F.col(c) if c in numbers else text(made.get(c, F.col(c))).alias(c) for c in CRASH_FILE_COLUMNS])
+
+
+CRASH_FILE_COLUMNS = [
+    "uuid", "signature", "url", "client_crash_date", "date_processed", "last_crash", "product", "version", "build", "branch", "os_name",
+    "os_version", "cpu_info", "address", "bug_list", "user_comments", "uptime", "email", "adu_count", "topmost_filenames", "addons_checked",
+    "flash_version", "hangid", "reason", "process_type", "app_notes", "install_age", "duplicate_of", "release_channel",
+]
+
+
+def write_daily_crash_file(t: Tables, day: str, out_path: str) -> DataFrame:
+    """Writes the day's crash file as gzipped tab-separated text, and a public copy without URLs and addresses; returns its rows."""
+    rows = reuse(daily_crash_file(t, day))
+    sinks.write_tsv_gz(rows, f"{out_path}/internal")
+    sinks.write_tsv_gz(rows.withColumn("url", F.lit("URL (removed)")).withColumn("email", F.lit("")), f"{out_path}/public")
+    return rows
+
+
 # ---------------------------------------------------------------- archive analysis
 
 

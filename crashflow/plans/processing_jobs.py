@@ -259,20 +259,22 @@ SELECT uuid, submitted, CAST(pos AS INTEGER) AS pos, substr(regexp_extract(entry
 FROM u WHERE regexp_matches(entry, '^([^:]*):(.*)$')
 """
 
-OS_DIMENSION_SQL = """
-WITH v AS (
+# Every reported operating system version and its cleaned form.
+OS_VERSIONS_SQL = """
+SELECT DISTINCT os_name, os_version,
+       CASE WHEN os_name IS DISTINCT FROM 'Linux' OR os_version IS NULL THEN os_version
+            WHEN version = '' THEN ''
+            WHEN arch = '' THEN version || ' ?arch?'
+            ELSE version || ' ' || arch END AS clean
+FROM (
   SELECT os_name, os_version, regexp_extract(os_version, '^0\\.0\\.0 [lL]inux ([0-9.]+[0-9])', 1) AS version,
          regexp_extract(os_version, '^0\\.0\\.0 [lL]inux [0-9.]+[0-9].*(i586|i686|sun4u|i86pc|x86_64)', 1, 's') AS arch
   FROM crash_reports
 )
-SELECT DISTINCT os_name,
-       CASE WHEN os_name IS DISTINCT FROM 'Linux' OR os_version IS NULL THEN os_version
-            WHEN version = '' THEN ''
-            WHEN arch = '' THEN version || ' ?arch?'
-            ELSE version || ' ' || arch END AS os_version
-FROM v
 """
 
+OS_DIMENSION_SQL = f"SELECT DISTINCT os_name, clean AS os_version FROM ({OS_VERSIONS_SQL.strip()})"
+
 NORMALIZE_REPORTS_SQL = """
 WITH m AS (
   SELECT uuid, submitted, meta_json AS j FROM raw_crashes WHERE json_valid(meta_json) AND json_type(meta_json) = 'OBJECT'

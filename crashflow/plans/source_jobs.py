@@ -203,3 +203,48 @@ SELECT uuid, submitted,
        CAST(dump_bytes AS BIGINT) AS dump_bytes, stackwalk, NOT ok AS bad
 FROM r
 """
+
+
+def import_builds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which builds on the build server does the release feed lack? They are added to a copy of the feed."""
+    t = Tables(spark, data_dir)
+    feed = scratch_path(spark, "release-builds")
+    t.release_builds.write.parquet(feed)
+    return bld.import_builds(spark, t.build_files, feed, scratch_path(spark, "skipped-build-files"))
+
+
+IMPORT_BUILDS_SQL = r"""
+WITH f AS (
+  SELECT path, coalesce(content, '') AS content,
+         regexp_extract(path, '^([^/]+/nightly/[^/]+)-candidates/build[^/]*/', 1) AS candidate,
+         regexp_extract(path, '-candidates/(build[^/]*)/', 1) AS folder
+  FROM build_files
+),
+g AS (SELECT *, max(folder) OVER (PARTITION BY candidate) AS last_folder FROM f),
+nightly AS (
+  SELECT path, string_split(path, '/')[1] AS product,
+         regexp_extract(string_split(path, '/')[4], '^[^-]+-(.+)\.en-US\.(win32|macosx|linux-i686|linux-x86_64)\.txt$', ['version', 'platform']) AS n,
+         list_filter(regexp_split_to_array(content, '\s+'), lambda w: w <> '') AS words
+  FROM g WHERE regexp_full_match(path, '[^/]+/nightly/latest-[^/]+/[^/]+\.en-US\.(win32|macosx|linux-i686|linux-x86_64)\.txt')
+    AND starts_with(string_split(path, '/')[4], string_split(path, '/')[1] || '-')
+),
+info AS (
+  SELECT path, string_split(path, '/')[1] AS product, regexp_extract(path, '/([^/]+)-candidates/', 1) AS v,
+         regexp_extract(path, '/([^/]+)_info\.txt$', 1) AS platform, regexp_extract(content, 'buildID=([0-9]+)', 1) AS id
+  FROM g WHERE folder = last_folder
+    AND regexp_full_match(path, '[^/]+/nightly/[^/]+-candidates/build[^/]*/(win32|macosx|linux-i686|linux-x86_64)_info\.txt')
+),
+b AS (
+  SELECT path, product, n.version AS version, n.platform AS platform, TRY_CAST(words[1] AS BIGINT) AS build_id, 'Nightly' AS build_type,
+         CAST(NULL AS INTEGER) AS beta_number, list_transform(words[2:], lambda u: string_split(rtrim(u, '/'), '/')[-1]) AS changesets
+  FROM nightly
+  UNION ALL
+  SELECT path, product, regexp_replace(v, 'b[0-9]+$', ''), platform, TRY_CAST(id AS BIGINT),
+         CASE WHEN regexp_matches(v, 'b[0-9]+$') THEN 'Beta' ELSE 'Release' END, TRY_CAST(regexp_extract(v, 'b([0-9]+)$', 1) AS INTEGER), []
+  FROM info
+)
+SELECT * FROM b WHERE build_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM release_builds r
+  WHERE lower(r.product_name) = lower(b.product) AND r.version = b.version AND r.platform = b.platform AND r.build_id = b.build_id
+    AND (b.build_type = 'Nightly' OR (lower(r.build_type) = lower(b.build_type) AND r.beta_number IS NOT DISTINCT FROM b.beta_number)))
+"""

@@ -1,9 +1,12 @@
 """Archive analytics checked against independent SQL over the sample tables."""
 
+import os
+
+import duckdb
 import pytest
 
 from crashflow.plans import correlation_jobs as j
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
     (j.module_list_job, j.MODULE_LIST_SQL),
@@ -21,6 +24,17 @@ def test_correlation_matches_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
 
 
+def test_correlations_by_os_version_match_sql(spark):
+    """Few crashes share a key on one OS version, so this needs the largest sample."""
+    folder = os.path.join(data_root(), "sf0.1")
+    con = duckdb.connect()
+    for name in ("processed_crashes", "feature_labels"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    found = j.correlations_by_os_version_job(spark, folder)
+    assert found.where("label is not null").count() > 0
+    assert_matches_sql(found, con, j.CORRELATIONS_BY_OS_VERSION_SQL)
+
+
 MORE = [
     (j.module_correlation_job, j.MODULE_CORRELATION_SQL),
     (j.addon_correlation_job, j.ADDON_CORRELATION_SQL),

@@ -1,10 +1,14 @@
 """Pipelines: reference SQL where the result is fixed, invariants where it is not."""
 
+import datetime as dt
 import json
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from crashflow.plans import dimension_jobs, pipeline_jobs as j
+from crashflow.plans import dimension_jobs, pipeline_jobs as j, pipelines as pl
+from crashflow.session import scratch_path
+from crashflow.sources import sinks
 from crashflow.sources.tables import Tables
 from tests.conftest import assert_matches_sql, normalized_rows
 
@@ -28,10 +32,65 @@ def test_public_archive_has_no_personal_keys(spark, sf_dir):
         assert doc["uuid"] == r.uuid
 
 
-def test_refresh_is_idempotent(spark, sf_dir):
-    first = normalized_rows(j.refresh_facts_job(spark, sf_dir).collect())
-    second = normalized_rows(j.refresh_facts_job(spark, sf_dir).collect())
-    assert first == second
+def test_refresh_rewrites_only_its_days(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    given = {n: getattr(t, n) for n in ("crash_reports", "product_versions", "release_builds", "adu_counts")}
+    out = scratch_path(spark, "facts")
+
+    def facts():
+        return {name: normalized_rows(spark.read.parquet(f"{out}/{name}").collect()) for name in ("tcbs", "daily_crashes", "product_adu")}
+
+    pl.refresh_facts(spark, SimpleNamespace(**given), out, "2026-03-20", "2026-03-23")
+    first = facts()
+    pl.refresh_facts(spark, SimpleNamespace(**given), out, "2026-03-21", "2026-03-22")
+    assert facts() == first
+    # All reports of a day are withdrawn: its facts go, those of other days stay.
+    day = dt.date(2026, 3, 21)
+    given["crash_reports"] = given["crash_reports"].where(F.to_date("date_processed") != F.lit(day))
+    pl.refresh_facts(spark, SimpleNamespace(**given), out, "2026-03-21", "2026-03-22", "Nimbus")
+    after = facts()
+    nimbus = {r[0] for r in t.product_versions.where("product_name = 'Nimbus'").select("product_version_id").collect()}
+    columns = spark.read.parquet(f"{out}/tcbs").columns
+    at, version = columns.index("day"), columns.index("product_version_id")
+    gone = [r for r in first["tcbs"] if r[at] == day and r[version] in nimbus]
+    assert gone and after["tcbs"] == [r for r in first["tcbs"] if r not in gone]
+    pl.refresh_facts(spark, SimpleNamespace(**given), out, "2026-03-21", "2026-03-21")
+    assert facts()["tcbs"] == [r for r in first["tcbs"] if r[at] != day]
+
+
+def test_reprocessed_reports_keep_what_processing_does_not_derive(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    # Some submissions were stored before; their jobs failed.
+    again = t.raw_crashes.where("meta_json like '{%}'").select("uuid", "submitted").dropDuplicates(["uuid"]).orderBy("uuid").limit(20)
+    stored = t.crash_reports.join(again, "uuid", "left_anti").unionByName(
+        again.select("uuid", F.col("submitted").alias("date_processed"), F.monotonically_increasing_id().alias("id"), F.lit("own").alias("user_id"))
+        .withColumn("id", F.col("id") + 10**9), allowMissingColumns=True)
+    table = scratch_path(spark, "reports")
+    sinks.write_partitioned(stored.withColumn("report_day", F.to_date("date_processed")), table)
+    stored = spark.read.parquet(table).drop("report_day")
+    n_before = stored.count()
+    before = {r.uuid: r for r in stored.join(again.select("uuid"), "uuid", "left_semi").collect()}
+    jobs = again.select(F.lit(1).alias("id"), "uuid", F.col("submitted").alias("completed"), F.lit(False).alias("success"))
+    pl.reprocess_broken(spark, t.raw_crashes, stored, jobs, "2026-03-27", F.lit(False), table, scratch_path(spark, "stage"))
+    after = spark.read.parquet(table)
+    replaced = {r.uuid: r for r in after.where("id >= 1000000000 and product is not null").collect() if r.uuid in before}
+    assert replaced
+    for uuid, r in replaced.items():
+        assert (r.id, r.user_id, r.date_processed) == (before[uuid].id, "own", before[uuid].date_processed)
+    counts = after.agg(F.count(F.lit(1)), F.count("id"), F.countDistinct("id")).first()
+    assert counts[0] == counts[1] == counts[2] > n_before
+
+
+def test_daily_crash_file_and_its_public_copy(spark, sf_dir, duck):
+    assert_matches_sql(j.daily_crash_file_job(spark, sf_dir), duck, j.DAILY_CRASH_FILE_SQL)
+    out = scratch_path(spark, "crash-file")
+    rows = pl.write_daily_crash_file(Tables(spark, sf_dir), "2026-03-18", out).collect()
+    read = spark.read.option("header", True).option("sep", "\t")
+    assert read.csv(f"{out}/internal").columns == read.csv(f"{out}/public").columns == pl.CRASH_FILE_COLUMNS
+    public = read.csv(f"{out}/public").collect()
+    assert len(public) == len(rows) and {r.url for r in public} == {"URL (removed)"} and {r.email for r in public} == {None}
+    times = [r.date_processed for r in rows]
+    assert times == sorted(times)
 
 
 def test_signatures_from_archived_dumps(spark, sf_dir):

@@ -3,6 +3,8 @@
 import pytest
 
 from crashflow.plans import source_jobs as j
+from crashflow.session import scratch_path
+from crashflow.sources import builds
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -12,6 +14,7 @@ CASES = [
     (j.ingest_builds_job, j.INGEST_BUILDS_SQL),
     (j.sample_crashes_job, j.SAMPLE_CRASHES_SQL),
     (j.apply_retention_job, j.APPLY_RETENTION_SQL),
+    (j.import_builds_job, j.IMPORT_BUILDS_SQL),
 ]
 
 
@@ -40,3 +43,29 @@ def test_fetch_crashes_links_equal_full_duplicate_search(spark, sf_dir):
     want = got.select("uuid").join(full, "uuid", "left").select("uuid", "duplicate_of").distinct()
     assert got.filter(F.col("duplicate_of").isNotNull()).count() > 0
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
+
+
+def test_importing_builds_twice_adds_them_once(spark):
+    """Paths and build ids are made up for this test."""
+    files = spark.createDataFrame([
+        ("kite/nightly/latest-main/kite-9.0a1.en-US.win32.txt", "20260301010101\nhttp://x.test/rev/ab/\nhttp://x.test/rev/cd"),
+        ("kite/nightly/latest-main/kite-9.0a1.en-US.amiga.txt", "20260301010101"),
+        ("kite/nightly/latest-main/ember-9.0a1.en-US.win32.txt", "20260301010101"),
+        ("kite/nightly/latest-main/kite-9.0a1.en-US.macosx.txt", "soon"),
+        ("kite/nightly/8.0b2-candidates/build1/win32_info.txt", "buildID=20260201010101"),
+        ("kite/nightly/8.0b2-candidates/build2/macosx_info.txt", "buildID=20260202010101"),
+        ("kite/nightly/7.0-candidates/build9/win32_info.txt", "buildID=20260101010101"),
+        ("kite/nightly/6.0-candidates/build1/win32_info.txt", "buildID=20250101010101"),
+        ("kite/nightly/6.0-candidates/build2/win32.zip", None),
+    ], "path string, content string")
+    feed, skipped = scratch_path(spark, "feed"), scratch_path(spark, "skipped")
+    spark.createDataFrame([("Kite", "7.0", "win32", 20260101010101, "release", None, "main")],
+                          "product_name string, version string, platform string, build_id long, build_type string, beta_number int, repository string").write.parquet(feed)
+    added = {r.path.split("/")[-1]: r for r in builds.import_builds(spark, files, feed, skipped).collect()}
+    assert set(added) == {"kite-9.0a1.en-US.win32.txt", "macosx_info.txt"}
+    assert added["kite-9.0a1.en-US.win32.txt"].changesets == ["ab", "cd"]
+    assert tuple(added["macosx_info.txt"])[1:7] == ("kite", "8.0", "macosx", 20260202010101, "Beta", 2)
+    assert builds.import_builds(spark, files, feed, skipped).count() == 0
+    assert spark.read.parquet(feed).count() == 3
+    reasons = {tuple(r) for r in spark.read.parquet(skipped).groupBy("reason").count().collect()}
+    assert reasons == {("not a build description", 3), ("no build id", 1), ("built again later", 2)}
