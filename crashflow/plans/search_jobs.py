@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashflow.functions.common import in_range
+from crashflow.operators import dump_index, search
 from crashflow.operators import processing as proc
-from crashflow.operators import search
 from crashflow.operators.dimensions import resolve_versions
 from crashflow.operators.search import Criteria
 from crashflow.plans.ranking_jobs import HOT_SIGNATURE
 from crashflow.plans.sql_fragments import RESOLVED_REPORTS_SQL
+from crashflow.session import scratch_path
 from crashflow.sources.tables import Tables
 
 
@@ -199,3 +200,30 @@ SELECT s.signature, CAST(w AS BIGINT) AS win_count, CAST(m AS BIGINT) AS mac_cou
        CASE WHEN w >= m AND w >= l THEN 'Windows' WHEN m >= l THEN 'Mac' ELSE 'Linux' END AS dominant_os, t.pv AS top_version
 FROM s JOIN t USING (signature)
 """
+
+
+# What a crash analyst looks for: an injecting module, the Flash player, garbage collection.
+DUMP_SEARCHES = {"hook": ["EvilHook"], "flash": ["NPSWF32", "libflashplayer"], "marker": ["GCMarker", "DrainStack"]}
+
+
+def search_dumps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which archived crashes name these modules or functions anywhere in their stack text?"""
+    index = scratch_path(spark, "dump-index")
+    dump_index.index_dumps(Tables(spark, data_dir).processed_crashes, index)
+    return dump_index.search_dumps(spark, index, DUMP_SEARCHES)
+
+
+SEARCH_DUMPS_SQL = """
+WITH d AS (
+  SELECT processed_json AS j FROM processed_crashes WHERE json_valid(processed_json) AND json_type(processed_json) = 'OBJECT'
+),
+w AS (
+  SELECT j->>'uuid' AS uuid, TRY_CAST(j->>'date_processed' AS TIMESTAMP) AS date_processed, j->>'product' AS product, j->>'version' AS version,
+         j->>'signature' AS signature,
+         list_transform(regexp_extract_all(concat_ws(chr(10), j->>'signature', j->>'dump'), '[\\p{L}\\p{Nd}]+'), lambda x: lower(x)) AS words
+  FROM d
+),
+s AS (SELECT * FROM (VALUES ('hook', ['evilhook']), ('flash', ['libflashplayer', 'npswf32']), ('marker', ['drainstack', 'gcmarker'])) t(search, terms))
+SELECT search, uuid, date_processed, product, version, signature, list_filter(terms, lambda t: list_contains(words, t)) AS terms
+FROM w, s WHERE list_has_any(words, terms)
+"""
