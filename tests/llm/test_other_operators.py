@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from crashflow.llm import chat, neighbours, url_filter
 
@@ -44,6 +45,19 @@ def test_url_rules_and_model(spark):
     assert (got[3][3], got[4][3]) == ("block", "allow")
     assert got[5][:3] == got[6][:3] == ("", "", None)
     assert url_filter.learn_urls(labelled.limit(0)) == "allow"
+    assert url_filter.judge_urls(pages.limit(0), rules, url_filter.learn_urls(labelled)).count() == 0
+
+
+def test_url_model_equals_its_sum(spark):
+    """The verdict is that of a plain sum over the distinct places of all n-grams."""
+    rng = np.random.default_rng(9)
+    model = url_filter.UrlModel(-0.1, tuple(rng.standard_normal(50).tolist()))
+    pages = spark.createDataFrame([(f"host{i}.test", f"/{i * i}") for i in range(200)] + [("", "")], "host string, path string")
+    rows = pages.select(url_filter.url_grams(F.col("host"), F.col("path")).alias("grams"), model.verdict(F.col("host"), F.col("path")).alias("verdict"))
+    hashes = {r.g: r.h for r in rows.select(F.explode("grams").alias("g")).distinct().select("g", F.hash("g").alias("h")).collect()}
+    for r in rows.collect():
+        total = model.constant + sum(model.weights[place] for place in {hashes[g] % 50 for g in r.grams})
+        assert r.verdict == ("block" if total > 0 else "allow")
 
 
 def test_neighbours_of_few_vectors_are_exact(spark):
