@@ -2,8 +2,11 @@
 
 import pytest
 
+from crashflow.operators import dump_index
 from crashflow.plans import search_jobs as j
-from tests.conftest import assert_matches_sql
+from crashflow.session import scratch_path
+from crashflow.sources.tables import Tables
+from tests.conftest import assert_matches_sql, normalized_rows
 
 CASES = [
     (j.filter_reports_job, j.FILTER_REPORTS_SQL),
@@ -26,3 +29,19 @@ def test_search_matches_sql(spark, sf_dir, duck, job, sql):
 def test_search_plugins_runs(spark, sf_dir):
     rows = j.search_plugins_job(spark, sf_dir).collect()
     assert all("flash" in ((r.plugin_name or "") + (r.plugin_filename or "")).lower() for r in rows)
+
+
+def test_dump_search_matches_sql(spark, sf_dir, duck):
+    assert_matches_sql(j.search_dumps_job(spark, sf_dir), duck, j.SEARCH_DUMPS_SQL)
+
+
+def test_dump_index_grows_by_new_documents_only(spark, sf_dir, capsys):
+    archive, index = Tables(spark, sf_dir).processed_crashes, scratch_path(spark, "dump-index")
+    first = dump_index.index_dumps(archive.where("uuid < '8'"), index)
+    rest = dump_index.index_dumps(archive, index)
+    assert first > 0 and rest > 0 and dump_index.index_dumps(archive, index) == 0
+    found = dump_index.search_dumps(spark, index, j.DUMP_SEARCHES)
+    assert normalized_rows(found.collect()) == normalized_rows(j.search_dumps_job(spark, sf_dir).collect())
+    found.explain()
+    words_scan = next(line for line in capsys.readouterr().out.splitlines() if "word#" in line and "FileScan" in line)
+    assert "PartitionFilters: [bucket" in words_scan and "In(word" in words_scan
