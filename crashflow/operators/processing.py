@@ -473,7 +473,7 @@ def process_crashes(raw: DataFrame, rules: SignatureRules = DEFAULT_RULES) -> Da
         F.lit("add-on entry without a version"),
     )
     stack_notes = F.array_compact(F.array(
-        F.when(F.col("_header.crashing_thread").isNull(), F.lit("No thread was identified as the cause of the crash")),
+        F.when(F.col("_header.crashing_thread").isNull(), F.lit("crashing thread unknown")),
         F.when(n == 0, F.lit("No frames for the crashing thread")),
         F.when(n > 100, F.lit("Only the first 100 frames of the crashing thread were kept")),
         F.when(F.col("_header.short_lines") > 0, F.lit("Cannot parse some header lines")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashflow.functions.common import reuse
 from crashflow.operators import correlation as corr
 from crashflow.operators import processing as proc
+from crashflow.session import scratch_path
 from crashflow.sources.tables import Tables
 
 
@@ -224,8 +225,10 @@ FROM s GROUP BY ALL
 """
 
 
-def dump_size_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _ = corr.dump_size_distribution(_archive(spark, data_dir))
+def dump_size_distribution_job(spark: SparkSession, data_dir: str, oversized_path: str | None = None) -> DataFrame:
+    """Sizes of raw and processed crashes per day; the ones over 20 MiB are listed in a table of their own."""
+    out, oversized = corr.dump_size_distribution(_archive(spark, data_dir))
+    oversized.write.mode("overwrite").parquet(oversized_path or scratch_path(spark, "oversized-dumps"))
     return out
 
 

@@ -29,6 +29,17 @@ from crashflow.sources.tables import Tables
 # ---------------------------------------------------------------- daily processing
 
 
+def store_normalized(raw: DataFrame, out_path: str) -> DataFrame:
+    """Stores typed reports, rejected submissions with their reason, and one row per note; returns the reports."""
+    spark = raw.sparkSession
+    good, rejected = proc.normalize_reports(reuse(proc.with_meta(raw)))
+    good.drop("meta", "dump", "stackwalk", "meta_json").write.mode("overwrite").parquet(f"{out_path}/reports")
+    rejected.write.mode("overwrite").parquet(f"{out_path}/rejected")
+    reports = spark.read.parquet(f"{out_path}/reports")
+    reports.select("uuid", "submitted", F.explode("notes").alias("note")).write.mode("overwrite").parquet(f"{out_path}/notes")
+    return reports
+
+
 def reports_from_processed(processed: DataFrame) -> DataFrame:
     """Flattens `process_crashes` output to report-table columns."""
     return processed.select(

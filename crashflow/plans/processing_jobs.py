@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crashflow.operators import dimensions as dim
 from crashflow.operators import processing as proc
+from crashflow.plans import pipelines as pl
+from crashflow.session import scratch_path
 from crashflow.sources.tables import Tables
 
 
@@ -38,8 +40,9 @@ FROM d
 """
 
 
-def normalize_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = proc.normalize_reports(proc.with_meta(_raw(spark, data_dir)))
+def normalize_reports_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Typed reports of all submissions; rejected ones and notes on changed values are stored beside them."""
+    good = pl.store_normalized(_raw(spark, data_dir), out_path or scratch_path(spark, "normalized"))
     return good.select(
         "uuid", "product", "version", "build", "client_crash_date", "uptime", "install_age", "build_date",
         "release_channel", "addons_checked", "url", "email",

@@ -18,18 +18,22 @@ from crashflow.sources import bugs, lookup, processed, raw, sinks
 from crashflow.sources.tables import Tables
 
 
-def read_raw_crashes_job(spark: SparkSession, data_dir: str, start: str = "2026-03-27", end: str = "2026-03-30") -> DataFrame:
-    r = raw.load_raw(spark, f"{data_dir}/raw_crashes.parquet")
-    return raw.read_raw_crashes(r, start, end, Observation("raw_crashes"))
-
-
-def read_processed_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = Tables(spark, data_dir).processed_crashes
-    d = processed.read_processed_crashes(
-        archive, "2026-03-01", "2026-03-15", product="Nimbus", os_name="Windows NT", os_version_prefix="6.1",
-        observation=Observation("processed_crashes"),
-    )
-    return d.select("uuid", "date_processed", "product", "version", "os_version", "signature", "addon_count", "dump_chars")
+def read_raw_crashes_job(spark: SparkSession, data_dir: str, start: str = "2026-03-27", end: str = "2026-03-30",
+                         out_path: str | None = None) -> DataFrame:
+    """Submissions of some days as typed rows; how many have unreadable annotations is stored beside them."""
+    counted = Observation("raw_crashes")
+    rows = raw.read_raw_crashes(raw.load_raw(spark, f"{data_dir}/raw_crashes.parquet"), start, end, counted)
+    return sinks.write_with_counts(rows, counted, out_path or scratch_path(spark, "raw-crashes"))
+
+
+def read_processed_crashes_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Archived crashes of one product and OS; how many documents were skipped as unreadable is stored beside them."""
+    counted = Observation("processed_crashes")
+    rows = processed.read_processed_crashes(
+        Tables(spark, data_dir).processed_crashes, "2026-03-01", "2026-03-15", product="Nimbus", os_name="Windows NT",
+        os_version_prefix="6.1", observation=counted,
+    ).select("uuid", "date_processed", "product", "version", "os_version", "signature", "addon_count", "dump_chars")
+    return sinks.write_with_counts(rows, counted, out_path or scratch_path(spark, "processed-crashes"))
 
 
 READ_PROCESSED_CRASHES_SQL = """

@@ -2,7 +2,7 @@
 
 import pytest
 
-from crashflow.plans import source_jobs as j
+from crashflow.plans import correlation_jobs, processing_jobs, source_jobs as j
 from crashflow.session import scratch_path
 from crashflow.sources import builds
 from tests.conftest import assert_matches_sql
@@ -69,3 +69,32 @@ def test_importing_builds_twice_adds_them_once(spark):
     assert spark.read.parquet(feed).count() == 3
     reasons = {tuple(r) for r in spark.read.parquet(skipped).groupBy("reason").count().collect()}
     assert reasons == {("not a build description", 3), ("no build id", 1), ("built again later", 2)}
+
+
+def test_what_is_left_out_is_stored_beside_the_result(spark, sf_dir, duck):
+    out = scratch_path(spark, "left-out")
+
+    def stored(path):
+        return spark.read.parquet(f"{out}/{path}")
+
+    def counts(path):
+        return {tuple(r) for r in stored(path).collect()}
+
+    object_like = "json_valid({0}) AND json_type({0}) = 'OBJECT'"
+    j.read_raw_crashes_job(spark, sf_dir, out_path=f"{out}/raw")
+    n, bad = duck.execute(f"""SELECT count(*), count(*) FILTER (WHERE NOT coalesce({object_like.format("meta_json")}, false)) FROM raw_crashes
+        WHERE submitted >= '2026-03-27' AND submitted < '2026-03-30'""").fetchone()
+    assert counts("raw/counts") == {("unreadable", bad), ("rows", n)}
+    j.read_processed_crashes_job(spark, sf_dir, out_path=f"{out}/processed")
+    n, bad = duck.execute(f"SELECT count(*), count(*) FILTER (WHERE NOT coalesce({object_like.format('processed_json')}, false)) FROM processed_crashes").fetchone()
+    assert counts("processed/counts") == {("skipped", bad), ("documents", n)}
+
+    good = processing_jobs.normalize_reports_job(spark, sf_dir, out_path=f"{out}/normal").count()
+    rejected, notes = stored("normal/rejected"), stored("normal/notes")
+    assert good + rejected.count() == spark.read.parquet(f"{sf_dir}/raw_crashes.parquet").count()
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} == {"unreadable annotations", "missing ProductName", "missing Version"}
+    assert notes.where("note like '%truncated to%'").count() > 0 and notes.where("note is null").count() == 0
+
+    sizes = correlation_jobs.dump_size_distribution_job(spark, sf_dir, f"{out}/oversized")
+    oversized = stored("oversized")
+    assert oversized.count() == sizes.agg({"over_20mib": "sum"}).first()[0] and oversized.where("size <= 20971520").count() == 0
