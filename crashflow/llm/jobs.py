@@ -29,10 +29,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Plain documents may be as short as one token, so a sequence may hold as many of them as it has tokens.
+PLAIN_TEXT = packing.Limits(tokens=2048, segments=2048, loss_tokens=2048)
+
+
 def pack_sequences_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Which training sequence, and which place in it, does each piece of a document get?"""
     docs = read_documents(spark, data_dir)
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), limits=PLAIN_TEXT)
 
 
 def encode_corpus_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

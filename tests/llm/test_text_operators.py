@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from crashflow.llm import bpe, language_model, packing, quality, simhash, suffix_dedup, toxicity
+from crashflow.llm import bpe, jobs, language_model, packing, quality, simhash, suffix_dedup, toxicity
 from crashflow.llm.common import ROW
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, `row` string"
@@ -241,6 +241,14 @@ def test_packed_pieces_cover_every_document(docs, texts):
         assert (own["offset"] == own["length"].cumsum() - own["length"]).all() and own["length"].sum() <= 256 and len(own) <= 6
 
 
+def test_short_documents_fill_their_sequences(spark):
+    short = spark.createDataFrame([(i, f"word{i % 97} end") for i in range(3000)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(short, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), limits=jobs.PLAIN_TEXT).toPandas()
+    filled = pieces.groupby("sequence_id")["length"].sum()
+    padded = filled.where(filled & (filled - 1) == 0, 2048)  # sequences that end at a power of two need no padding
+    assert filled.sum() == 3000 * 4 and filled.sum() > 0.9 * padded.sum()
+
+
 def test_vector_packing_keeps_every_limit():
     rng = np.random.default_rng(3)
     needs = np.column_stack([rng.integers(1, 900, 400), np.ones(400), rng.integers(0, 300, 400)]).astype(float)
