@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashflow.llm import packing, quality, simhash, suffix_dedup, toxicity
 from crashflow.llm.common import ROW, read_documents, stored
-from crashflow.llm.jobs import TOXIC_FROM, held_out, tokenizer_file
+from crashflow.llm.jobs import PLAIN_TEXT, TOXIC_FROM, held_out, tokenizer_file
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,14 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without their repeated passages; `n_chars` follows the new text."""
+    """Texts without their repeated passages; `n_chars`, where there is one, follows the new text."""
     cut = suffix_dedup.cut_repeats(docs, depth=400, whole_characters=True).select(f"{ROW}.*", F.col("kept").cast("string").alias("_left"))
-    new = {"text": F.col("_left"), "n_chars": F.length("_left").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("_left")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("_left").cast(docs.schema["n_chars"].dataType)
     return cut.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), limits=PLAIN_TEXT)
 
 
 STAGES = [
