@@ -544,16 +544,14 @@ def rolling_throughput(jobs: DataFrame, minutes: int = 5) -> DataFrame:
 COUNTER_GRAINS = ("minute", "hour", "day", "month", "year")
 
 
-def submission_counters(decided: DataFrame) -> DataFrame:
-    """Submission counts at minute, hour, day, month and year grain.
+COUNTERS = ("submissions", "accepted", "deferred", "discarded", "hang_pairs", "plugin", "content")
 
-    `decided` is the output of `throttle_submissions` (with its `meta`
-    map).  Rows are counted once at minute grain; coarser grains are sums of
-    the minute counts, so only the small minute table is re-aggregated.
-    """
+
+def minute_counters(decided: DataFrame) -> DataFrame:
+    """Submissions per minute. `decided` is the output of `throttle_submissions` (with its `meta` map)."""
     meta = F.col("meta")
     pt = F.try_element_at(meta, F.lit("ProcessType"))
-    minute = decided.groupBy(F.date_trunc("minute", F.col("submitted")).alias("period")).agg(
+    return decided.groupBy(F.date_trunc("minute", F.col("submitted")).alias("period")).agg(
         F.count(F.lit(1)).alias("submissions"),
         count_if(F.col("decision") == "ACCEPT").alias("accepted"),
         count_if(F.col("decision") == "DEFER").alias("deferred"),
@@ -562,16 +560,28 @@ def submission_counters(decided: DataFrame) -> DataFrame:
         count_if(pt == "plugin").alias("plugin"),
         count_if(pt == "content").alias("content"),
     )
-    measures = ["submissions", "accepted", "deferred", "discarded", "hang_pairs", "plugin", "content"]
-    grains = minute.select(
+
+
+def roll_up_counters(minutes: DataFrame) -> DataFrame:
+    """Minute counts, possibly in several parts, summed up per minute, hour, day, month and year."""
+    grains = minutes.select(
         F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "period").alias("p")) for g in COUNTER_GRAINS])).alias("_g"),
-        *measures,
+        *COUNTERS,
     )
     return grains.groupBy(F.col("_g.grain").alias("grain"), F.col("_g.p").cast("timestamp_ntz").alias("period")).agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in measures]
+        *[F.sum(m).cast("bigint").alias(m) for m in COUNTERS]
     )
 
 
+def submission_counters(decided: DataFrame) -> DataFrame:
+    """Submission counts at minute, hour, day, month and year grain.
+
+    Rows are counted once at minute grain; coarser grains are sums of the
+    minute counts, so only the small minute table is re-aggregated.
+    """
+    return roll_up_counters(minute_counters(decided))
+
+
 def crash_rates_by_os(counts: DataFrame, versions: DataFrame) -> DataFrame:
     """Crashes per 100 users per version, day and OS, scaled up by the throttle share.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashflow.functions.common import reuse
 from crashflow.operators import correlation as corr
 from crashflow.operators import processing as proc
+from crashflow.operators import regressions
 from crashflow.session import scratch_path
 from crashflow.sources.tables import Tables
 
@@ -397,3 +398,8 @@ SELECT h.uuid, CASE WHEN h.signature IS NULL OR trim(regexp_replace(h.signature,
        coalesce(m.features, []) AS features
 FROM hdr h LEFT JOIN m USING (uuid)
 """
+
+
+def signature_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored signatures would today's signature rules change, and for how many crashes?"""
+    return regressions.signature_changes(_archive(spark, data_dir), scratch_path(spark, "new-signatures"))

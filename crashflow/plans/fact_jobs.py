@@ -9,6 +9,7 @@ from crashflow.functions.common import in_range, reuse
 from crashflow.operators import dimensions as dim
 from crashflow.operators import facts
 from crashflow.operators import processing as proc
+from crashflow.operators import regressions
 from crashflow.plans.sql_fragments import (
     DAILY_SIGNATURE_COUNTS_CTE,
     version_key_sql,
@@ -17,6 +18,7 @@ from crashflow.plans.sql_fragments import (
     VISIBLE_REPORTS_SQL,
 )
 from crashflow.session import scratch_path
+from crashflow.sources import trimming
 from crashflow.sources.tables import Tables
 
 # Date range of the fact queries: [PERIOD_START, PERIOD_END).
@@ -509,3 +511,61 @@ SELECT cu.product_version_id, cu.adu_day AS day, cu.os_short, cu.crashes, cu.use
             ELSE 100.0 * cu.crashes / (CASE WHEN pv.throttle = 0 THEN 1.0 ELSE CAST(pv.throttle AS DOUBLE) / 100.0 END) / cu.users END AS rate
 FROM cu JOIN product_versions pv USING (product_version_id)
 """
+
+
+def regression_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which two nightly builds did each crash appear?"""
+    t = Tables(spark, data_dir)
+    return regressions.regression_ranges(t.crash_reports, t.release_builds)
+
+
+REGRESSION_RANGES_SQL = """
+WITH n AS (
+  SELECT DISTINCT lower(product_name) AS product, version, CAST(try_strptime(substr(CAST(build_id AS VARCHAR), 1, 8), '%Y%m%d') AS DATE) AS day
+  FROM release_builds WHERE lower(build_type) = 'nightly' AND regexp_full_match(CAST(build_id AS VARCHAR), '[0-9]{14}')
+),
+r AS (
+  SELECT lower(product) AS product, version, signature, uuid,
+         CASE WHEN regexp_full_match(build, '[0-9]{14}') THEN CAST(try_strptime(substr(build, 1, 8), '%Y%m%d') AS DATE) END AS day
+  FROM crash_reports c WHERE EXISTS (SELECT 1 FROM n WHERE n.product = lower(c.product) AND n.version = c.version AND n.day IS NOT NULL)
+),
+s AS (
+  SELECT product, version, signature, min(day) AS bad_day, count(DISTINCT uuid) AS crashes FROM r WHERE signature <> '' GROUP BY 1, 2, 3
+),
+g AS (
+  SELECT s.*, (SELECT max(day) FROM n WHERE n.product = s.product AND n.version = s.version AND n.day < s.bad_day) AS good_day
+  FROM s WHERE bad_day IS NOT NULL
+)
+SELECT product, version, signature, bad_day, good_day, crashes,
+       (SELECT count(DISTINCT uuid) FROM r WHERE r.product = g.product AND r.version = g.version AND r.day = g.good_day) AS good_crashes
+FROM g
+"""
+
+
+def trim_old_data_job(spark: SparkSession, data_dir: str, as_of: str = "2026-05-12") -> DataFrame:
+    """What is left of a copy of the database after all older than two months is cut off?"""
+    t = Tables(spark, data_dir)
+    copy = scratch_path(spark, "database-copy")
+    trimming.store_by_age({
+        "crash_reports": t.crash_reports,
+        "windowed_signature_counts": facts.windowed_signature_counts(t.crash_reports, t.product_versions),
+        "daily_url_counts": facts.daily_url_counts(t.crash_reports, t.product_versions),
+        "adu_counts": t.adu_counts,
+    }, copy)
+    return trimming.trim_old_data(spark, copy, scratch_path(spark, "recent-data"), as_of)
+
+
+TRIM_OLD_DATA_SQL = f"""
+WITH k AS (
+  SELECT 'crash_reports' AS table_name, CAST(date_processed AS DATE) AS day FROM crash_reports
+  WHERE date_trunc('week', date_processed) >= DATE '2026-05-12' - 62
+  UNION ALL
+  SELECT 'windowed_signature_counts', CAST(window_end AS DATE) FROM ({WINDOWED_SIGNATURE_COUNTS_SQL.strip()})
+  WHERE window_end >= DATE '2026-05-12' - 60
+  UNION ALL
+  SELECT 'daily_url_counts', day FROM ({DAILY_URL_COUNTS_SQL.strip()}) WHERE day + 1 >= DATE '2026-05-12' - 60
+  UNION ALL
+  SELECT 'adu_counts', adu_date FROM adu_counts WHERE adu_date >= DATE '2026-05-12' - 60
+)
+SELECT table_name, day, count(*) AS row_count FROM k GROUP BY 1, 2
+"""
