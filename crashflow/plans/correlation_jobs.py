@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashflow.functions.common import reuse
+from crashflow.operators import clusters
 from crashflow.operators import correlation as corr
 from crashflow.operators import processing as proc
 from crashflow.operators import regressions
@@ -403,3 +404,8 @@ FROM hdr h LEFT JOIN m USING (uuid)
 def signature_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored signatures would today's signature rules change, and for how many crashes?"""
     return regressions.signature_changes(_archive(spark, data_dir), scratch_path(spark, "new-signatures"))
+
+
+def cluster_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which archived crashes share modules and add-ons, across signatures?"""
+    return clusters.cluster_crashes(_archive(spark, data_dir))
