@@ -22,6 +22,7 @@ from crashflow.llm.units import in_chunks
 
 STEM_LENGTHS = (4, 5, 6)
 FUZZY_LENGTH = 5  # shorter words have too many innocent neighbours
+MAX_NEIGHBOURS = 2  # innocent words that a term may resemble and still be looked for misspelt
 OPENING, CLOSING = "\"'“‘«„‚‹", "\"'”’»“‘›"
 CONTEXT_WORDS = 8
 # Digits and signs often written for letters.
@@ -117,14 +118,15 @@ class ToxicityModel:
 
     terms: list[Term] = field(default_factory=list)
     weights: tuple[float, float, float] = (-5.0, 0.0, 0.0)  # constant, hits, hits per 100 words
+    innocent: frozenset[str] = frozenset()  # words of clean texts that merely look like a misspelt term
     quoted_weight: float = 0.25
     fuzzy_weight: float = 0.8
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
-    def hits(self, texts: list[str]) -> list[tuple[float, int, list[str]]]:
-        """(strength, words, terms that only matched a misspelling) of each text."""
+    def hits(self, texts: list[str]) -> list[tuple[float, int, list[str], float]]:
+        """(strength, words, "term word" for each word taken for a misspelt term, their part of the strength) of each text."""
         if not hasattr(self, "_automaton"):
             self._automaton, self._seen, self._found = TermAutomaton(self.terms), set(), {}
         split = [t.lower().split() for t in texts]
@@ -132,28 +134,31 @@ class ToxicityModel:
             self._seen = set()
         new = set().union(*split) - self._seen
         for token in new:
-            match = self._automaton.match(plain_word(token))
-            if match:
+            word = plain_word(token)
+            match = self._automaton.match(word)
+            if match and word not in self.innocent:
                 self._found[token] = match
         self._seen |= new
         found = self._found.keys()
-        return [(0.0, len(words), []) if found.isdisjoint(words) else self._in_context(words) for words in split]
+        return [(0.0, len(words), [], 0.0) if found.isdisjoint(words) else self._in_context(words) for words in split]
 
-    def _in_context(self, words: list[str]) -> tuple[float, int, list[str]]:
-        strength, misspelt = 0.0, []
+    def _in_context(self, words: list[str]) -> tuple[float, int, list[str], float]:
+        strength, misspelt, doubtful = 0.0, [], 0.0
         for i, word in enumerate(words):
             match = self._found.get(word)
             if match:
                 before, after = words[max(0, i - CONTEXT_WORDS):i + 1], words[i:i + CONTEXT_WORDS + 1]
                 opened = any(w[0] in OPENING for w in before) and not any(w.rstrip(".,;:!?")[-1:] in CLOSING for w in before[:-1] if w)
                 quoted = opened and any(w.rstrip(".,;:!?")[-1:] in CLOSING for w in after if w.rstrip(".,;:!?"))
-                strength += (self.fuzzy_weight if match[0] else 1.0) * (self.quoted_weight if quoted else 1.0)
+                hit = (self.fuzzy_weight if match[0] else 1.0) * (self.quoted_weight if quoted else 1.0)
+                strength += hit
                 if match[0]:
-                    misspelt.append(match[1])
-        return strength, len(words), misspelt
+                    doubtful += hit
+                    misspelt.append(f"{match[1]} {plain_word(word)}")
+        return strength, len(words), misspelt, doubtful
 
     def score(self, texts: list[str]) -> np.ndarray:
-        found = np.array([(strength, n) for strength, n, _ in self.hits(texts)], np.float64).reshape(-1, 2)
+        found = np.array([(strength, n) for strength, n, *_ in self.hits(texts)], np.float64).reshape(-1, 2)
         return 1 / (1 + np.exp(-np.clip(features(found) @ np.array(self.weights), -30, 30)))
 
 
@@ -206,8 +211,10 @@ def learn_terms(labelled: DataFrame, max_terms: int, min_texts: int, purity: flo
             shorter = any(seen.get(word[:k] + "*", 0) * 0.95 > n for k in STEM_LENGTHS if k < len(word))
             if longer < 0.9 * n and not shorter:
                 chosen[name] = Term(word, True, 0)
+        elif len(word) >= FUZZY_LENGTH:
+            chosen[name] = Term(word, False, 1)  # also beside its own beginning, which allows no misspelling
         elif not any(seen.get(word[:k] + "*", 0) * 0.9 > n for k in STEM_LENGTHS if k < len(word)):
-            chosen[name] = Term(word, False, int(len(word) >= FUZZY_LENGTH))
+            chosen[name] = Term(word, False, 0)
     return list(chosen.values())[:max_terms]
 
 
@@ -232,14 +239,17 @@ def learn_toxicity(
 
     def examine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in in_chunks(batches, "text"):
-            found = pd.DataFrame(model.hits(chunk["text"].tolist()), columns=["strength", "words", "misspelt"])
+            found = pd.DataFrame(model.hits(chunk["text"].tolist()), columns=["strength", "words", "misspelt", "doubtful"])
             yield found.assign(label=chunk["label"].to_numpy())
 
-    rows = labelled.mapInPandas(examine, "strength double, words long, misspelt array<string>, label int").toPandas()
-    # Terms whose misspellings turn up in clean texts are matched exactly from here on.
-    misleading = {t for own in rows.loc[rows["label"] == 0, "misspelt"] for t in own}
-    model.terms = [Term(t.text, t.stem, 0) if t.text in misleading else t for t in model.terms]
-    rows = rows[(rows["label"] == 1) | (rows["misspelt"].str.len() == 0)]
+    rows = labelled.mapInPandas(examine, "strength double, words long, misspelt array<string>, doubtful double, label int").toPandas()
+    # Words that clean texts use are no misspellings; other variants of their terms are still found. A term
+    # with many such neighbours is part of ordinary vocabulary, where new ones turn up: it is matched exactly.
+    pairs = {tuple(pair.split(" ")) for own in rows.loc[rows["label"] == 0, "misspelt"] for pair in own}
+    neighbours = Counter(term for term, _ in pairs)
+    model.innocent = frozenset(word for _, word in pairs)
+    model.terms = [Term(t.text, t.stem, 0) if neighbours[t.text] > MAX_NEIGHBOURS else t for t in model.terms]
+    rows["strength"] -= rows["doubtful"].where(rows["label"] == 0, 0.0)
     if rows["label"].nunique() == 2:
         model.weights = tuple(fit_logistic(features(rows[["strength", "words"]].to_numpy(np.float64)), rows["label"].to_numpy(np.float64)))
     return model

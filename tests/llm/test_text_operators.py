@@ -212,6 +212,17 @@ def test_toxicity_learns_and_spares_quotation(spark):
     assert own > 0.5 and misspelt > 0.5 and quoted < own and clean < 0.3 and nothing < 0.3
 
 
+def test_misspellings_of_inflected_terms_are_found(spark):
+    rnd = random.Random(5)
+    filler = ["sun", "road", "green", "walk", "table", "seven", "window", "paper"]
+    insults = ["rascal", "rascals", "rascally"]  # made up for the test, with an innocent look-alike: "pascal"
+    rows = [(i, " ".join(rnd.choices(filler, k=40) + [insults[i // 4 % 3] if i % 4 == 0 else "pascal"]), int(i % 4 == 0)) for i in range(240)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    *abusive, clean = model.score(["you rascal", "you rascol", "you roscals", "rascaly people", "you pascal"])
+    assert min(abusive) > 0.5 and clean < 0.3
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_encoding_equals_the_published_tokenizer(docs, texts):
     import tiktoken
