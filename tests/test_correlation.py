@@ -1,10 +1,12 @@
 """Archive analytics checked against independent SQL over the sample tables."""
 
+import json
 import os
 
 import duckdb
 import pytest
 
+from crashflow.operators import correlation as corr
 from crashflow.plans import correlation_jobs as j
 from tests.conftest import assert_matches_sql, data_root
 
@@ -49,3 +51,27 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_archive_analytics_match_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
+
+
+@pytest.mark.parametrize("by_os_version", [False])
+def test_versions_are_unfolded_after_the_last_join(spark, by_os_version):
+    """Hits times versions grows with the square of the archive, so no join may shuffle it. The crashes are made up for this test."""
+    def crash(i: int, signature: str, version: str):
+        dump = f"Module|own.dll|{version}|own.pdb|A{i}|0|1|1\n" if version else ""
+        text = json.dumps({"os_name": "Windows NT", "os_version": "6.1", "signature": signature, "reason": "R", "dump": dump + "\n"})
+        return f"u{i}", text, 1
+
+    versions = {"first": ["1"] * 9 + ["2"] * 3, "second": ["1"] * 4 + ["3"] * 8, "third": ["4"] + [""] * 29}
+    rows = [(s, v) for s, own in versions.items() for v in own]
+    archive = spark.createDataFrame([crash(i, *r) for i, r in enumerate(rows)], "uuid string, processed_json string, raw_dump_size long")
+    if by_os_version:
+        labels = spark.createDataFrame([], "feature string, kind string, label string")
+        found = corr.correlations_by_os_version(archive, labels).withColumnRenamed("item_version", "module_version")
+    else:
+        found = corr.version_correlation(archive)
+    got = {(r.key, r.module_version): (r.sig_count, r.sig_share, r.os_share) for r in found.collect()}
+    assert got == {
+        (f"{s}|R", v): (versions[s].count(v), versions[s].count(v) / 12, sum(own.count(v) for own in versions.values()) / 54)
+        for s in ("first", "second") for v in "1234"}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline" in plan.split("Join")[0]
