@@ -315,23 +315,19 @@ def correlations_by_os_version(archive: DataFrame, labels: DataFrame, min_crashe
             F.concat_ws(SEP, v["kind"], v["item"]).alias("name"), F.lit(True).alias("versioned"), v["item_version"].alias("item_version"))))
     per = reuse(d.select("os", "key", F.explode(counted).alias("_c")).groupBy("os", "key", "_c.name", "_c.versioned", "_c.item_version")
                 .agg(F.count(F.lit(1)).alias("sig_count")))
-    hits = _correlation_from_counts(
-        per.where("not versioned").select(F.col("os").alias("os_name"), "key", "name", "sig_count"), "name", min_crashes, min_diff_percent,
-    ).select(F.col("os_name").alias("os"), "key", "name", "key_crashes", "os_crashes")
-    in_key = per.where("versioned").drop("versioned")
-    on_os = in_key.groupBy("os", "name", "item_version").agg(F.sum("sig_count").alias("os_count"))
-    own = in_key.select(*[F.col(c).alias(f"_k_{c}") for c in in_key.columns])
-    same = (F.col("os") == F.col("_k_os")) & (F.col("key") == F.col("_k_key")) & (F.col("name") == F.col("_k_name")) & F.col(
-        "item_version").eqNullSafe(F.col("_k_item_version"))
-    parts = F.split("name", SEP, 2)
-    found = hits.join(on_os, ["os", "name"]).join(own, same, "left").select(
-        "os", "key", parts[0].alias("kind"), parts[1].alias("item"), "item_version",
-        F.coalesce("_k_sig_count", F.lit(0)).cast("bigint").alias("sig_count"), "key_crashes", "os_count", "os_crashes")
-    feature = F.when(F.col("kind") == "addon", F.col("item")).when(F.col("os").startswith("Mac OS X "), F.col("item_version"))
-    label_kind = F.when(F.col("kind") == "addon", "addon").otherwise("debug_id")
+    per = per.withColumnsRenamed({"os": "os_name", "name": "item"})
+    hits = _numbered_hits(_correlation_from_counts(
+        per.where("not versioned").select("os_name", "key", "item", "sig_count"), "item", min_crashes, min_diff_percent,
+    ).select("os_name", "key", "item", "key_crashes", "os_crashes"))
+    parts = F.split("item", SEP, 2)
+    seen = _versions_seen(per.where("versioned").drop("versioned"), hits).withColumns({"_type": parts[0], "_name": parts[1]})
+    feature = F.when(F.col("_type") == "addon", F.col("_name")).when(F.col("os_name").startswith("Mac OS X "), F.col("item_version"))
+    label_kind = F.when(F.col("_type") == "addon", "addon").otherwise("debug_id")
     names = labels.select(F.col("feature").alias("_feature"), F.col("kind").alias("_kind"), "label")
-    return found.join(names, (feature == F.col("_feature")) & (label_kind == F.col("_kind")), "left").select(
-        "os", "key", "kind", "item", "item_version", "label", "sig_count", (F.col("sig_count") / F.col("key_crashes")).alias("sig_share"),
+    labelled = seen.join(names, (feature == F.col("_feature")) & (label_kind == F.col("_kind")), "left").drop("_feature", "_kind")
+    return _hits_by_version(labelled, hits).select(
+        F.col("os_name").alias("os"), "key", F.col("_type").alias("kind"), F.col("_name").alias("item"), "item_version", "label", "sig_count",
+        (F.col("sig_count") / F.col("key_crashes")).alias("sig_share"),
         "os_count", (F.col("os_count") / F.col("os_crashes")).alias("os_share"))
 
 

@@ -53,7 +53,7 @@ def test_archive_analytics_match_sql(spark, sf_dir, duck, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql)
 
 
-@pytest.mark.parametrize("by_os_version", [False])
+@pytest.mark.parametrize("by_os_version", [False, True])
 def test_versions_are_unfolded_after_the_last_join(spark, by_os_version):
     """Hits times versions grows with the square of the archive, so no join may shuffle it. The crashes are made up for this test."""
     def crash(i: int, signature: str, version: str):
