@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from crashflow.llm.common import stored
 
-BLOCK_ROWS = 4096  # vectors in a block, about
-GROUP_ROWS = 512  # anchors sent to a block together, about
+BLOCK_ROWS = 8192  # vectors in a block, about
+GROUP_ROWS = 2048  # anchors sent to a block together, about
 FIRST_DEPTH = 8  # places of each list read before the first test; four times as many before the next
-MET_ENOUGH = 0.25  # of a block's vectors; with more than that met, the others are read without the lists
+MET_ENOUGH = 0.05  # of a block's vectors; with more than that met, the others are read without the lists
 
 
 @dataclass
@@ -73,9 +73,11 @@ class SortedBlock:
             if all(unseen < self._needed(own, search) for search in wanted):
                 break
         rows = np.flatnonzero(seen & allowed)
-        found = []
+        met_scores, found = scores[rows], []
         for search in wanted:
-            own = rows[(scores[rows] >= search.low) & (scores[rows] <= search.high)]
+            own = rows[(met_scores >= search.low) & (met_scores <= search.high)]
+            if len(own) > search.most:  # only the best and their ties are worth sorting
+                own = own[scores[own] >= np.partition(scores[own], -search.most)[-search.most]]
             best = own[np.lexsort((self.ids[own], -scores[own]))][:search.most]
             found.append((self.ids[best], scores[best]))
         return found
@@ -122,12 +124,17 @@ def sorted_blocks(vectors: DataFrame, blocks: int, exact: type) -> DataFrame:
 def search_blocks(blocks: DataFrame, n_blocks: int, anchors: DataFrame, n_groups: int, exact: type, same_label: bool, id_type: str) -> DataFrame:
     """(anchor, place, id, score): what each anchor's searches find in each block.
 
-    `anchors`: anchor (a key), id, label, vector, wanted (place, low, high, most). A
-    group of anchors visits every block, so both sides of the join are bounded.
+    `anchors`: anchor (a key), id, label, vector, wanted (place, low, high, most).
+    Groups of anchors are held against the blocks where these lie, so no table
+    of blocks times anchors is shuffled or broadcast.
     """
-    groups = anchors.groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group")).agg(
-        F.collect_list(F.struct("anchor", "id", "label", "vector", "wanted")).alias("asked"))
-    visits = groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))).drop("group")
+    asked = F.collect_list(F.struct("anchor", "id", "label", "vector", "wanted"))
+    groups = anchors.groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group")).agg(asked.alias("asked")).select(
+        F.col("asked.anchor").alias("anchors"), F.col("asked.id").alias("own_ids"), F.col("asked.label").alias("own_labels"),
+        F.flatten("asked.vector").alias("own_vectors"), F.transform("asked.wanted", F.size).alias("searches"),
+        F.flatten("asked.wanted").alias("wanted"),
+    ).select("*", *[F.col(f"wanted.{c}").alias(c) for c in ("place", "low", "high", "most")]).drop("wanted")
+    groups = stored(groups, "anchor-groups")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,19 +142,21 @@ def search_blocks(blocks: DataFrame, n_blocks: int, anchors: DataFrame, n_groups
                 ids, labels = np.asarray(row.ids), np.asarray(row.labels)
                 held = np.frombuffer(row.vectors, exact).reshape(len(ids), -1)
                 block = SortedBlock(ids, labels, held, np.frombuffer(row.lists, np.int32).reshape(-1, len(ids)))
+                vectors = np.asarray(row.own_vectors).astype(exact).reshape(len(row.anchors), -1)
+                ends = np.cumsum(row.searches)
                 anchors, places, ids_found, scores_found = [], [], [], []
-                for ask in row.asked:
-                    allowed = (labels == ask["label"]) & (ids != ask["id"]) if same_label else labels != ask["label"]
-                    searches = [Wanted(w["low"], w["high"], w["most"]) for w in ask["wanted"]]
-                    for w, (own, scores) in zip(ask["wanted"], block.search(np.asarray(ask["vector"]).astype(exact), allowed, searches)):
-                        anchors += [ask["anchor"]] * len(own)
-                        places += [w["place"]] * len(own)
+                for anchor, own_id, label, own_vector, start, end in zip(row.anchors, row.own_ids, row.own_labels, vectors, ends - row.searches, ends):
+                    allowed = (labels == label) & (ids != own_id) if same_label else labels != label
+                    searches = [Wanted(*w) for w in zip(row.low[start:end], row.high[start:end], row.most[start:end])]
+                    for place, (own, scores) in zip(row.place[start:end], block.search(own_vector, allowed, searches)):
+                        anchors += [anchor] * len(own)
+                        places += [place] * len(own)
                         ids_found.append(own)
                         scores_found.append(scores)
                 yield pd.DataFrame({
                     "anchor": anchors, "place": places, "id": np.concatenate(ids_found), "score": np.concatenate(scores_found).astype(np.int64)})
 
-    met = blocks.join(visits, "block").select("ids", "labels", "vectors", "lists", "asked")
+    met = blocks.repartition(n_blocks).crossJoin(groups).drop("block")
     return met.mapInPandas(scan, f"anchor long, place int, id {id_type}, score long")
 
 

@@ -47,3 +47,15 @@ def test_lists_are_left_unread_once_no_vector_can_matter():
     (ids, _), = block.search(np.array([1.0, 0, 0.1, 0]), np.ones(4000, bool), [hard_negatives.Wanted(-100, 100, 5)])
     assert ids.tolist() == np.argsort(-(vectors @ [1, 0, 0.1, 0]))[:5].tolist()
     assert sum(reads) < 400
+
+
+def test_anchors_are_not_copied_for_every_block(spark):
+    """Such a table grows with the square of the vectors, too large to send around."""
+    rows = [(i, i % 2, [i % 7, i % 5, 1]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "id long, label int, vector array<long>")
+    wanted = F.expr("array(struct(0 AS place, -1000L AS low, 1000L AS high, 3 AS most))")
+    anchors = vectors.where("id < 4").withColumns({"anchor": F.col("id"), "wanted": wanted})
+    blocks = hard_negatives.sorted_blocks(vectors, 3, np.float64)
+    found = hard_negatives.search_blocks(blocks, 3, anchors, 2, np.float64, False, "bigint")
+    assert found.groupBy("anchor").count().where("count = 9").count() == 4  # three from each block
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
