@@ -336,7 +336,7 @@ def daily_export(t: Tables, day: str, public: bool = False) -> DataFrame:
     # duplicate key with one of them.
     keys = reports.select(ranking.duplicate_key().alias("_key")).distinct()
     window_reports = t.crash_reports.filter(in_range("date_processed", before, after))
-    candidates = window_reports.withColumn("_key", ranking.duplicate_key()).join(keys, "_key", "left_semi").drop("_key")
+    candidates = ranking.keyed_reports(window_reports).join(keys, "_key", "left_semi")
     dups = ranking.find_duplicates(candidates)
     adu = t.adu_counts.filter(F.col("adu_date") == F.lit(day).cast("date")).groupBy(
         F.lower("product_name").alias("_ap"), F.col("product_version").alias("_av"),
@@ -383,9 +383,9 @@ def duplicates_of(reports: DataFrame, every: DataFrame) -> DataFrame:
     Repeat submissions share a key, so only reports with a key of one of the
     wanted crashes are compared.
     """
-    keyed = every.withColumn("_key", ranking.duplicate_key())
+    keyed = ranking.keyed_reports(every)
     keys = keyed.join(reports.select("uuid").distinct(), "uuid", "left_semi").select("_key").distinct()
-    return ranking.find_duplicates(keyed.join(keys, "_key", "left_semi").drop("_key"))
+    return ranking.find_duplicates(keyed.join(keys, "_key", "left_semi"))
 
 
 def daily_crash_file(t: Tables, day: str) -> DataFrame:

@@ -149,7 +149,7 @@ def fetch_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     addons = processed.archived_addons(t.processed_crashes)
     # Duplicates are only looked for among reports sharing a duplicate key with a requested crash.
     wanted = t.crash_reports.join(ids, "uuid", "left_semi").select(ranking.duplicate_key().alias("_key")).distinct()
-    candidates = t.crash_reports.withColumn("_key", ranking.duplicate_key()).join(wanted, "_key", "left_semi").drop("_key")
+    candidates = ranking.keyed_reports(t.crash_reports).join(wanted, "_key", "left_semi")
     dups = ranking.find_duplicates(candidates)
     return lookup.fetch_crashes(t.crash_reports, ids, addons, dups).select(
         "id", "uuid", "date_processed", "product", "version", "signature", "addons", "duplicate_of"

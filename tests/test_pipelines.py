@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from crashflow.operators import ranking
 from crashflow.plans import dimension_jobs, pipeline_jobs as j, pipelines as pl
 from crashflow.session import scratch_path
 from crashflow.sources import sinks
@@ -114,3 +115,16 @@ def test_process_submissions_quarantines_bad_rows(spark, sf_dir):
     out = j.process_submissions_job(spark, sf_dir)
     assert out.filter(F.col("product").isNull() | F.col("version").isNull()).count() == 0
     assert out.count() > 0
+
+
+def test_search_for_duplicates_carries_keys_instead_of_reports(spark):
+    """The reports are made up for this test."""
+    same = ", ".join(f"'{c}' AS {c}" for c in ranking.DUPLICATE_KEY)
+    reports = spark.sql(f"""
+        SELECT uuid, {same}, TIMESTAMP_NTZ '2026-03-18 10:00:00' + make_dt_interval(0, 0, 0, n) AS date_processed,
+               TIMESTAMP_NTZ '2026-03-18 09:00:00' + make_dt_interval(0, 0, 0, n) AS client_crash_date, 100 + n AS uptime, 200 + n AS install_age
+        FROM VALUES ('a', 0), ('b', 9) AS t(uuid, n)""")
+    found = pl.duplicates_of(reports.where("uuid = 'b'"), reports)
+    assert sorted(map(tuple, found.collect())) == [("a", "a"), ("b", "a")]
+    above_the_joins = found._jdf.queryExecution().analyzed().toString().split("LeftSemi")[0]
+    assert "sha2" not in above_the_joins
