@@ -103,12 +103,17 @@ def reprocess_broken(spark: SparkSession, raw: DataFrame, reports: DataFrame, jo
     todo = proc.select_for_reprocessing(raw, reports, since, broken)
     finished = jobs.where("success is not null").groupBy("uuid").agg(F.max_by("success", F.struct("completed", "id")).alias("_fine"))
     failed = finished.where("not _fine").select("uuid").join(todo, "uuid", "left_anti").withColumn("reason", F.lit("failed job"))
-    todo = reuse(todo.unionByName(failed))
-    again = new_submissions(raw.join(todo.select("uuid"), "uuid", "left_semi"), reports.limit(0))
+    todo = sinks.staged(todo.unionByName(failed), f"{stage_path}-todo")
+    delivered = raw.select("uuid", "submitted", "meta_json", "stackwalk").join(todo.select("uuid"), "uuid", "left_semi")
+    processed = reports_from_processed(proc.process_crashes(new_submissions(delivered, reports.limit(0)))).drop("report_day")
     table = spark.read.parquet(table_path)
-    latest = table.join(todo.select("uuid"), "uuid", "left_semi").groupBy("uuid").agg(
-        F.max_by(F.struct(*table.columns), F.struct("date_processed", "id")).alias("_stored"))
-    fresh = reuse(reports_from_processed(proc.process_crashes(again)).drop("report_day").join(latest, "uuid", "left"))
+    # Of the stored reports, only the values to keep move through the joins.
+    own = [c for c in table.drop("report_day").columns if c not in processed.columns or c == "date_processed"]
+    latest = sinks.staged(
+        table.select("uuid", *own).join(todo.select("uuid"), "uuid", "left_semi").groupBy("uuid").agg(
+            F.max_by(F.struct(*own), F.struct("date_processed", "id")).alias("_stored")),
+        f"{stage_path}-latest")
+    fresh = reuse(processed.join(latest, "uuid", "left"))
     derived = [c for c in fresh.columns if c not in ("_stored", "date_processed")]
     aligned = fresh.withColumn("date_processed", F.coalesce("_stored.date_processed", "date_processed")).select(*[
         (F.col(c) if c in (*derived, "date_processed") else F.col(f"_stored.{c}")).cast(kind).alias(c)
@@ -116,7 +121,10 @@ def reprocess_broken(spark: SparkSession, raw: DataFrame, reports: DataFrame, jo
     last_id = table.agg(F.max("id")).first()[0] or 0
     numbered = global_row_index(aligned.where("id is null"), [], ["uuid"]).withColumn("id", F.col("_rn") + last_id + 1)
     sinks.upsert_reports(spark, table_path, aligned.where("id is not null").unionByName(numbered.select(*aligned.columns)), stage_path)
-    return spark.read.parquet(table_path).join(todo, "uuid", "left_semi")
+    # Crashes stored for the first time are known by their ids, so only the few stored before are looked up.
+    new = F.coalesce(F.col("id") > last_id, F.lit(False))
+    after = spark.read.parquet(table_path)
+    return after.where(new).unionByName(after.where(~new).join(latest.select("uuid"), "uuid", "left_semi"))
 
 
 # ---------------------------------------------------------------- facts

@@ -82,6 +82,18 @@ def test_reprocessed_reports_keep_what_processing_does_not_derive(spark, sf_dir)
     assert counts[0] == counts[1] == counts[2] > n_before
 
 
+def test_reprocessing_looks_up_stored_reports_without_moving_them(spark, sf_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "32k")  # small tables then join as large ones do by default
+    try:
+        found = j.reprocess_broken_job(spark, sf_dir)
+        assert found.count() > 0
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_daily_crash_file_and_its_public_copy(spark, sf_dir, duck):
     assert_matches_sql(j.daily_crash_file_job(spark, sf_dir), duck, j.DAILY_CRASH_FILE_SQL)
     out = scratch_path(spark, "crash-file")
