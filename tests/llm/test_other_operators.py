@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from crashflow.llm import chat, neighbours, url_filter
+from crashflow.llm.common import stored
 
 
 def test_any_turn_reads_back():
@@ -88,3 +89,8 @@ def test_recall_on_random_vectors(spark):
         score[query] = -np.inf
         hits += len(set(np.argsort(-score)[:10]) & set(own["vec_id"]))
     assert hits >= 0.9 * 600
+
+
+def test_stored_rows_are_packed_tightly(spark):
+    rows = stored(spark.range(9).selectExpr("id", "repeat('made up ', 99) AS text"), "rows")
+    assert rows.count() == 9 and all(".zstd." in name for name in rows.inputFiles())
