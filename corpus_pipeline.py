@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without their repeated passages; `n_chars`, where there is one, follows the new text."""
-    cut = suffix_dedup.cut_repeats(docs, depth=400, whole_characters=True).select(f"{ROW}.*", F.col("kept").cast("string").alias("_left"))
+    """Texts without the passages of over 50 words, or of 400 bytes, that repeat; `n_chars`, where there is one, follows the new text."""
+    cut = suffix_dedup.cut_repeats(docs, depth=400, words=50, whole_characters=True).select(f"{ROW}.*", F.col("kept").cast("string").alias("_left"))
     new = {"text": F.col("_left")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("_left").cast(docs.schema["n_chars"].dataType)

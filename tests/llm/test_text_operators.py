@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crashflow.llm import bpe, jobs, language_model, packing, quality, simhash, suffix_dedup, toxicity
 from crashflow.llm.common import ROW
 
@@ -132,6 +133,46 @@ def test_repeats_are_cut(docs, texts, monkeypatch, compared_bytes):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(text), gone.sum(), len(suffix_dedup.spans_of(gone)))
 
 
+@pytest.mark.parametrize("compared_bytes", [2_000_000, 0])
+def test_repeats_of_many_words_are_cut(docs, texts, monkeypatch, compared_bytes):
+    monkeypatch.setattr(suffix_dedup, "COMPARED_BYTES", compared_bytes)
+    depth, words = 100, 15
+    many_words = re.compile(rb"(?: *[^ ]+ ){%d}" % (words + 1))
+    data = [re.sub(rb"[\t-\r]", b" ", (t or "").encode()) for t in texts]
+
+    def strings(text):
+        for i in range(len(text)):
+            held = many_words.match(text + b" ", i)
+            if held and len(held[0]) <= depth:
+                yield i, held[0], len(held[0]) - 1
+            elif i + depth <= len(text):
+                yield i, text[i:i + depth], depth
+
+    found = Counter(s for t in [*data, data[5], b"no key"] for _, s, _ in strings(t))
+    for r in suffix_dedup.cut_repeats(docs, depth=depth, words=words).where(f"{ROW}.doc_id is not null").collect():
+        text = (texts[r[ROW].doc_id] or "").encode()
+        gone = np.zeros(len(text), bool)
+        for i, string, size in strings(data[r[ROW].doc_id]):
+            if found[string] > 1:
+                gone[i:i + size] = True
+        assert r.kept == bytes(b for b, g in zip(text, gone) if not g)
+        assert (r.n_removed, r.n_spans) == (gone.sum(), len(suffix_dedup.spans_of(gone)))
+
+
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    """All texts are made up for this test."""
+    def text(seed, n):
+        return " ".join(hashlib.sha256(f"{seed} {i}".encode()).hexdigest()[:5] for i in range(n))
+
+    long, short = text("long", 51), text("short", 40)
+    assert len(long) < 400
+    around = [text(i, 30) for i in range(5)]
+    rows = [(1, f"{around[0]} {long} {around[1]}"), (2, f"{around[2]}\n{long}"), (3, f"{around[3]} {short}"), (4, f"{short} {around[4]}")]
+    left = dict(corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect())
+    assert left[1].split() == (around[0] + " " + around[1]).split() and left[2].split() == around[2].split()
+    assert (left[3], left[4]) == (rows[2][1], rows[3][1])
+
+
 def test_passage_in_many_surroundings(spark, monkeypatch):
     """More runs share one marker than are compared in one place. All texts are made up for this test."""
     monkeypatch.setattr(suffix_dedup, "COMPARED_BYTES", 20_000)
