@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 import corpus_pipeline
 from crashflow.llm import bpe, jobs, language_model, packing, quality, simhash, suffix_dedup, toxicity
@@ -279,8 +280,6 @@ def test_encoding_equals_the_published_tokenizer(docs, texts):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_packed_pieces_cover_every_document(docs, texts):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known, limits = Tokenizer.from_file(path), packing.Limits(tokens=256, segments=6, loss_tokens=256)
     rows = packing.pack_documents(docs.where("doc_id != 5"), path, limits=limits, pool=16).toPandas()
@@ -293,6 +292,36 @@ def test_packed_pieces_cover_every_document(docs, texts):
         assert (own["offset"] == own["length"].cumsum() - own["length"]).all() and own["length"].sum() <= 256 and len(own) <= 6
 
 
+@pytest.mark.parametrize("normalizer", [None, normalizers.NFC()])
+def test_words_are_tokenised_together(tmp_path, monkeypatch, normalizer):
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {token: i for i, token in enumerate([*alphabet, "Ġa", "bc", "Ġabc"])}
+    known = Tokenizer(models.BPE(vocabulary, [("Ġ", "a"), ("b", "c"), ("Ġa", "bc")]))
+    known.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    if normalizer:
+        known.normalizer = normalizer
+    known.save(str(tmp_path / "small.json"))
+    calls = []
+
+    class Counting:
+        """The tokenizer, with a note of how many texts each call gets."""
+
+        def __init__(self, path):
+            self.real = Tokenizer.from_file(path)
+            self.get_vocab = self.real.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self.real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(packing.SparkFiles, "get", lambda name: str(tmp_path / name))
+    monkeypatch.setattr(packing, "Tokenizer", type("FromFile", (), {"from_file": Counting}))
+    text = " ".join(f"abc{i} e\u0301{i}, bc\n{i}" for i in range(500))  # e and an accent: NFC makes them one character
+    ids = packing.shipped_encoder.__wrapped__("small.json").encode([text, "", "abc", "two  spaces abc "])
+    assert [np.frombuffer(own, "<u4").tolist() for own in ids] == [known.encode(t).ids for t in (text, "", "abc", "two  spaces abc ")]
+    assert normalizer or sum(calls) < 10
+
+
 def test_short_documents_fill_their_sequences(spark):
     short = spark.createDataFrame([(i, f"word{i % 97} end") for i in range(3000)], "doc_id long, text string").coalesce(1)
     pieces = packing.pack_documents(short, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), limits=jobs.PLAIN_TEXT).toPandas()
